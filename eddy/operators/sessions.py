@@ -7,7 +7,7 @@ once the watermark reaches ``end - 1`` and never reopen, so a later row near a
 closed session starts a new one.
 
 Whether a row merges depends on earlier closing decisions, so each key is
-replayed in order (``applyInPandas``). A key's history is first cut wherever
+replayed in order (a ``mapInPandas`` scan over key-sorted partitions). A key's history is first cut wherever
 all its earlier sessions must already be closed: at a row whose ``wm_before``
 is at least the key's largest earlier time plus ``gap - 1``. Pieces between
 cuts are independent, so they are replayed as separate groups; the cut
@@ -16,6 +16,8 @@ itself is found with segmented running aggregates and needs no ordered task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,50 +44,64 @@ REPLAY_SCHEMA = T.StructType(
 
 
 def _replay(gap: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        key = pdf["key"].iloc[0]
-        seqs = pdf["seq"].to_numpy(np.int64)
-        ts = pdf["ts_ms"].to_numpy(np.int64)
-        vals = pdf["value"].to_numpy()
-        wmb = pdf["wm_before"].to_numpy(dtype=float, na_value=np.nan)
-        open_: list[list] = []  # [start, end, member indices], disjoint and not touching
-        closed: list[list] = []
-        late: list[int] = []
-        for i in range(len(seqs)):
-            t = int(ts[i])
-            have_wm = not np.isnan(wmb[i])
-            w = int(wmb[i]) if have_wm else None
-            if have_wm and open_:
-                still = []
-                for s in open_:
-                    (closed if s[1] - 1 <= w else still).append(s)
-                open_ = still
-            lo, hi = t, t + gap
-            touching = [s for s in open_ if s[0] <= hi and s[1] >= lo]
-            start = min([lo] + [s[0] for s in touching])
-            end = max([hi] + [s[1] for s in touching])
-            if have_wm and end - 1 <= w:
-                late.append(i)
-                continue
-            merged_members = [i]
-            for s in touching:
-                merged_members.extend(s[2])
-            open_ = [s for s in open_ if not (s[0] <= hi and s[1] >= lo)]
-            open_.append([start, end, merged_members])
-        closed.extend(open_)
-        rows = []
-        for s in closed:
-            m = sorted(s[2])
-            rows.append(
-                (key, False, None, None, None, s[0], s[1],
-                 [int(seqs[j]) for j in m], [int(ts[j]) for j in m], [int(vals[j]) for j in m])
-            )
-        for j in late:
-            rows.append((key, True, int(seqs[j]), int(vals[j]), int(ts[j]), None, None, None, None, None))
-        return pd.DataFrame(rows, columns=[f.name for f in REPLAY_SCHEMA.fields])
-
-    return replay
+    """Ordered replay of pieces, streamed over Arrow batches.
+
+    Rows arrive sorted by (key, piece, seq). State is reset at every new
+    piece and carried across batch boundaries, so a piece never has to fit
+    in one batch and many small pieces share one Python call.
+    """
+    names = [f.name for f in REPLAY_SCHEMA.fields]
+
+    def session_row(key, s):
+        m = sorted(s[2])
+        return (key, False, None, None, None, s[0], s[1],
+                [x[0] for x in m], [x[1] for x in m], [x[2] for x in m])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        key = None
+        open_: list[list] = []  # [start, end, members], disjoint and not touching
+        for pdf in batches:
+            out = []
+            keys = pdf["key"].to_numpy(dtype=object)
+            pieces = pdf["_piece"].to_numpy(dtype=np.int64)
+            seqs = pdf["seq"].to_numpy(dtype=np.int64)
+            ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
+            vals = pdf["value"].to_numpy(dtype=np.int64)
+            wmb = pdf["wm_before"].to_numpy(dtype=float, na_value=np.nan)
+            for i in range(len(seqs)):
+                if current is None or keys[i] != current[0] or pieces[i] != current[1]:
+                    out.extend(session_row(key, s) for s in open_)
+                    current, key, open_ = (keys[i], pieces[i]), keys[i], []
+                t = int(ts[i])
+                have_wm = not np.isnan(wmb[i])
+                w = int(wmb[i]) if have_wm else 0
+                if have_wm and open_:
+                    still = []
+                    for s in open_:
+                        if s[1] - 1 <= w:
+                            out.append(session_row(key, s))
+                        else:
+                            still.append(s)
+                    open_ = still
+                lo, hi = t, t + gap
+                touching = [s for s in open_ if s[0] <= hi and s[1] >= lo]
+                start = min([lo] + [s[0] for s in touching])
+                end = max([hi] + [s[1] for s in touching])
+                row = (int(seqs[i]), t, int(vals[i]))
+                if have_wm and end - 1 <= w:
+                    out.append((key, True, row[0], row[2], row[1], None, None, None, None, None))
+                    continue
+                members = [row]
+                for s in touching:
+                    members.extend(s[2])
+                if touching:
+                    open_ = [s for s in open_ if not (s[0] <= hi and s[1] >= lo)]
+                open_.append([start, end, members])
+            yield pd.DataFrame(out, columns=names)
+        yield pd.DataFrame([session_row(key, s) for s in open_], columns=names)
+
+    return run
 
 
 def independent_pieces(wm: DataFrame, gap_ms: int, segment_rows: int | None = None) -> DataFrame:
@@ -105,7 +121,8 @@ def replay_sessions(wm: DataFrame, gap_ms: int, segment_rows: int | None = None)
     pieces = independent_pieces(wm, gap_ms, segment_rows).select(
         "key", "seq", "value", "ts_ms", "wm_before", "_piece"
     )
-    return pieces.groupBy("key", "_piece").applyInPandas(_replay(gap_ms), REPLAY_SCHEMA)
+    ordered = pieces.repartition("key", "_piece").sortWithinPartitions("key", "_piece", "seq")
+    return ordered.mapInPandas(_replay(gap_ms), REPLAY_SCHEMA)
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:
