@@ -36,8 +36,8 @@ def tagged_union(left: DataFrame, right: DataFrame, key: str = "key", order: str
     return lsel.unionByName(rsel, allowMissingColumns=True)
 
 
-def _pair_scan(left: DataFrame, right: DataFrame, segment_rows: int | None) -> DataFrame:
-    both = tagged_union(left, right)
+def pair_scan(both: DataFrame, segment_rows: int | None = None) -> DataFrame:
+    """Pairing state per row of a tagged union: ``_prev``, ``_rn``, ``_n`` and ``_completes``."""
     seg = assign_segments(both, ["key"], "seq", segment_rows=segment_rows)
     order = ["seq", "_side"]
     row = F.struct(
@@ -69,7 +69,12 @@ def pair_join(left: DataFrame, right: DataFrame, segment_rows: int | None = None
     ``joined`` is the left value's decimal text followed by the right value,
     null if either is null.
     """
-    s = _pair_scan(left, right, segment_rows).where(F.col("_completes"))
+    return pairs_of(pair_scan(tagged_union(left, right), segment_rows))
+
+
+def pairs_of(scanned: DataFrame) -> DataFrame:
+    """The completed pairs of a pairing scan."""
+    s = scanned.where(F.col("_completes"))
     prev, this_left = F.col("_prev"), F.col("_side") == 0
     left_seq = F.when(this_left, F.col("seq")).otherwise(prev["s"])
     right_seq = F.when(this_left, prev["s"]).otherwise(F.col("seq"))
@@ -89,7 +94,12 @@ def unpaired_pending(left: DataFrame, right: DataFrame, segment_rows: int | None
 
     That is the key's last row when it did not complete a pair.
     """
-    s = _pair_scan(left, right, segment_rows)
+    return waiting_of(pair_scan(tagged_union(left, right), segment_rows))
+
+
+def waiting_of(scanned: DataFrame) -> DataFrame:
+    """Per key, the waiting row left by a pairing scan (keys with an empty slot give none)."""
+    s = scanned
     waiting = s.where((F.col("_rn") == F.col("_n")) & ~F.col("_completes"))
     return waiting.select(
         "key",

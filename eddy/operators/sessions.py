@@ -31,6 +31,7 @@ REPLAY_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
         T.StructField("late", T.BooleanType()),
+        T.StructField("open", T.BooleanType()),
         T.StructField("seq", T.LongType()),
         T.StructField("value", T.IntegerType()),
         T.StructField("ts_ms", T.LongType()),
@@ -43,20 +44,26 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
-def _replay(gap: int):
+def _replay(gap: int, final_wm: int | None = None):
     """Ordered replay of pieces, streamed over Arrow batches.
 
-    Rows arrive sorted by (key, piece, seq). State is reset at every new
-    piece and carried across batch boundaries, so a piece never has to fit
-    in one batch and many small pieces share one Python call.
+    Rows arrive sorted by (key, piece, kind, seq). State is reset at every
+    new piece and carried across batch boundaries, so a piece never has to
+    fit in one batch and many small pieces share one Python call. Rows of
+    kind 0 are sessions still open from an earlier micro-batch; they seed the
+    piece's state. At the end of a piece, sessions whose ``end - 1`` is above
+    ``final_wm`` stay open (``open``); without ``final_wm`` all of them close.
     """
     names = [f.name for f in REPLAY_SCHEMA.fields]
 
-    def session_row(key, s):
+    def session_row(key, s, still_open=False):
         m = sorted(s[2])
-        return (key, False, None, None, None, s[0], s[1],
+        return (key, False, still_open, None, None, None, s[0], s[1],
                 [x[0] for x in m], [x[1] for x in m], [x[2] for x in m])
 
+    def finish(key, open_):
+        return [session_row(key, s, final_wm is not None and s[1] - 1 > final_wm) for s in open_]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         key = None
@@ -65,14 +72,20 @@ def _replay(gap: int):
             out = []
             keys = pdf["key"].to_numpy(dtype=object)
             pieces = pdf["_piece"].to_numpy(dtype=np.int64)
-            seqs = pdf["seq"].to_numpy(dtype=np.int64)
-            ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
-            vals = pdf["value"].to_numpy(dtype=np.int64)
+            seqs = pdf["seq"].to_numpy(dtype=np.int64, na_value=0)
+            ts = pdf["ts_ms"].to_numpy(dtype=np.int64, na_value=0)
+            vals = pdf["value"].to_numpy(dtype=np.int64, na_value=0)
             wmb = pdf["wm_before"].to_numpy(dtype=float, na_value=np.nan)
+            kinds = pdf["_kind"].to_numpy(dtype=np.int64) if "_kind" in pdf else np.ones(len(pdf), np.int64)
             for i in range(len(seqs)):
                 if current is None or keys[i] != current[0] or pieces[i] != current[1]:
-                    out.extend(session_row(key, s) for s in open_)
+                    out.extend(finish(key, open_))
                     current, key, open_ = (keys[i], pieces[i]), keys[i], []
+                if kinds[i] == 0:
+                    m = list(zip(pdf["_open_seqs"].iat[i], pdf["_open_ts"].iat[i], pdf["_open_vals"].iat[i]))
+                    open_.append([int(pdf["_open_start"].iat[i]), int(pdf["_open_end"].iat[i]),
+                                  [(int(a), int(b), int(c)) for a, b, c in m]])
+                    continue
                 t = int(ts[i])
                 have_wm = not np.isnan(wmb[i])
                 w = int(wmb[i]) if have_wm else 0
@@ -90,7 +103,7 @@ def _replay(gap: int):
                 end = max([hi] + [s[1] for s in touching])
                 row = (int(seqs[i]), t, int(vals[i]))
                 if have_wm and end - 1 <= w:
-                    out.append((key, True, row[0], row[2], row[1], None, None, None, None, None))
+                    out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None))
                     continue
                 members = [row]
                 for s in touching:
@@ -99,7 +112,7 @@ def _replay(gap: int):
                     open_ = [s for s in open_ if not (s[0] <= hi and s[1] >= lo)]
                 open_.append([start, end, members])
             yield pd.DataFrame(out, columns=names)
-        yield pd.DataFrame([session_row(key, s) for s in open_], columns=names)
+        yield pd.DataFrame(finish(key, open_), columns=names)
 
     return run
 
@@ -121,13 +134,12 @@ def replay_sessions(wm: DataFrame, gap_ms: int, segment_rows: int | None = None)
     pieces = independent_pieces(wm, gap_ms, segment_rows).select(
         "key", "seq", "value", "ts_ms", "wm_before", "_piece"
     )
-    ordered = pieces.repartition("key", "_piece").sortWithinPartitions("key", "_piece", "seq")
-    return ordered.mapInPandas(_replay(gap_ms), REPLAY_SCHEMA)
+    return replay_ordered(pieces, gap_ms)
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:
     """Closed sessions with contents and the watermark at which they fired."""
-    sessions = replayed.where(~F.col("late")).select(
+    sessions = replayed.where(~F.col("late") & ~F.col("open")).select(
         "key", "window_start", "window_end",
         (F.col("window_end") - 1).alias("max_timestamp"), "timestamps", "values",
     )
@@ -137,13 +149,20 @@ def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFra
     )
 
 
+def replay_ordered(rows: DataFrame, gap_ms: int, final_wm: int | None = None) -> DataFrame:
+    """Replay rows that already carry ``_piece`` (and optionally seed rows of ``_kind`` 0)."""
+    order = ["key", "_piece", "_kind", "seq"] if "_kind" in rows.columns else ["key", "_piece", "seq"]
+    ordered = rows.repartition("key", "_piece").sortWithinPartitions(*order)
+    return ordered.mapInPandas(_replay(gap_ms, final_wm), REPLAY_SCHEMA)
+
+
 def session_late_rows(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("late")).select("seq", "key", "value", "ts_ms")
 
 
 def session_totals(replayed: DataFrame) -> DataFrame:
     """Per closed session: readings and 64-bit total."""
-    return replayed.where(~F.col("late")).select(
+    return replayed.where(~F.col("late") & ~F.col("open")).select(
         "key", "window_start", "window_end",
         F.size("values").cast("long").alias("readings"),
         F.aggregate("values", F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long")).alias("total"),
