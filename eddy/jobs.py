@@ -323,6 +323,17 @@ def session_counts_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.sessions_per_key(activity_sessions(spark, tables_dir))
 
 
+def dynamic_gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions where a reading of value v keeps its key's session open for v seconds.
+
+    The gap is clamped to 1 second .. 1 hour, so a burst of large readings
+    holds a session open longer than a trickle of small ones.
+    """
+    valid = ingest.distinct_deliveries(ingest.valid_rows(read_table(spark, tables_dir, "readings")))
+    gap = F.least(F.greatest(F.col("value").cast("long"), F.lit(1)), F.lit(3600)) * 1000
+    return sessions.dynamic_gap_sessions(valid, gap)
+
+
 # Pairing
 
 

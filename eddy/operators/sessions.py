@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,3 +176,31 @@ def sessions_per_key(totals: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.max(F.col("window_end") - F.col("window_start")).alias("longest_ms"),
     )
+
+
+def dynamic_gap_sessions(
+    rows: DataFrame, gap_ms: Column, key: str = "key", time: str = "ts_ms", order: str = "seq",
+    segment_rows: int | None = None,
+) -> DataFrame:
+    """Sessions whose gap comes from each row: a row at ``t`` reaches ``t + gap_ms``.
+
+    Rows of a key, in event-time order, start a new session when their time is
+    beyond the furthest reach of all earlier rows (touching still merges).
+    Both the furthest reach and the session number are running aggregates, so
+    a hot key is split across tasks by the segmented scan. All rows count;
+    there is no watermark.
+    """
+    r = rows.withColumn("_reach", F.col(time) + gap_ms.cast("long"))
+    seg = assign_segments(r, [key], time, segment_rows=segment_rows)
+    ordering = [time, order]
+    reach = running(seg, [key], ordering, [Running(F.col("_reach"), "max", exclusive="_prev_reach")])
+    starts = reach.withColumn(
+        "_start", (F.col("_prev_reach").isNull() | (F.col(time) > F.col("_prev_reach"))).cast("long")
+    )
+    numbered = drop_scan_columns(running(starts, [key], ordering, [Running(F.col("_start"), "sum", inclusive="_sid")]))
+    return numbered.groupBy(key, "_sid").agg(
+        F.min(time).alias("window_start"),
+        F.max("_reach").alias("window_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("value").cast("long")).alias("total"),
+    ).drop("_sid")
