@@ -225,6 +225,13 @@ def punctuated_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _watermarked(spark, tables_dir, SHORT_DELAY_MS).select("seq", "ts_ms", "wm_before", "wm_after")
 
 
+def watermark_advances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The punctuated watermark as published: one row per reading that moves it."""
+    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
+    moved = F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before"))
+    return wm.where(moved).select("seq", "ts_ms", F.col("wm_after").alias("watermark"))
+
+
 def tumbling_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
     t = et.tumbling(wm, TUMBLE_MS)
