@@ -217,8 +217,16 @@ def write_readings_ingest(spark: SparkSession, tables_dir: str, clean_path: str,
 # Per-row watermark and event-time windows
 
 
-def _watermarked(spark: SparkSession, tables_dir: str, delay_ms: int) -> DataFrame:
-    return et.watermarked_readings(read_table(spark, tables_dir, "readings"), delay_ms)
+def _watermarked(spark: SparkSession, tables_dir: str, delay_ms: int, reused: bool = False) -> DataFrame:
+    """Valid readings with their per-row watermark.
+
+    ``reused`` is for jobs that read the result in several branches (window
+    contents and the firing lookup): the frame is then checkpointed to the
+    shared checkpoint folder once, so each branch reads it back instead of
+    re-running the watermark plan.
+    """
+    wm = et.watermarked_readings(read_table(spark, tables_dir, "readings"), delay_ms)
+    return wm.checkpoint() if reused else wm
 
 
 def punctuated_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +241,7 @@ def watermark_advances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumbling_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
+    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
     t = et.tumbling(wm, TUMBLE_MS)
     return et.window_report(t.where(~F.col("late")), wm, SHORT_DELAY_MS)
 
@@ -249,7 +257,7 @@ def tumbling_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
+    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
     return et.window_report(et.sliding(wm, SLIDE_SIZE_MS, SLIDE_STEP_MS), wm, SHORT_DELAY_MS)
 
 
@@ -312,8 +320,9 @@ def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
-    return sessions.session_report(sessions.replay_sessions(wm, SESSION_GAP_MS), wm, SHORT_DELAY_MS)
+    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
+    replayed = sessions.replay_sessions(wm, SESSION_GAP_MS).checkpoint()
+    return sessions.session_report(replayed, wm, SHORT_DELAY_MS)
 
 
 def session_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
