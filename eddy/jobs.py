@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eddy.operators import count_windows as cw
 from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions, text
+from eddy.plans.lineage import cut
 from eddy.sources.sinks import write_labelled, write_table
 from eddy.sources.tables import read_table
 
@@ -162,7 +163,7 @@ def write_count_window_report(spark: SparkSession, tables_dir: str, out_dir: str
     The combined per-window frame is checkpointed to the shared checkpoint
     folder, so each output reads that instead of recomputing from the source.
     """
-    report = count_window_report(spark, tables_dir).checkpoint()
+    report = cut(count_window_report(spark, tables_dir))
     for label, cols in REPORT_OUTPUTS.items():
         write_table(report.select("key", "window_no", *cols), f"{out_dir}/{label}")
 
@@ -208,7 +209,7 @@ def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_readings_ingest(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Ingest job: repeats removed once, then the clean table and the quarantine."""
-    split = ingest.split_ingest(read_table(spark, tables_dir, "readings")).checkpoint()
+    split = cut(ingest.split_ingest(read_table(spark, tables_dir, "readings")))
     clean = split.where(F.col("reason").isNull())
     write_table(clean.select("seq", "key", "value", "ts_ms", "event_time", "arrival_ts"), clean_path)
     write_table(split.where(F.col("reason").isNotNull()).select("seq", "key", "value", "ts_ms", "reason"), quarantine_path)
@@ -226,7 +227,7 @@ def _watermarked(spark: SparkSession, tables_dir: str, delay_ms: int, reused: bo
     re-running the watermark plan.
     """
     wm = et.watermarked_readings(read_table(spark, tables_dir, "readings"), delay_ms)
-    return wm.checkpoint() if reused else wm
+    return cut(wm) if reused else wm
 
 
 def punctuated_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +274,7 @@ def hourly_on_time_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_hourly_on_time_totals(spark: SparkSession, tables_dir: str, totals_path: str, late_path: str) -> None:
     """Entry job: hourly totals to one table, late readings to another."""
-    t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS).checkpoint()
+    t = cut(et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS))
     write_table(et.window_totals(t.where(~F.col("late"))), totals_path)
     write_table(et.late_output(t.where(F.col("late"))), late_path)
 
@@ -321,7 +322,7 @@ def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
-    replayed = sessions.replay_sessions(wm, SESSION_GAP_MS).checkpoint()
+    replayed = cut(sessions.replay_sessions(wm, SESSION_GAP_MS))
     return sessions.session_report(replayed, wm, SHORT_DELAY_MS)
 
 
