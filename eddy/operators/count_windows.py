@@ -132,3 +132,25 @@ def count_window_report(df: DataFrame, size: int = 3, key: str = "key", order: s
         F.col("_min")["o"].alias("min_seq"),
         F.col("_min")["v"].alias("min_value"),
     )
+
+
+def count_window_apply(
+    df: DataFrame,
+    size: int,
+    fn,
+    output_schema: str,
+    key: str = "key",
+    order: str = "seq",
+    segment_rows: int | None = None,
+) -> DataFrame:
+    """A Python function over each complete window: ``fn(pandas rows in order) -> pandas rows``.
+
+    Rows carry ``window_no``; only complete windows reach the function, each
+    as its own group of ``size`` rows, so a group is always small.
+    """
+    members_only = assign_count_windows(df, size, key, order, segment_rows)
+
+    def per_window(pdf):
+        return fn(pdf.sort_values(order, kind="stable").reset_index(drop=True))
+
+    return members_only.groupBy(key, "window_no").applyInPandas(per_window, output_schema)

@@ -150,13 +150,15 @@ def stateful_map(
     key: str = "key",
     order: str = "seq",
     initial_state: Any = None,
+    many: bool = False,
 ) -> DataFrame:
     """Apply ``fn(state, row) -> (state, output_row_or_None)`` per key in order.
 
-    The key's state starts as ``initial_state``. Rows are hash-partitioned by
-    key and sorted by (key, order); each partition is scanned batch by batch,
-    and the state of the key that spans a batch boundary is carried over, so
-    no key's rows are collected in memory.
+    With ``many`` the function returns a list of output rows instead. The
+    key's state starts as ``initial_state``. Rows are hash-partitioned by key
+    and sorted by (key, order); each partition is scanned batch by batch, and
+    the state of the key that spans a batch boundary is carried over, so no
+    key's rows are collected in memory.
     """
     schema = output_schema if isinstance(output_schema, T.StructType) else T._parse_datatype_string(output_schema)
     names = [f.name for f in schema.fields]
@@ -170,7 +172,9 @@ def stateful_map(
                 if row[key] != current_key:
                     current_key, state = row[key], initial_state
                 state, emitted = fn(state, row)
-                if emitted is not None:
+                if many:
+                    out.extend(emitted)
+                elif emitted is not None:
                     out.append(emitted)
             yield pd.DataFrame(out, columns=names)
 
@@ -178,6 +182,54 @@ def stateful_map(
     return ordered.mapInPandas(scan, schema)
 
 
+def rolling_reduce_with(
+    df: DataFrame,
+    fn: Callable[[Any, Any], Any],
+    out_type: str,
+    key: str = "key",
+    order: str = "seq",
+    value: str = "value",
+    out: str = "reduced",
+) -> DataFrame:
+    """Running reduction with any two-argument Python function.
+
+    A key's first value passes through without a call; afterwards the left
+    argument is the previous result. For built-in associative reducers use
+    ``rolling_reduce``, which runs JVM-side and splits hot keys.
+    """
+
+    def step(state, row):
+        acc = row[value] if state is None else fn(state[0], row[value])
+        return (acc,), {order: row[order], key: row[key], out: acc}
+
+    schema = f"{order} long, {key} string, {out} {out_type}"
+    return stateful_map(df, step, schema, key=key, order=order)
+
+
+def rolling_fold_with(
+    df: DataFrame,
+    init: Any,
+    fn: Callable[[Any, Any], Any],
+    out_type: str,
+    key: str = "key",
+    order: str = "seq",
+    value: str = "value",
+    out: str = "folded",
+) -> DataFrame:
+    """Seeded running fold ``acc = fn(acc, value)`` per key, emitted after every row.
+
+    The seed itself is never emitted, and the result may have another type
+    than the values.
+    """
+
+    def step(state, row):
+        acc = fn(init if state is None else state[0], row[value])
+        return (acc,), {order: row[order], key: row[key], out: acc}
+
+    schema = f"{order} long, {key} string, {out} {out_type}"
+    return stateful_map(df, step, schema, key=key, order=order)
+
+
 def valid_keyed(df: DataFrame, key: str = "key") -> DataFrame:
     """Rows with a non-null key; keys compare exactly, so nothing is trimmed or folded."""
     return df.where(F.col(key).isNotNull())

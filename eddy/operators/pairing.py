@@ -15,9 +15,13 @@ computed with the segmented scan, so a hot key is split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.operators.keyed import stateful_map
 from eddy.plans.scan import Running, assign_segments, drop_scan_columns, running
 
 LEFT, RIGHT = "left", "right"
@@ -133,3 +137,30 @@ def latest_before(
         F.col("_latest")["s"].alias(fact_prefix + "seq"),
         F.col("_latest")["v"].alias(fact_prefix + "value"),
     )
+
+
+def co_flat_map(
+    left: DataFrame,
+    right: DataFrame,
+    on_left: Callable[[Any, dict], tuple[Any, list[dict]]],
+    on_right: Callable[[Any, dict], tuple[Any, list[dict]]],
+    output_schema: str,
+) -> DataFrame:
+    """Two keyed inputs with one handler each and state shared per key.
+
+    Rows of both inputs are taken per key in offset order (left first on an
+    equal offset); ``on_left(state, row)`` or ``on_right(state, row)`` returns
+    the new state and the rows to emit. ``pair_join`` is the declarative form
+    of one such pair of handlers.
+    """
+    both = tagged_union(left, right)
+
+    def step(state, row):
+        handler = on_left if row["_side"] == 0 else on_right
+        new_state, emitted = handler(state, row)
+        return new_state, emitted
+
+    return stateful_map(
+        both.withColumn("_order", F.col("seq") * 2 + F.col("_side")),
+        step, output_schema, key="key", order="_order", many=True,
+    )

@@ -245,3 +245,44 @@ def test_x8_before_the_epoch(spark):
     assert sorted((r.window_start, list(r.timestamps)) for r in et.window_contents(t, ["key"]).collect()) == [
         (-10, [-6]), (-5, [-5, -1])
     ]
+
+
+def test_python_reduce_fold_and_window_function(spark):
+    df = pairs(spark, F3)
+    reduced = keyed.rolling_reduce_with(df, lambda a, b: a + b, "long")
+    assert ordered(reduced, "reduced") == [1, 3, 6, 10, 5, 11, 18, 26, 9]
+    items = [("a", c) for c in (119, 111, 114, 108, 100, 33)]
+    folded = keyed.rolling_fold_with(pairs(spark, items), "hello ", lambda acc, v: acc + chr(v), "string")
+    assert ordered(folded, "folded")[-1] == "hello world!"
+
+    def describe(pdf):
+        import pandas as pd
+
+        return pd.DataFrame({
+            "key": [pdf["key"].iloc[0]], "window_no": [int(pdf["window_no"].iloc[0])],
+            "values": [",".join(str(v) for v in pdf["value"])],
+        })
+
+    out = cw.count_window_apply(pairs(spark, F6), 3, describe, "key string, window_no long, values string")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 0, "1,2,3"), ("a", 1, "4,5,6"), ("b", 0, "8,9,10")]
+
+
+def test_pair_join_through_co_flat_map(spark, data_root):
+    """The declarative pair join equals the same rules written as two handlers with shared state."""
+
+    def on_left(slot, row):
+        if slot is not None and slot["side"] == 1:
+            return None, [{"key": row["key"], "left_seq": row["seq"], "right_seq": slot["seq"]}]
+        return {"side": 0, "seq": row["seq"]}, []
+
+    def on_right(slot, row):
+        if slot is not None and slot["side"] == 0:
+            return None, [{"key": row["key"], "left_seq": slot["seq"], "right_seq": row["seq"]}]
+        return {"side": 1, "seq": row["seq"]}, []
+
+    tables = f"{data_root}/sf0.001"
+    left = spark.read.parquet(f"{tables}/tallies.parquet")
+    right = spark.read.parquet(f"{tables}/tags.parquet")
+    generic = pairing.co_flat_map(left, right, on_left, on_right, "key string, left_seq long, right_seq long")
+    declarative = pairing.pair_join(left, right).select("key", "left_seq", "right_seq")
+    assert sorted(tuple(r) for r in generic.collect()) == sorted(tuple(r) for r in declarative.collect())
