@@ -85,20 +85,30 @@ KEY_TOTALS = _schema(("key", S), ("total", L), ("row_count", L))
 WORD_TOTALS = _schema(("word", S), ("occurrences", L))
 
 
+def _upserter(table: BatchTable, key: str):
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.write(changed, batch_id)
+        table.compact(changed.sparkSession, [key], batch_id)
+
+    return handle
+
+
 def key_totals_upsert(tallies: DataFrame, out: str, checkpoint: str) -> None:
+    """Per-key total and row count in Spark's state store; changed keys merged into the table."""
     table = BatchTable(out, KEY_TOTALS)
     agg = keyed.valid_keyed(tallies).groupBy("key").agg(
         F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("row_count")
     )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upserter(table, "key")), checkpoint)
 
 
 def word_count_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Word totals in Spark's state store; changed words merged into the table."""
     table = BatchTable(out, WORD_TOTALS)
     agg = lines.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upserter(table, "word")), checkpoint)
 
 
 def read_upserted(spark: SparkSession, out: str, schema: T.StructType, key: str) -> DataFrame:
@@ -125,6 +135,7 @@ def session_text_stream(keystrokes: DataFrame, out: str, checkpoint: str) -> Non
             (F.coalesce("keystrokes", F.lit(0)) + F.col("_n")).alias("keystrokes"),
         )
         table.write(merged, batch_id)
+        table.compact(spark, ["key"], batch_id)
 
     run_to_end(keystrokes.writeStream.foreachBatch(handle), checkpoint)
 
@@ -146,6 +157,7 @@ def rolling_sum_stream(tallies: DataFrame, out: str, checkpoint: str) -> None:
         output.write(res, batch_id)
         last = res.groupBy("key").agg(F.max_by("running_sum", "seq").alias("total"))
         state.write(last, batch_id)
+        state.compact(spark, ["key"], batch_id)
         res.unpersist()
 
     run_to_end(tallies.writeStream.foreachBatch(handle), checkpoint)
@@ -180,6 +192,7 @@ def count_window_stream(tallies: DataFrame, out: str, checkpoint: str, size: int
             ).alias("pending"),
         )
         state.write(new_state, batch_id)
+        state.compact(spark, ["key"], batch_id)
         n.unpersist()
 
     run_to_end(tallies.writeStream.foreachBatch(handle), checkpoint)
@@ -212,6 +225,7 @@ def pair_join_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint:
             F.when(~F.col("_completes"), F.col("right_value")).alias("right_value"),
         )
         state.write(last, batch_id)
+        state.compact(spark, ["key"], batch_id)
         scanned.unpersist()
 
     run_to_end(merged.writeStream.foreachBatch(handle), checkpoint)

@@ -46,12 +46,54 @@ class BatchTable:
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         return self.read(spark, before).drop(BATCH)
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}.snapshots"
+
+    def _newest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        """Batch id of the newest compacted snapshot older than ``before`` (a folder listing only)."""
+        if not _exists(spark, self.snapshots):
+            return None
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("s") and name[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[1:]))
+        ids = [i for i in ids if before is None or i < before]
+        return max(ids) if ids else None
+
     def latest(self, spark: SparkSession, keys: list[str], before: int | None = None) -> DataFrame:
-        """The most recent row per key: the current content of an upserted table."""
+        """The most recent row per key: the current content of an upserted table.
+
+        Starts from the newest compacted snapshot and adds the batch folders
+        written after it.
+        """
         df = self.read(spark, before)
+        snap = self._newest_snapshot(spark, before)
+        if snap is not None:
+            base = spark.read.schema(self.stored).parquet(f"{self.snapshots}/s{snap:010d}")
+            df = base.unionByName(df.where(F.col(BATCH) > snap))
         w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
         return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
 
+    def compact(self, spark: SparkSession, keys: list[str], batch_id: int, every: int = 4) -> None:
+        """Every ``every`` batches, write the current content as one snapshot.
+
+        Readers then skip the batch folders up to it, so reading the table
+        does not grow with the number of micro-batches. The snapshot for a
+        batch depends only on folders up to that batch, so a retry rewrites
+        the same snapshot.
+        """
+        if (batch_id + 1) % every:
+            return
+        current = self.latest(spark, keys, before=batch_id + 1)
+        current.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.snapshots}/s{batch_id:010d}"
+        )
+
     def last_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of the newest batch folder: the snapshot a batch left behind."""
         df = self.read(spark, before)
