@@ -70,47 +70,56 @@ def _replay(gap: int, final_wm: int | None = None):
         open_: list[list] = []  # [start, end, members], disjoint and not touching
         for pdf in batches:
             out = []
-            keys = pdf["key"].to_numpy(dtype=object)
-            pieces = pdf["_piece"].to_numpy(dtype=np.int64)
-            seqs = pdf["seq"].to_numpy(dtype=np.int64, na_value=0)
-            ts = pdf["ts_ms"].to_numpy(dtype=np.int64, na_value=0)
-            vals = pdf["value"].to_numpy(dtype=np.int64, na_value=0)
-            wmb = pdf["wm_before"].to_numpy(dtype=float, na_value=np.nan)
-            kinds = pdf["_kind"].to_numpy(dtype=np.int64) if "_kind" in pdf else np.ones(len(pdf), np.int64)
+            keys = pdf["key"].tolist()
+            pieces = pdf["_piece"].tolist()
+            seqs = pdf["seq"].tolist()
+            ts = pdf["ts_ms"].tolist()
+            vals = pdf["value"].tolist()
+            wmb = pdf["wm_before"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+            kinds = pdf["_kind"].tolist() if "_kind" in pdf else None
             for i in range(len(seqs)):
                 if current is None or keys[i] != current[0] or pieces[i] != current[1]:
                     out.extend(finish(key, open_))
                     current, key, open_ = (keys[i], pieces[i]), keys[i], []
-                if kinds[i] == 0:
-                    m = list(zip(pdf["_open_seqs"].iat[i], pdf["_open_ts"].iat[i], pdf["_open_vals"].iat[i]))
+                if kinds is not None and kinds[i] == 0:
+                    m = zip(pdf["_open_seqs"].iat[i], pdf["_open_ts"].iat[i], pdf["_open_vals"].iat[i])
                     open_.append([int(pdf["_open_start"].iat[i]), int(pdf["_open_end"].iat[i]),
                                   [(int(a), int(b), int(c)) for a, b, c in m]])
                     continue
                 t = int(ts[i])
-                have_wm = not np.isnan(wmb[i])
-                w = int(wmb[i]) if have_wm else 0
-                if have_wm and open_:
-                    still = []
-                    for s in open_:
-                        if s[1] - 1 <= w:
-                            out.append(session_row(key, s))
-                        else:
-                            still.append(s)
-                    open_ = still
-                lo, hi = t, t + gap
-                touching = [s for s in open_ if s[0] <= hi and s[1] >= lo]
-                start = min([lo] + [s[0] for s in touching])
-                end = max([hi] + [s[1] for s in touching])
+                w = wmb[i]
+                have_wm = w == w
+                if have_wm:
+                    w = int(w)
+                    if open_ and any(x[1] - 1 <= w for x in open_):
+                        still = []
+                        for x in open_:
+                            if x[1] - 1 <= w:
+                                out.append(session_row(key, x))
+                            else:
+                                still.append(x)
+                        open_ = still
+                hi = t + gap
                 row = (int(seqs[i]), t, int(vals[i]))
-                if have_wm and end - 1 <= w:
-                    out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None))
+                touching = [x for x in open_ if x[0] <= hi and x[1] >= t]
+                if not touching:
+                    if have_wm and hi - 1 <= w:
+                        out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None))
+                    else:
+                        open_.append([t, hi, [row]])
                     continue
-                members = [row]
-                for s in touching:
-                    members.extend(s[2])
-                if touching:
-                    open_ = [s for s in open_ if not (s[0] <= hi and s[1] >= lo)]
-                open_.append([start, end, members])
+                # Merge into the session with the most members, so member lists are never copied whole.
+                base = max(touching, key=lambda x: len(x[2]))
+                for x in touching:
+                    if x is not base:
+                        base[0] = min(base[0], x[0])
+                        base[1] = max(base[1], x[1])
+                        base[2].extend(x[2])
+                base[0] = min(base[0], t)
+                base[1] = max(base[1], hi)
+                base[2].append(row)
+                if len(touching) > 1:
+                    open_ = [x for x in open_ if x is base or not (x[0] <= hi and x[1] >= t)]
             yield pd.DataFrame(out, columns=names)
         yield pd.DataFrame(finish(key, open_), columns=names)
 
