@@ -388,16 +388,34 @@ def native_watermark_windows_stream(
     run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
-def processing_time_windows_stream(readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds") -> None:
-    """Windows on the processing clock: rows are stamped when a micro-batch handles them."""
+PROCESSING_WINDOWS = _schema(
+    ("key", S), ("window_start", T.TimestampType()), ("window_end", T.TimestampType()), ("readings", L), ("total", L)
+)
+
+
+def processing_time_windows_stream(
+    readings: DataFrame, out: str, checkpoint: str, size: str = "10 seconds", keep: str = "1 minute"
+) -> None:
+    """Windows on the processing clock: rows are stamped when a micro-batch handles them.
+
+    Each micro-batch upserts the windows it changed, so a window's row is
+    current even before the clock has moved past it; windows older than
+    ``keep`` leave Spark's state store.
+    """
+    table = BatchTable(out, PROCESSING_WINDOWS)
     valid = ingest.valid_rows(readings).withColumn("processed_at", F.current_timestamp())
     agg = (
-        valid.withWatermark("processed_at", "0 seconds")
+        valid.withWatermark("processed_at", keep)
         .groupBy("key", F.window("processed_at", size))
         .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("value").cast("long")).alias("total"))
         .select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "readings", "total")
     )
-    run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.write(changed, batch_id)
+        table.compact(changed.sparkSession, ["key", "window_start"], batch_id)
+
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 WATERMARKS = _schema(("batch_id", L), ("rows", L), ("max_ts_ms", L), ("watermark", L))
