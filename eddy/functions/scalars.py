@@ -88,3 +88,8 @@ def exact_product(values: Column) -> Column:
 def decimal_text(value: Column) -> Column:
     """Plain decimal text of an integer: a minus sign for negatives, no separators."""
     return value.cast("long").cast("string")
+
+
+def millis_of(ts: Column) -> Column:
+    """Milliseconds since 1970-01-01 UTC of a timestamp (also one without a time zone)."""
+    return F.unix_millis(ts.cast("timestamp"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,6 +230,11 @@ def rolling_fold_with(
     return stateful_map(df, step, schema, key=key, order=order)
 
 
+def key_by(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
+    """Derive the key column that later keyed operators partition by; Spark adds the exchange."""
+    return df.withColumn(name, key)
+
+
 def valid_keyed(df: DataFrame, key: str = "key") -> DataFrame:
     """Rows with a non-null key; keys compare exactly, so nothing is trimmed or folded."""
     return df.where(F.col(key).isNotNull())

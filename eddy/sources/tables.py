@@ -77,10 +77,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one input table: new Parquet files become new rows."""
+    """Streaming read of table ``name``: each new Parquet file arriving in ``folder`` becomes new rows.
+
+    ``max_files_per_trigger`` bounds a micro-batch; files are taken oldest first.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(folder)
+
+
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded text: every line of every new file in ``folder`` becomes a row with ``value``.
+
+    Line breaks are removed and nothing else is changed. Files carry no offsets,
+    so order-sensitive jobs need a feed that records one, like ``text_lines``.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)

@@ -80,3 +80,26 @@ def pairs(events):
             slot[key] = (seq, side, value)
     pending = {k: v for k, v in slot.items() if v is not None}
     return out, pending
+
+
+def dynamic_sessions(rows, gap_of):
+    """Sessions with a per-row gap, all rows counted: rows sorted by (key, time, seq) chained by reach."""
+    by_key = {}
+    for seq, key, value, t in rows:
+        by_key.setdefault(key, []).append((t, seq, value))
+    out = []
+    for key, lst in by_key.items():
+        lst.sort()
+        cur = None
+        for t, _, v in lst:
+            reach = t + gap_of(v)
+            if cur is None or t > cur[1]:
+                if cur:
+                    out.append((key, *cur))
+                cur = [t, reach, 1, v]
+            else:
+                cur[1] = max(cur[1], reach)
+                cur[2] += 1
+                cur[3] += v
+        out.append((key, *cur))
+    return out

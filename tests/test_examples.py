@@ -286,3 +286,28 @@ def test_pair_join_through_co_flat_map(spark, data_root):
     generic = pairing.co_flat_map(left, right, on_left, on_right, "key string, left_seq long, right_seq long")
     declarative = pairing.pair_join(left, right).select("key", "left_seq", "right_seq")
     assert sorted(tuple(r) for r in generic.collect()) == sorted(tuple(r) for r in declarative.collect())
+
+
+def test_key_by_and_millis(spark):
+    from eddy.functions.scalars import millis_of
+
+    df = spark.createDataFrame([(1, "Dev-1", 5)], "seq long, raw string, value int")
+    keyed_df = keyed.key_by(df, F.lower(F.col("raw")))
+    assert keyed_df.collect()[0].key == "dev-1"
+    ts = spark.sql("SELECT TIMESTAMP '2025-03-03 00:00:01.5' AS ts").select(millis_of(F.col("ts")).alias("ms"))
+    assert ts.collect()[0].ms == 1740960001500
+
+
+def test_text_stream_keeps_lines(spark, scratch):
+    from eddy.sources.tables import stream_text
+
+    folder = f"{scratch}/lines"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("one  two\n\n  padded \n")
+    stream = stream_text(spark, folder)
+    q = stream.writeStream.format("memory").queryName("eddy_lines").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.table("eddy_lines").collect()) == ["", "  padded ", "one  two"]

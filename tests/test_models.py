@@ -6,7 +6,8 @@ import os
 
 import duckdb
 import pytest
-from reference_models import pairs, sessions
+from helpers import duckdb_rows, rows_of
+from reference_models import dynamic_sessions, pairs, sessions
 
 from eddy import jobs
 
@@ -81,3 +82,22 @@ def test_disorder_quantiles_within_bound(spark, tables):
         for q, v in ((0.5, r.p50_lag_ms), (0.9, r.p90_lag_ms), (0.99, r.p99_lag_ms)):
             ranks = [i + 1 for i, x in enumerate(ls) if x == v]
             assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (key, q)
+
+
+def test_dynamic_gap_sessions(spark, tables):
+    expected = dynamic_sessions(valid_readings(tables), lambda v: min(max(v, 1), 3600) * 1000)
+    assert sorted(tuple(r) for r in jobs.dynamic_gap_sessions(spark, tables).collect()) == sorted(expected)
+
+
+def test_count_window_contents(spark, tables):
+    """Members in order per complete window; the wall-clock column is only checked for presence."""
+    sql = """
+    WITH n AS (SELECT *, (row_number() OVER (PARTITION BY key ORDER BY seq) - 1) // 3 AS window_no
+               FROM tallies WHERE key IS NOT NULL)
+    SELECT key, CAST(window_no AS BIGINT) AS window_no, list(seq ORDER BY seq) AS seqs, list(value ORDER BY seq) AS values
+    FROM n GROUP BY key, window_no HAVING count(*) = 3
+    """
+    df = jobs.count_window_contents(spark, tables)
+    assert df.where("processed_at IS NULL").count() == 0
+    cols, expected = duckdb_rows(tables, sql)
+    assert rows_of(df.select(*cols)) == expected
