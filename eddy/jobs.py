@@ -40,22 +40,27 @@ def _keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def doubled_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map job: every value of the integer feed times 2, exact as BIGINT."""
     return rows.doubled_numbers(read_table(spark, tables_dir, "number_feed"))
 
 
 def even_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filter job: rows whose value is even (zero and negatives included)."""
     return rows.even_numbers(read_table(spark, tables_dir, "number_feed"))
 
 
 def evens_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat-map job: every even value twice, odd values and nulls never."""
     return rows.evens_twice(read_table(spark, tables_dir, "number_feed"))
 
 
 def divisibility_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side-output job: one row per (value, output) for outputs by2, by3 and by4."""
     return rows.divisibility_routing(read_table(spark, tables_dir, "number_feed"))
 
 
 def fan_out_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branching job: evens filtered once, then x2 and x100 branches."""
     return rows.fan_out_branches(read_table(spark, tables_dir, "number_feed"))
 
 
@@ -71,10 +76,12 @@ def write_number_jobs(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
 
 
 def rolling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum job: per key, the running 64-bit sum after every tallies row."""
     return keyed.rolling_sum(_keyed(spark, tables_dir, "tallies")).select("seq", "key", "value", "running_sum")
 
 
 def rolling_reduce_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduce job: per key, running reduction by addition (first row passes through)."""
     return keyed.rolling_reduce(_keyed(spark, tables_dir, "tallies"), "sum").select("seq", "key", "reduced")
 
 
@@ -84,6 +91,7 @@ def stateful_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_max_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Max-by job: per key, after every row, the row with the largest value so far (earliest on ties)."""
     out = keyed.rolling_max_by(_keyed(spark, tables_dir, "tallies"), "value", ["seq", "value"])
     return out.select("seq", "key", "max_seq", "max_value")
 
@@ -92,11 +100,13 @@ def rolling_max_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_fold_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold job: per editing session, the seeded text after every keystroke."""
     out = keyed.rolling_fold_text(read_table(spark, tables_dir, "keystrokes"), FOLD_SEED)
     return out.select("seq", "key", "text")
 
 
 def final_text_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete typed text and keystroke count of every editing session."""
     return keyed.final_text(read_table(spark, tables_dir, "keystrokes"))
 
 
@@ -104,24 +114,29 @@ def final_text_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of a complete count window of three rows per key, with its window number."""
     out = cw.assign_count_windows(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE)
     return out.select("seq", "key", "value", "window_no")
 
 
 def count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of each complete count window of three tallies rows per key."""
     return cw.count_window_groups(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE, [cw.window_sum()])
 
 
 def count_window_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordered product of each complete count window (fails rather than overflow)."""
     w = cw.count_window_groups(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE, [cw.members()])
     return cw.with_product(w).select("key", "window_no", "product")
 
 
 def count_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each complete count window of three tallies rows per key."""
     return cw.count_window_groups(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE, [cw.window_mean()])
 
 
 def count_window_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members in order of each complete count window, with the time it was processed."""
     w = cw.count_window_groups(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE, [cw.members()])
     return w.select(
         "key",
@@ -133,17 +148,20 @@ def count_window_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_window_min_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member with the smallest value of each complete count window (latest on ties)."""
     w = cw.count_window_groups(_keyed(spark, tables_dir, "tallies"), WINDOW_SIZE, [cw.min_record()])
     return w.select("key", "window_no", F.col("_min")["o"].alias("min_seq"), F.col("_min")["v"].alias("min_value"))
 
 
 def count_window_concat_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each complete keystroke window, the decimal values of all fired windows of the key joined."""
     w = cw.count_window_groups(read_table(spark, tables_dir, "keystrokes"), WINDOW_SIZE, [cw.members()])
     w = w.withColumn("_piece", cw.values_piece())
     return cw.concat_state(w, "key").select("key", "window_no", "state")
 
 
 def count_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five count-window outputs of the keystrokes job in one frame, from one read."""
     return cw.count_window_report(read_table(spark, tables_dir, "keystrokes"), WINDOW_SIZE)
 
 
@@ -169,6 +187,7 @@ def write_count_window_report(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def count_window_mean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each complete window of three valid readings per key on the event log."""
     valid = ingest.valid_rows(read_table(spark, tables_dir, "readings"))
     w = cw.count_window_groups(
         valid, WINDOW_SIZE,
@@ -182,11 +201,13 @@ def count_window_mean_readings(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def rolling_sum_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running sum per source key, one row per valid reading of the event log."""
     valid = ingest.valid_rows(read_table(spark, tables_dir, "readings"))
     return keyed.rolling_sum(valid, drop_repeated=True).select("seq", "key", "value", "running_sum")
 
 
 def rolling_max_by_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source key, after every valid reading, the reading with the largest value so far."""
     valid = ingest.valid_rows(read_table(spark, tables_dir, "readings"))
     out = keyed.rolling_max_by(valid, "value", ["seq", "value", "ts_ms"], drop_repeated=True)
     return out.select("seq", "key", "max_seq", "max_value", "max_ts_ms")
@@ -196,14 +217,17 @@ def rolling_max_by_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean table of the event log: valid readings, one per seq, with event time."""
     return ingest.clean_readings(read_table(spark, tables_dir, "readings"))
 
 
 def readings_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of the event log: invalid readings, one per seq, with the first null column."""
     return ingest.rejected_readings(read_table(spark, tables_dir, "readings"))
 
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seq delivered more than once, with its number of copies."""
     return ingest.repeated_deliveries(read_table(spark, tables_dir, "readings"))
 
 
@@ -231,6 +255,7 @@ def _watermarked(spark: SparkSession, tables_dir: str, delay_ms: int, reused: bo
 
 
 def punctuated_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-row watermark before and after every valid reading (3 ms delay)."""
     return _watermarked(spark, tables_dir, SHORT_DELAY_MS).select("seq", "ts_ms", "wm_before", "wm_after")
 
 
@@ -242,32 +267,38 @@ def watermark_advances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumbling_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5 ms tumbling windows per key under the per-row watermark: contents and firing watermark."""
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
     t = et.tumbling(wm, TUMBLE_MS)
     return et.window_report(t.where(~F.col("late")), wm, SHORT_DELAY_MS)
 
 
 def tumbling_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late output of the 5 ms tumbling job: readings whose window had closed."""
     t = et.tumbling(_watermarked(spark, tables_dir, SHORT_DELAY_MS), TUMBLE_MS)
     return et.late_output(t.where(F.col("late")))
 
 
 def tumbling_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental 5 ms tumbling job: count, total and mean of on-time readings per window."""
     t = et.tumbling(_watermarked(spark, tables_dir, SHORT_DELAY_MS), TUMBLE_MS)
     return et.window_totals(t.where(~F.col("late")), mean=True)
 
 
 def sliding_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """4 ms windows every 2 ms per key under the per-row watermark: contents and firing watermark."""
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
     return et.window_report(et.sliding(wm, SLIDE_SIZE_MS, SLIDE_STEP_MS), wm, SHORT_DELAY_MS)
 
 
 def sliding_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late output of the sliding job: readings refused by both windows containing them."""
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
     return et.late_output(et.sliding_late(wm, SLIDE_SIZE_MS, SLIDE_STEP_MS))
 
 
 def hourly_on_time_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry job: hourly count and total per key, leaving out readings late under a 10-minute delay."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
     return et.window_totals(t.where(~F.col("late"))).select("key", "window_start", "window_end", "readings", "total")
 
@@ -280,6 +311,7 @@ def write_hourly_on_time_totals(spark: SparkSession, tables_dir: str, totals_pat
 
 
 def hourly_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and hour, the readings too late for the hourly totals."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
     return t.where(F.col("late")).groupBy("key", "window_start").agg(
         F.count(F.lit(1)).alias("late_readings"), F.sum(F.col("value").cast("long")).alias("late_total")
@@ -287,6 +319,7 @@ def hourly_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_share_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, valid readings and the share of them that is late for hourly windows."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
     return t.groupBy("key").agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("late"), 1)).alias("late_readings")
@@ -294,11 +327,13 @@ def late_share_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_max_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and hour, the on-time reading with the largest value (earliest on ties)."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
     return et.window_max_record(t.where(~F.col("late")))
 
 
 def sliding_hour_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1-hour windows every 15 minutes per key: count, total, min and max of accepted readings."""
     s = et.sliding(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS, QUARTER_HOUR_MS)
     return s.groupBy("key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -309,10 +344,12 @@ def sliding_hour_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disorder_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, how far readings trail the largest earlier event time: quantiles and maximum, to choose a delay."""
     return et.disorder_profile(_watermarked(spark, tables_dir, 0))
 
 
 def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing-time windows: per key and minute of arrival, count and total of valid readings."""
     clean = ingest.distinct_deliveries(ingest.valid_rows(read_table(spark, tables_dir, "readings")))
     return et.arrival_windows(clean)
 
@@ -321,22 +358,26 @@ def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5 ms-gap sessions per key under the per-row watermark: contents and firing watermark."""
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
     replayed = cut(sessions.replay_sessions(wm, SESSION_GAP_MS))
     return sessions.session_report(replayed, wm, SHORT_DELAY_MS)
 
 
 def session_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late output of the session job: readings whose session had already closed."""
     wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS)
     return sessions.session_late_rows(sessions.replay_sessions(wm, SESSION_GAP_MS))
 
 
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-minute-gap activity sessions per key under a 10-minute delay, with count and total."""
     wm = _watermarked(spark, tables_dir, HOUR_DELAY_MS)
     return sessions.session_totals(sessions.replay_sessions(wm, ACTIVITY_GAP_MS))
 
 
 def session_counts_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, number of activity sessions, readings in them and the longest one."""
     return sessions.sessions_per_key(activity_sessions(spark, tables_dir))
 
 
@@ -355,14 +396,17 @@ def dynamic_gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairing job: tallies and tags rows of a key matched one to one, a waiting row replaced by a newer one."""
     return pairing.pair_join(read_table(spark, tables_dir, "tallies"), read_table(spark, tables_dir, "tags"))
 
 
 def unpaired_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, the row still waiting for a partner after both inputs are consumed."""
     return pairing.unpaired_pending(read_table(spark, tables_dir, "tallies"), read_table(spark, tables_dir, "tags"))
 
 
 def latest_tally_for_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tags row with the latest tallies row of its key at or before it."""
     return pairing.latest_before(read_table(spark, tables_dir, "tags"), read_table(spark, tables_dir, "tallies"))
 
 
@@ -370,8 +414,10 @@ def latest_tally_for_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word occurrence in the text feed, how often the word has occurred so far."""
     return text.running_word_counts(read_table(spark, tables_dir, "text_lines"))
 
 
 def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every distinct word of the text feed."""
     return text.word_totals(read_table(spark, tables_dir, "text_lines"))
