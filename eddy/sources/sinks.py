@@ -1,14 +1,18 @@
-"""Writers: plain tables and labelled outputs (one folder per label)."""
+"""Writers: plain tables and labelled outputs (one folder per label).
+
+Both refuse to write over an existing path unless the caller asks for
+another save mode, so a job never deletes data it did not create.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_labelled(df: DataFrame, path: str, label: str, mode: str = "overwrite") -> None:
+def write_labelled(df: DataFrame, path: str, label: str, mode: str = "errorifexists") -> None:
     """One sub-folder per value of ``label`` (``label=x2/`` ...), written in one pass."""
     df.write.mode(mode).partitionBy(label).parquet(path)

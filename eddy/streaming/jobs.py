@@ -5,7 +5,7 @@ once. Jobs with ordered per-key state run the batch operators inside
 ``foreachBatch`` and carry their state between micro-batches in
 ``BatchTable`` folders under the checkpoint folder; a batch reads the state
 left by earlier batches and writes its output and new state under its own
-batch id, so a retried or restarted batch overwrites its own attempt.
+batch id, so a retried or restarted batch supersedes its earlier attempt.
 """
 
 from __future__ import annotations

@@ -1,14 +1,18 @@
 """Tables written once per micro-batch, for idempotent stream outputs and carried state.
 
-Each micro-batch writes to its own folder ``root/bNNNNNNNNNN`` with overwrite,
-so a batch that Spark runs again after a failure or a restart replaces its
-own earlier attempt and nothing is written twice. Readers take every batch
-folder, or only those before a given batch when reading the state a batch
-starts from, so a half-written later attempt is never read back.
+Each attempt at a micro-batch writes a new folder ``root/b<batch>-<attempt>``;
+nothing is ever overwritten or deleted. Readers take, per batch, the newest
+attempt that committed (has ``_SUCCESS``), so a batch that Spark runs again
+after a failure or a restart supersedes its earlier attempt and no row is
+counted twice. Readers of the state a batch starts from take only earlier
+batches, so a half-written later attempt is never read back.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,66 +20,84 @@ from pyspark.sql import types as T
 BATCH = "_batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Newest committed attempt folder per batch id under ``root`` (a folder listing only)."""
+    jpath, fs = _fs(spark, root)
+    if not fs.exists(jpath):
+        return {}
+    best: dict[int, tuple[str, str]] = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        head, _, attempt = name.partition("-")
+        if not head.startswith(prefix) or not head[len(prefix):].isdigit() or not attempt:
+            continue
+        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(head[len(prefix):])
+        if batch not in best or attempt > best[batch][0]:
+            best[batch] = (attempt, status.getPath().toString())
+    return {b: p for b, (_, p) in best.items()}
+
+
+def _attempt() -> str:
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
 class BatchTable:
-    """A table made of one folder per micro-batch."""
+    """A table made of one folder per micro-batch attempt."""
 
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
         self.stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
-    def folder(self, batch_id: int) -> str:
-        return f"{self.root}/b{batch_id:010d}"
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}.snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(self.folder(batch_id))
+        out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
+            f"{self.root}/b{batch_id:010d}-{_attempt()}"
+        )
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        if not _exists(spark, self.root):
+    def _read_paths(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
             return spark.createDataFrame([], self.stored)
-        df = spark.read.schema(self.stored).option("recursiveFileLookup", "true").parquet(self.root)
-        return df.where(F.col(BATCH) < before) if before is not None else df
+        return spark.read.schema(self.stored).parquet(*paths)
+
+    def read(self, spark: SparkSession, before: int | None = None, after: int | None = None) -> DataFrame:
+        batches = _committed(spark, self.root, "b")
+        paths = [
+            p for b, p in sorted(batches.items())
+            if (before is None or b < before) and (after is None or b > after)
+        ]
+        return self._read_paths(spark, paths)
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         return self.read(spark, before).drop(BATCH)
 
-    @property
-    def snapshots(self) -> str:
-        return f"{self.root}.snapshots"
-
-    def _newest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
-        """Batch id of the newest compacted snapshot older than ``before`` (a folder listing only)."""
-        if not _exists(spark, self.snapshots):
-            return None
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("s") and name[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[1:]))
-        ids = [i for i in ids if before is None or i < before]
-        return max(ids) if ids else None
+    def _newest_snapshot(self, spark: SparkSession, before: int | None) -> tuple[int, str] | None:
+        snaps = _committed(spark, self.snapshots, "s")
+        ids = [b for b in snaps if before is None or b < before]
+        return (max(ids), snaps[max(ids)]) if ids else None
 
     def latest(self, spark: SparkSession, keys: list[str], before: int | None = None) -> DataFrame:
         """The most recent row per key: the current content of an upserted table.
 
-        Starts from the newest compacted snapshot and adds the batch folders
-        written after it.
+        Starts from the newest compacted snapshot and adds the batches written
+        after it.
         """
-        df = self.read(spark, before)
         snap = self._newest_snapshot(spark, before)
-        if snap is not None:
-            base = spark.read.schema(self.stored).parquet(f"{self.snapshots}/s{snap:010d}")
-            df = base.unionByName(df.where(F.col(BATCH) > snap))
+        if snap is None:
+            df = self.read(spark, before)
+        else:
+            df = self._read_paths(spark, [snap[1]]).unionByName(self.read(spark, before, after=snap[0]))
         w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
         return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
 
@@ -83,22 +105,22 @@ class BatchTable:
         """Every ``every`` batches, write the current content as one snapshot.
 
         Readers then skip the batch folders up to it, so reading the table
-        does not grow with the number of micro-batches. The snapshot for a
-        batch depends only on folders up to that batch, so a retry rewrites
-        the same snapshot.
+        does not grow with the number of micro-batches. A snapshot depends only
+        on batches up to its own, so a retried batch writes an equal one.
         """
         if (batch_id + 1) % every:
             return
         current = self.latest(spark, keys, before=batch_id + 1)
-        current.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{self.snapshots}/s{batch_id:010d}"
+        current.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
+            f"{self.snapshots}/s{batch_id:010d}-{_attempt()}"
         )
 
     def last_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Rows of the newest batch folder: the snapshot a batch left behind."""
-        df = self.read(spark, before)
-        newest = df.select(F.max(BATCH)).scalar()
-        return df.where(F.col(BATCH) == newest).drop(BATCH)
+        """Rows of the newest batch: the snapshot a batch left behind."""
+        batches = [b for b in _committed(spark, self.root, "b") if before is None or b < before]
+        if not batches:
+            return spark.createDataFrame([], self.schema)
+        return self.read(spark, before=max(batches) + 1, after=max(batches) - 1).drop(BATCH)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -21,7 +21,7 @@ def test_latest_rows_survive_compaction_and_retries(spark, scratch):
         table.write(spark.createDataFrame(rows, SCHEMA), b)  # the retry replaces it
         table.compact(spark, ["key"], b, every=4)
         assert {r.key: r.v for r in table.latest(spark, ["key"]).collect()} == truth
-    assert table._newest_snapshot(spark, None) == 11
+    assert table._newest_snapshot(spark, None)[0] == 11
     assert table.rows(spark).count() == 14 * 3
 
 
