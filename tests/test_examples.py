@@ -1,4 +1,4 @@
-"""The reference jobs' own inline examples, and edge cases their data never reaches."""
+"""Small worked examples of every operator, and edge cases of the watermark and window rules."""
 
 from __future__ import annotations
 
@@ -54,11 +54,11 @@ def test_overflowing_values_widen(spark):
     assert ordered(rows.doubled_numbers(f), "value_x2") == [4294967294, -4294967296, None]
 
 
-F3 = [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 5), ("b", 6), ("b", 7), ("b", 8), ("c", 9)]
+PAIRS_ABC = [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 5), ("b", 6), ("b", 7), ("b", 8), ("c", 9)]
 
 
 def test_running_sum_reduce_and_state_agree(spark):
-    df = pairs(spark, F3)
+    df = pairs(spark, PAIRS_ABC)
     expected = [1, 3, 6, 10, 5, 11, 18, 26, 9]
     assert ordered(keyed.rolling_sum(df), "running_sum") == expected
     assert ordered(keyed.rolling_reduce(df, "sum"), "reduced") == expected
@@ -72,10 +72,10 @@ def test_running_sum_reduce_and_state_agree(spark):
 
 
 def test_running_sum_with_tiny_segments(spark):
-    df = pairs(spark, F3 * 5)
+    df = pairs(spark, PAIRS_ABC * 5)
     got = ordered(keyed.rolling_sum(df, segment_rows=2), "running_sum")
     totals, expected = {}, []
-    for k, v in F3 * 5:
+    for k, v in PAIRS_ABC * 5:
         totals[k] = totals.get(k, 0) + v
         expected.append(totals[k])
     assert got == expected
@@ -105,11 +105,11 @@ def test_codepoints_beyond_bmp_and_invalid(spark):
     assert out.keystrokes == 8
 
 
-F6 = [("a", v) for v in range(1, 8)] + [("b", v) for v in range(8, 12)] + [("c", 12)]
+PAIRS_BY_COUNT = [("a", v) for v in range(1, 8)] + [("b", v) for v in range(8, 12)] + [("c", 12)]
 
 
 def test_count_windows_report(spark):
-    out = {(r.key, r.window_no): r for r in cw.count_window_report(pairs(spark, F6), 3).collect()}
+    out = {(r.key, r.window_no): r for r in cw.count_window_report(pairs(spark, PAIRS_BY_COUNT), 3).collect()}
     assert set(out) == {("a", 0), ("a", 1), ("b", 0)}
     a0, a1, b0 = out["a", 0], out["a", 1], out["b", 0]
     assert (a0.sum, a0.product, a0.mean, a0.state, a0.min_value) == (6, 6, 2.0, "123", 1)
@@ -124,7 +124,7 @@ def test_count_window_min_takes_latest_tie(spark):
 
 
 def test_count_window_members_skip_incomplete_tail(spark):
-    out = cw.assign_count_windows(pairs(spark, F6), 3, segment_rows=2)
+    out = cw.assign_count_windows(pairs(spark, PAIRS_BY_COUNT), 3, segment_rows=2)
     assert sorted((r.key, r.value, r.window_no) for r in out.collect()) == [
         ("a", 1, 0), ("a", 2, 0), ("a", 3, 0), ("a", 4, 1), ("a", 5, 1), ("a", 6, 1),
         ("b", 8, 0), ("b", 9, 0), ("b", 10, 0),
@@ -151,14 +151,14 @@ def test_pairing_consumes_and_replaces(spark):
     assert [(p.side, p.seq) for p in pending] == [("left", 6)]
 
 
-def test_pairing_reference_example(spark):
+def test_pairing_across_keys(spark):
     left = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], "seq long, key string, value int")
     right = spark.createDataFrame([(4, "b", "y"), (5, "c", "z"), (6, "a", "x")], "seq long, key string, value string")
     got = sorted((r.key, r.joined) for r in pairing.pair_join(left, right).collect())
     assert got == [("a", "1x"), ("b", "2y"), ("c", "3z")]
 
 
-F7 = [2, 1, 3, 9, 4, 5, 6, 7, 14, 10, 9]
+DISORDERED_TIMES = [2, 1, 3, 9, 4, 5, 6, 7, 14, 10, 9]
 
 
 def window_rows(report):
@@ -168,7 +168,7 @@ def window_rows(report):
 
 
 def test_tumbling_windows_and_late_rows(spark):
-    wm = per_row_watermark(timed(spark, F7), 3, segment_rows=3)
+    wm = per_row_watermark(timed(spark, DISORDERED_TIMES), 3, segment_rows=3)
     assert ordered(wm, "wm_after") == [-2, -2, -1, 5, 5, 5, 5, 5, 10, 10, 10]
     t = et.tumbling(wm, 5)
     assert window_rows(et.window_report(t.where(~F.col("late")), wm, 3)) == [
@@ -198,7 +198,7 @@ def session_rows(spark, ts, gap=5):
     return window_rows(report), late
 
 
-def test_sessions_reference_example(spark):
+def test_sessions_split_by_gap(spark):
     got, late = session_rows(spark, [5, 6, 7, 12, 17, 23, 24, 25, 31, 30, 37, 38])
     assert got == [
         (5, 22, 21, [5, 6, 7, 12, 17], [1, 2, 3, 4, 5]),
@@ -208,38 +208,38 @@ def test_sessions_reference_example(spark):
     assert late == []
 
 
-def test_x3_behind_watermark_but_window_open(spark):
+def test_row_behind_watermark_joins_open_window(spark):
     wm = per_row_watermark(timed(spark, [11, 6]), 3)
     t = et.tumbling(wm, 5)
     assert t.where(F.col("late")).count() == 0
 
 
-def test_x4_watermark_crosses_keys(spark):
+def test_watermark_is_shared_by_keys(spark):
     df = spark.createDataFrame([(1, "a", 1, 20), (2, "b", 2, 1)], "seq long, key string, value int, ts_ms long")
     t = et.tumbling(per_row_watermark(df, 3), 5)
     assert [r.key for r in t.where(F.col("late")).collect()] == ["b"]
 
 
-def test_x5_partly_late_row_still_counts(spark):
+def test_row_refused_by_one_sliding_window_counts_in_the_other(spark):
     wm = per_row_watermark(timed(spark, [9, 5]), 3)
     starts = sorted(r.window_start for r in et.sliding(wm, 4, 2).where(F.col("seq") == 2).collect())
     assert starts == [4]
     assert et.sliding_late(wm, 4, 2).count() == 0
 
 
-def test_x6_fired_session_is_not_reopened(spark):
+def test_fired_session_is_not_reopened(spark):
     got, late = session_rows(spark, [5, 13, 7, 1])
     assert [(s, e) for s, e, *_ in got] == [(5, 10), (7, 12), (13, 18)]
     assert late == [1]
 
 
-def test_x7_live_session_rescues_old_row(spark):
+def test_open_session_rescues_old_row(spark):
     got, late = session_rows(spark, [5, 10, 15, 1])
     assert [(s, e) for s, e, *_ in got] == [(1, 20)]
     assert late == []
 
 
-def test_x8_before_the_epoch(spark):
+def test_windows_before_the_epoch(spark):
     wm = per_row_watermark(timed(spark, [-6, -5, -1]), 3)
     t = et.tumbling(wm, 5).where(~F.col("late"))
     assert sorted((r.window_start, list(r.timestamps)) for r in et.window_contents(t, ["key"]).collect()) == [
@@ -248,7 +248,7 @@ def test_x8_before_the_epoch(spark):
 
 
 def test_python_reduce_fold_and_window_function(spark):
-    df = pairs(spark, F3)
+    df = pairs(spark, PAIRS_ABC)
     reduced = keyed.rolling_reduce_with(df, lambda a, b: a + b, "long")
     assert ordered(reduced, "reduced") == [1, 3, 6, 10, 5, 11, 18, 26, 9]
     items = [("a", c) for c in (119, 111, 114, 108, 100, 33)]
@@ -263,7 +263,7 @@ def test_python_reduce_fold_and_window_function(spark):
             "values": [",".join(str(v) for v in pdf["value"])],
         })
 
-    out = cw.count_window_apply(pairs(spark, F6), 3, describe, "key string, window_no long, values string")
+    out = cw.count_window_apply(pairs(spark, PAIRS_BY_COUNT), 3, describe, "key string, window_no long, values string")
     assert sorted(tuple(r) for r in out.collect()) == [("a", 0, "1,2,3"), ("a", 1, "4,5,6"), ("b", 0, "8,9,10")]
 
 

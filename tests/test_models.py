@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 from helpers import duckdb_rows, rows_of
-from reference_models import dynamic_sessions, pairs, sessions
+from rule_models import dynamic_sessions, pairs, sessions
 
 from eddy import jobs
 
