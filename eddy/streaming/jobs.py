@@ -202,20 +202,44 @@ PAIRS = _schema(("key", S), ("left_seq", L), ("right_seq", L), ("joined", S))
 SLOT = _schema(("key", S), ("seq", L), ("_side", I), ("left_value", I), ("right_value", S))
 
 
+HELD = _schema(("key", S), ("seq", L), ("_side", I), ("left_value", I), ("right_value", S))
+SEEN = _schema(("left_max", L), ("right_max", L))
+
+
 def pair_join_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint: str) -> None:
     """Pairs as both inputs arrive; each key's waiting row is carried between batches.
 
     The waiting row alone summarises a key's past, so a batch replays it
-    ahead of its own rows.
+    ahead of its own rows. Each input arrives in ascending seq, but a
+    micro-batch may hold one input further ahead than the other. Rows above
+    the lower of the two inputs' highest offsets seen so far are held back
+    to a later batch, so rows are always paired in merged seq order. Once
+    the inputs are drained, ``read_pairs`` adds the pairs the held rows form.
     """
     output, state = BatchTable(f"{out}/pairs", PAIRS), BatchTable(f"{checkpoint}/waiting", SLOT)
+    held, seen = BatchTable(f"{checkpoint}/held", HELD), BatchTable(f"{checkpoint}/seen", SEEN)
     merged = pairing.tagged_union(tallies, tags)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        before = seen.read(spark, before=batch_id).agg(F.max("left_max"), F.max("right_max")).collect()[0]
+        now = batch.agg(
+            F.max(F.when(F.col("_side") == 0, F.col("seq"))), F.max(F.when(F.col("_side") == 1, F.col("seq")))
+        ).collect()[0]
+        left_max = max([v for v in (before[0], now[0]) if v is not None], default=None)
+        right_max = max([v for v in (before[1], now[1]) if v is not None], default=None)
+        seen.write(spark.createDataFrame([(left_max, right_max)], SEEN), batch_id)
+        rows = batch.unionByName(held.last_batch(spark, before=batch_id))
+        if left_max is None or right_max is None:
+            held.write(rows, batch_id)
+            return
+        cutoff = min(left_max, right_max)
+        rows = rows.persist()
+        held.write(rows.where(F.col("seq") > cutoff), batch_id)
+        ready = rows.where(F.col("seq") <= cutoff)
         slots = state.latest(spark, ["key"], before=batch_id).where(F.col("seq").isNotNull())
-        slots = slots.join(batch.select("key").distinct(), "key", "left_semi")
-        scanned = pairing.pair_scan(batch.unionByName(slots)).persist()
+        slots = slots.join(ready.select("key").distinct(), "key", "left_semi")
+        scanned = pairing.pair_scan(ready.unionByName(slots)).persist()
         output.write(pairing.pairs_of(scanned).select("key", "left_seq", "right_seq", "joined"), batch_id)
         last = scanned.where(F.col("_rn") == F.col("_n")).select(
             "key",
@@ -227,10 +251,26 @@ def pair_join_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint:
         state.write(last, batch_id)
         state.compact(spark, ["key"], batch_id)
         scanned.unpersist()
+        rows.unpersist()
 
     run_to_end(merged.writeStream.foreachBatch(handle), checkpoint)
 
 
+def read_pairs(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """All pairs of a drained pairing stream.
+
+    These are the committed pairs, plus those that the rows still held back at
+    the end form with the waiting rows. The held rows are ahead of one input
+    only because the other input has ended.
+    """
+    committed = BatchTable(f"{out}/pairs", PAIRS).rows(spark)
+    rest = BatchTable(f"{checkpoint}/held", HELD).last_batch(spark)
+    slots = BatchTable(f"{checkpoint}/waiting", SLOT).latest(spark, ["key"]).where(F.col("seq").isNotNull())
+    slots = slots.join(rest.select("key").distinct(), "key", "left_semi")
+    flushed = pairing.pairs_of(pairing.pair_scan(rest.unionByName(slots)))
+    return committed.unionByName(flushed.select("key", "left_seq", "right_seq", "joined"))
+
+
 def read_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return BatchTable(root, schema).rows(spark)
 
