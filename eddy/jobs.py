@@ -373,7 +373,7 @@ def session_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-minute-gap activity sessions per key under a 10-minute delay, with count and total."""
     wm = _watermarked(spark, tables_dir, HOUR_DELAY_MS)
-    return sessions.session_totals(sessions.replay_sessions(wm, ACTIVITY_GAP_MS))
+    return sessions.session_totals(sessions.replay_sessions(wm, ACTIVITY_GAP_MS, contents=False))
 
 
 def session_counts_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:

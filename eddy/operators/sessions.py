@@ -40,11 +40,13 @@ REPLAY_SCHEMA = T.StructType(
         T.StructField("seqs", T.ArrayType(T.LongType())),
         T.StructField("timestamps", T.ArrayType(T.LongType())),
         T.StructField("values", T.ArrayType(T.IntegerType())),
+        T.StructField("readings", T.LongType()),
+        T.StructField("total", T.LongType()),
     ]
 )
 
 
-def _replay(gap: int, final_wm: int | None = None):
+def _replay(gap: int, final_wm: int | None = None, contents: bool = True):
     """Ordered replay of pieces, streamed over Arrow batches.
 
     Rows arrive sorted by (key, piece, kind, seq). State is reset at every
@@ -53,13 +55,17 @@ def _replay(gap: int, final_wm: int | None = None):
     kind 0 are sessions still open from an earlier micro-batch; they seed the
     piece's state. At the end of a piece, sessions whose ``end - 1`` is above
     ``final_wm`` stay open (``open``); without ``final_wm`` all of them close.
+    Without ``contents`` a session keeps only its count and total, so memory
+    does not grow with a session's length.
     """
     names = [f.name for f in REPLAY_SCHEMA.fields]
 
     def session_row(key, s, still_open=False):
+        if not contents:
+            return (key, False, still_open, None, None, None, s[0], s[1], None, None, None, s[2][0], s[2][1])
         m = sorted(s[2])
         return (key, False, still_open, None, None, None, s[0], s[1],
-                [x[0] for x in m], [x[1] for x in m], [x[2] for x in m])
+                [x[0] for x in m], [x[1] for x in m], [x[2] for x in m], len(m), sum(x[2] for x in m))
 
     def finish(key, open_):
         return [session_row(key, s, final_wm is not None and s[1] - 1 > final_wm) for s in open_]
@@ -104,20 +110,26 @@ def _replay(gap: int, final_wm: int | None = None):
                 touching = [x for x in open_ if x[0] <= hi and x[1] >= t]
                 if not touching:
                     if have_wm and hi - 1 <= w:
-                        out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None))
+                        out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None, None, None))
                     else:
-                        open_.append([t, hi, [row]])
+                        open_.append([t, hi, [row] if contents else [1, row[2]]])
                     continue
                 # Merge into the session with the most members, so member lists are never copied whole.
-                base = max(touching, key=lambda x: len(x[2]))
+                base = max(touching, key=lambda x: len(x[2])) if contents else touching[0]
                 for x in touching:
                     if x is not base:
                         base[0] = min(base[0], x[0])
                         base[1] = max(base[1], x[1])
-                        base[2].extend(x[2])
+                        if contents:
+                            base[2].extend(x[2])
+                        else:
+                            base[2] = [base[2][0] + x[2][0], base[2][1] + x[2][1]]
                 base[0] = min(base[0], t)
                 base[1] = max(base[1], hi)
-                base[2].append(row)
+                if contents:
+                    base[2].append(row)
+                else:
+                    base[2] = [base[2][0] + 1, base[2][1] + row[2]]
                 if len(touching) > 1:
                     open_ = [x for x in open_ if x is base or not (x[0] <= hi and x[1] >= t)]
             yield pd.DataFrame(out, columns=names)
@@ -138,12 +150,18 @@ def independent_pieces(wm: DataFrame, gap_ms: int, segment_rows: int | None = No
     return drop_scan_columns(pieces).drop("_cut", "_key_max_before")
 
 
-def replay_sessions(wm: DataFrame, gap_ms: int, segment_rows: int | None = None) -> DataFrame:
-    """Sessions and late rows in one frame (``late`` tells them apart)."""
+def replay_sessions(
+    wm: DataFrame, gap_ms: int, segment_rows: int | None = None, contents: bool = True
+) -> DataFrame:
+    """Sessions and late rows in one frame (``late`` tells them apart).
+
+    ``contents`` keeps every session's members in order; without it each
+    session carries only ``readings`` and ``total``.
+    """
     pieces = independent_pieces(wm, gap_ms, segment_rows).select(
         "key", "seq", "value", "ts_ms", "wm_before", "_piece"
     )
-    return replay_ordered(pieces, gap_ms)
+    return replay_ordered(pieces, gap_ms, contents=contents)
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:
@@ -158,11 +176,13 @@ def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFra
     )
 
 
-def replay_ordered(rows: DataFrame, gap_ms: int, final_wm: int | None = None) -> DataFrame:
+def replay_ordered(
+    rows: DataFrame, gap_ms: int, final_wm: int | None = None, contents: bool = True
+) -> DataFrame:
     """Replay rows that already carry ``_piece`` (and optionally seed rows of ``_kind`` 0)."""
     order = ["key", "_piece", "_kind", "seq"] if "_kind" in rows.columns else ["key", "_piece", "seq"]
     ordered = rows.repartition("key", "_piece").sortWithinPartitions(*order)
-    return ordered.mapInPandas(_replay(gap_ms, final_wm), REPLAY_SCHEMA)
+    return ordered.mapInPandas(_replay(gap_ms, final_wm, contents), REPLAY_SCHEMA)
 
 
 def session_late_rows(replayed: DataFrame) -> DataFrame:
@@ -172,9 +192,7 @@ def session_late_rows(replayed: DataFrame) -> DataFrame:
 def session_totals(replayed: DataFrame) -> DataFrame:
     """Per closed session: readings and 64-bit total."""
     return replayed.where(~F.col("late") & ~F.col("open")).select(
-        "key", "window_start", "window_end",
-        F.size("values").cast("long").alias("readings"),
-        F.aggregate("values", F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long")).alias("total"),
+        "key", "window_start", "window_end", "readings", "total"
     )
 
 
