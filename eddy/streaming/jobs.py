@@ -65,8 +65,18 @@ CLEAN = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L), ("event_time
 QUARANTINE = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L), ("reason", S))
 
 
-def readings_ingest_stream(readings: DataFrame, out: str, checkpoint: str) -> None:
-    """Drop repeats across batches (state store), then clean table and quarantine per batch."""
+def readings_ingest_stream(
+    readings: DataFrame, out: str, checkpoint: str, repeat_horizon: str | None = None
+) -> None:
+    """Drop repeats across batches (state store), then clean table and quarantine per batch.
+
+    By default every seq ever seen stays in the state store, which is exact
+    for repeats arriving at any distance. With ``repeat_horizon`` (e.g.
+    ``"2 hours"``) a seq is remembered only that long past the latest arrival
+    time seen, which bounds the state when repeats are known to arrive within
+    it. Spark then also drops rows whose ``arrival_ts`` is more than the
+    horizon behind the latest one, so the horizon must cover arrival disorder.
+    """
     clean, quarantine = BatchTable(f"{out}/clean", CLEAN), BatchTable(f"{out}/quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +85,11 @@ def readings_ingest_stream(readings: DataFrame, out: str, checkpoint: str) -> No
         quarantine.write(split.where(F.col("reason").isNotNull()), batch_id)
         split.unpersist()
 
-    run_to_end(readings.dropDuplicates(["seq"]).writeStream.foreachBatch(handle), checkpoint)
+    if repeat_horizon:
+        distinct = readings.withWatermark("arrival_ts", repeat_horizon).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        distinct = readings.dropDuplicates(["seq"])
+    run_to_end(distinct.writeStream.foreachBatch(handle), checkpoint)
 
 
 # Upserted aggregates: native streaming state, changed rows merged by key
