@@ -308,8 +308,9 @@ OPEN_SESSIONS = _schema(
 
 
 def _carried_max(meta: BatchTable, spark: SparkSession, batch_id: int):
-    row = meta.read(spark, before=batch_id).agg(F.max("max_ts")).collect()[0]
-    return row[0]
+    """The largest event time of all earlier batches: each batch stores the running maximum."""
+    rows = meta.last_batch(spark, before=batch_id).collect()
+    return rows[0]["max_ts"] if rows else None
 
 
 def _stamp(valid: DataFrame, delay_ms: int, carry, periodic: bool) -> DataFrame:
@@ -481,7 +482,8 @@ def periodic_watermarks(readings: DataFrame, out: str, checkpoint: str, delay_ms
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = table.read(spark, before=batch_id).agg(F.max("max_ts_ms")).collect()[0][0]
+        last = table.last_batch(spark, before=batch_id).collect()
+        prev = last[0]["max_ts_ms"] if last else None
         s = ingest.valid_rows(batch).agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("m")).collect()[0]
         m = s["m"] if prev is None else (prev if s["m"] is None else max(prev, s["m"]))
         wm = None if m is None else m - delay_ms - 1
