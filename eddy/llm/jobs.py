@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.decontamination import contamination
+from eddy.llm.mixing import mixed
 from eddy.llm.near_duplicates import near_duplicates
+from eddy.llm.quality import fit, graded, label_grades
 from eddy.llm.repeated_passages import without_repeats
 from eddy.sources.tables import table_path
 
@@ -24,3 +27,32 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     kept = without_repeats(read(spark, tables_dir, "documents"), window=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words shared with benchmark items in runs of 13, the items, and whether they make up a twentieth."""
+    found = contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), window=13, limit_percent=5)
+    items = F.sha2(F.array_join("benchmark.items", ","), 256)
+    return found.select(
+        "doc_id",
+        "benchmark.n_words",
+        "benchmark.n_hit",
+        F.size("benchmark.items").cast("long").alias("n_items"),
+        items.alias("items_sha256"),
+        "benchmark.contaminated",
+    )
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: expected grade (0 toxic, 1 poor, 2 good), probability of being good, and whether to keep it."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit(docs, label_grades(read(spark, tables_dir, "labels")), n_grades=3)
+    good = F.col("rating.tails")[1]
+    rated = graded(docs.select("doc_id", "text"), model)
+    return rated.select("doc_id", "rating.expected_grade", good.alias("p_good"), (good >= 0.5).alias("keep"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated until their sources have the target weights: doc_id, source, epoch and place in the order."""
+    docs = read(spark, tables_dir, "documents")
+    return mixed(docs).select("doc_id", "source", "epoch", "place")

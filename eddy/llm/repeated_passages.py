@@ -110,6 +110,7 @@ def repeated_spans(
 
     edges = staged(open_edges(rows, marked.where("not whole"), window), "edges")
     owners = edges.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    owners = staged(owners, "edge-owners")  # read anew, so that the join below can split an edge with very many rows
     single = edges.join(owners, "edge").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("edges"))
     return marked.where("whole").select("doc_id", "start", "edges").union(single)
 
