@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.decontamination import contamination
+from eddy.llm.inner_products import top_inner_products
+from eddy.llm.markov import scored
 from eddy.llm.mixing import mixed
 from eddy.llm.near_duplicates import near_duplicates
+from eddy.llm.page_text import page_text
 from eddy.llm.quality import fit, graded, label_grades
 from eddy.llm.repeated_passages import without_repeats
 from eddy.sources.tables import table_path
@@ -56,3 +59,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents repeated until their sources have the target weights: doc_id, source, epoch and place in the order."""
     docs = read(spark, tables_dir, "documents")
     return mixed(docs).select("doc_id", "source", "epoch", "place")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: log10 probability under a hidden Markov model that has not seen a tenth of the documents."""
+    return scored(read(spark, tables_dir, "documents"), held_out="crc32(cast(doc_id as string)) % 10 = 0")
+
+
+def nearest_by_inner_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows with the largest integer inner product for every fiftieth vector."""
+    return top_inner_products(read(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", k=5, scale=256)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: its url and visible text."""
+    return read(spark, tables_dir, "pages").select("page_id", "url", page_text("html").alias("text"))

@@ -14,7 +14,7 @@ from eddy.llm.mixing import exponent, mixed
 def sources(spark):
     sizes = {"big": 4000, "mid": 900, None: 300, "small": 60}
     rows = [(n * 10_000 + i, s, "two words") for n, (s, size) in enumerate(sizes.items()) for i in range(size)]
-    return spark.createDataFrame([*rows, (1, "mute", None), (2, "mute", " ")], "doc_id long, source string, text string")
+    return spark.createDataFrame([*rows, (-1, "mute", None), (-2, "mute", " ")], "doc_id long, source string, text string")
 
 
 def weights(rows):
