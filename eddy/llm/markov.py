@@ -186,6 +186,23 @@ def first_model(rows: DataFrame, usual: np.ndarray, states: int, common: int = 5
     return Model.of(np.zeros(states), 10 * np.eye(states), emit, usual)
 
 
+def most_frequent(counts: DataFrame, most: int) -> list:
+    """Rows of ``counts`` from a frequency on, chosen so that there are ``most`` at most; commonest first.
+
+    The frequency comes from a histogram of a few hundred steps, so tasks send no more
+    than the rows that are wanted.
+    """
+    step = F.floor(F.log("n") * 20)
+    sizes, total, least = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect(), 0, None
+    for r in sizes:
+        total += r["count"]
+        if total > most:
+            break
+        least = r.step
+    rows = counts.where(step >= least).collect() if least is not None else []
+    return sorted(rows, key=lambda r: (-r.n, bytes(r.word)))
+
+
 def scored(
     docs: DataFrame, held_out: str, states: int = 12, passes: int = 3, words: int = 65_536, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -194,8 +211,8 @@ def scored(
     Tokens are the words, with A-Z in lower case, and one end. Returns per input row:
     doc_id, held_out, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (independent tokens, with 0.1 added to every count and one unseen word) and
-    score (the hidden Markov model). A null text is an empty one: an end alone. ``words`` is
-    how many words have emissions of their own.
+    score (the hidden Markov model). A null text is an empty one: an end alone. At most
+    ``words`` words have emissions of their own.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(
@@ -204,7 +221,7 @@ def scored(
     )
     counts = staged(token_counts(rows.where("not held_out")), "token-counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(words).collect()
+    top = most_frequent(counts, words)
     own = np.array([r.n for r in top], np.float64)
     inside = n - own.sum() + 0.1 * (v - len(top) + 1)  # weight of all rare words and the unseen one
     usual = np.append(own + 0.1, inside) / (n + 0.1 * (v + 1))
