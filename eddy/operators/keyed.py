@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eddy.functions.scalars import codepoint_char
 from eddy.plans.scan import Running, assign_segments, drop_repeats, drop_scan_columns, running
@@ -158,17 +159,18 @@ def stateful_map(
     key's state starts as ``initial_state``. Rows are hash-partitioned by key
     and sorted by (key, order); each partition is scanned batch by batch, and
     the state of the key that spans a batch boundary is carried over, so no
-    key's rows are collected in memory.
+    key's rows are collected in memory. Rows reach ``fn`` as Python values:
+    integers stay integers and a null is None.
     """
     schema = output_schema if isinstance(output_schema, T.StructType) else T._parse_datatype_string(output_schema)
-    names = [f.name for f in schema.fields]
+    arrow_schema = to_arrow_schema(schema)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key = object()
         state = initial_state
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for row in pdf.to_dict("records"):
+            for row in batch.to_pylist():
                 if row[key] != current_key:
                     current_key, state = row[key], initial_state
                 state, emitted = fn(state, row)
@@ -176,10 +178,10 @@ def stateful_map(
                     out.extend(emitted)
                 elif emitted is not None:
                     out.append(emitted)
-            yield pd.DataFrame(out, columns=names)
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     ordered = df.repartition(key).sortWithinPartitions(key, order)
-    return ordered.mapInPandas(scan, schema)
+    return ordered.mapInArrow(scan, schema)
 
 
 def rolling_reduce_with(

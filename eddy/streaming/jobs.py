@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.scalars import words
 from eddy.operators import count_windows as cw
@@ -65,31 +66,29 @@ CLEAN = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L), ("event_time
 QUARANTINE = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L), ("reason", S))
 
 
-def readings_ingest_stream(
-    readings: DataFrame, out: str, checkpoint: str, repeat_horizon: str | None = None
-) -> None:
-    """Drop repeats across batches (state store), then clean table and quarantine per batch.
-
-    By default every seq ever seen stays in the state store, which is exact
-    for repeats arriving at any distance. With ``repeat_horizon`` (e.g.
-    ``"2 hours"``) a seq is remembered only that long past the latest arrival
-    time seen, which bounds the state when repeats are known to arrive within
-    it. Spark then also drops rows whose ``arrival_ts`` is more than the
-    horizon behind the latest one, so the horizon must cover arrival disorder.
+def readings_ingest_stream(readings: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Every reading once, by ``seq``: valid ones to the clean table, the others to quarantine.
+
+    A batch leaves out what earlier batches have put in either table, so a copy may
+    arrive at any distance and no state grows with the stream. Of the tables only the
+    column ``seq`` is read, between the smallest and the largest in the batch. ``every``
+    keeps the query running (see :func:`eddy.streaming.state.run_to_end`).
     """
     clean, quarantine = BatchTable(f"{out}/clean", CLEAN), BatchTable(f"{out}/quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = ingest.with_event_time(batch).withColumn("reason", ingest.reject_reason()).persist()
+        spark = batch.sparkSession
+        distinct = batch.dropDuplicates(["seq"]).persist()
+        low, high = distinct.agg(F.min("seq"), F.max("seq")).first()
+        known = [t.read(spark, before=batch_id).where(F.col("seq").between(low, high)).select("seq") for t in (clean, quarantine)]
+        new = distinct.join(known[0].union(known[1]), "seq", "left_anti").select(batch.columns)
+        split = ingest.with_event_time(new).withColumn("reason", ingest.reject_reason()).persist()
         clean.write(split.where(F.col("reason").isNull()), batch_id)
         quarantine.write(split.where(F.col("reason").isNotNull()), batch_id)
         split.unpersist()
+        distinct.unpersist()
 
-    if repeat_horizon:
-        distinct = readings.withWatermark("arrival_ts", repeat_horizon).dropDuplicatesWithinWatermark(["seq"])
-    else:
-        distinct = readings.dropDuplicates(["seq"])
-    run_to_end(distinct.writeStream.foreachBatch(handle), checkpoint)
+    return run_to_end(readings.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 # Upserted aggregates: native streaming state, changed rows merged by key
@@ -336,14 +335,16 @@ def event_time_stream(
     size_ms: int,
     slide_ms: int | None = None,
     periodic: bool = False,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Windows under a watermark that continues across micro-batches, with late output.
 
     ``kind`` is ``contents`` (window contents and firing watermark), ``totals``
     (count and total, carried as partial aggregates) or ``sessions`` (gap
     ``size_ms``). With ``periodic`` the watermark advances once per micro-batch
     instead of after every row. A window is emitted once, in the batch whose
-    watermark reaches its ``end - 1``; open windows are carried as state.
+    watermark reaches its ``end - 1``; open windows are carried as state. ``every``
+    keeps the query running, with a micro-batch per wall-clock interval.
     """
     meta = BatchTable(f"{checkpoint}/meta", META)
     late_out = BatchTable(f"{out}/late", LATE)
@@ -416,7 +417,7 @@ def event_time_stream(
         meta.write(spark.createDataFrame([(new_max, stats["rows"])], META), batch_id)
         wm.unpersist()
 
-    run_to_end(readings.dropDuplicates(["seq"]).writeStream.foreachBatch(handle), checkpoint)
+    return run_to_end(readings.dropDuplicates(["seq"]).writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def _fire(report: DataFrame, periodic: bool, end_wm: int) -> DataFrame:
@@ -476,8 +477,14 @@ def processing_time_windows_stream(
 WATERMARKS = _schema(("batch_id", L), ("rows", L), ("max_ts_ms", L), ("watermark", L))
 
 
-def periodic_watermarks(readings: DataFrame, out: str, checkpoint: str, delay_ms: int = 3) -> None:
-    """The bounded-out-of-orderness watermark published once per micro-batch (trigger interval)."""
+def periodic_watermarks(
+    readings: DataFrame, out: str, checkpoint: str, delay_ms: int = 3, every: str | None = None
+) -> StreamingQuery | None:
+    """The bounded-out-of-orderness watermark published once per micro-batch.
+
+    ``every`` sets the wall-clock interval of a query that keeps running. ``rows`` counts
+    valid rows as delivered, copies included.
+    """
     table = BatchTable(out, WATERMARKS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -489,6 +496,6 @@ def periodic_watermarks(readings: DataFrame, out: str, checkpoint: str, delay_ms
         wm = None if m is None else m - delay_ms - 1
         table.write(spark.createDataFrame([(batch_id, s["n"], m, wm)], WATERMARKS), batch_id)
 
-    run_to_end(readings.writeStream.foreachBatch(handle), checkpoint)
+    return run_to_end(readings.writeStream.foreachBatch(handle), checkpoint, every)
 
 

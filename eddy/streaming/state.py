@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch"
 
@@ -123,9 +124,17 @@ class BatchTable:
         return self.read(spark, before=max(batches) + 1, after=max(batches) - 1).drop(BATCH)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a stream writer that processes what is available, and wait for it."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Start a stream writer that processes what is available, and wait for it.
+
+    With ``every`` (e.g. ``"10 seconds"``) the query keeps running instead, starts a
+    micro-batch on that wall-clock interval, and is returned at once.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception():
         raise q.exception()
+    return None
