@@ -8,6 +8,8 @@ paths.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from eddy.operators import count_windows as cw
 from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions, text
 from eddy.plans.lineage import cut
+from eddy.session import checkpoint_root
 from eddy.sources.sinks import write_labelled, write_table
 from eddy.sources.tables import read_table
 
@@ -370,6 +373,42 @@ def session_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_late_rows(sessions.replay_sessions(wm, SESSION_GAP_MS))
 
 
+def write_event_time_reports(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Tumbling, sliding and session jobs over one watermarked read, with a comparison per key.
+
+    Each job lands its windows in ``out/<assigner>/windows`` and its late readings in
+    ``out/<assigner>/late``. The result, read from those tables, has one row per key and
+    assigner: windows, accepted readings (one in two windows counts once) and late ones.
+    """
+    wm = _watermarked(spark, tables_dir, SHORT_DELAY_MS, reused=True)
+    tumbled = et.tumbling(wm, TUMBLE_MS)
+    replayed = cut(sessions.replay_sessions(wm, SESSION_GAP_MS))
+    outputs = {
+        "tumbling": (et.window_report(tumbled.where(~F.col("late")), wm, SHORT_DELAY_MS), et.late_output(tumbled.where(F.col("late")))),
+        "sliding": (
+            et.window_report(et.sliding(wm, SLIDE_SIZE_MS, SLIDE_STEP_MS), wm, SHORT_DELAY_MS),
+            et.late_output(et.sliding_late(wm, SLIDE_SIZE_MS, SLIDE_STEP_MS)),
+        ),
+        "session": (sessions.session_report(replayed, wm, SHORT_DELAY_MS), sessions.session_late_rows(replayed)),
+    }
+    counts = wm.select("key", F.explode(F.array(*map(F.lit, outputs))).alias("assigner"), F.lit("readings").alias("what"))
+    for assigner, tables in outputs.items():
+        for what, table in zip(("windows", "late"), tables):
+            path = f"{out}/{assigner}/{what}"
+            write_table(table, path)
+            landed = spark.read.schema(table.schema).parquet(path)
+            counts = counts.union(landed.select("key", F.lit(assigner), F.lit(what)))
+    count = lambda what: F.count(F.when(F.col("what") == what, 1))
+    return counts.groupBy("key", "assigner").agg(
+        count("windows").alias("windows"), (count("readings") - count("late")).alias("accepted"), count("late").alias("late")
+    )
+
+
+def event_time_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the tumbling, sliding and session jobs accept per key, after landing all their outputs in a new folder."""
+    return write_event_time_reports(spark, tables_dir, f"{checkpoint_root(spark)}/event-time-reports-{uuid.uuid4().hex}")
+
+
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-minute-gap activity sessions per key under a 10-minute delay, with count and total."""
     wm = _watermarked(spark, tables_dir, HOUR_DELAY_MS)

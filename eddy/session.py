@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this package expects: UTC so that event time in
@@ -34,12 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, state tables and lineage cuts live under it, so that a
-    lost executor or a restarted driver finds them again.
+    lost executor or a restarted driver finds them again. Only a session that runs on
+    one machine gets a temporary folder if none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="eddy-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from eddy import jobs
 from eddy.operators import event_time as et
+from eddy.operators import ingest
+from eddy.sources.tables import read_table
 
 
 def test_hourly_totals_and_late_readings(spark, data_root, scratch):
@@ -64,3 +66,18 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_root):
     assert rows_of(pairing.pair_join(shuffled, tags.repartition(5, F.rand(seed=3)))) == rows_of(
         pairing.pair_join(tallies, tags)
     )
+
+
+def test_windows_and_late_readings_of_all_assigners(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    compared = {(r.key, r.assigner): r for r in jobs.write_event_time_reports(spark, tables, scratch).collect()}
+    valid = ingest.distinct_deliveries(ingest.valid_rows(read_table(spark, tables, "readings"))).groupBy("key").count().collect()
+    assert len(compared) == 3 * len(valid)
+    reports = {"tumbling": jobs.tumbling_window_report, "sliding": jobs.sliding_window_report, "session": jobs.session_window_report}
+    late = {"tumbling": jobs.tumbling_late_rows, "sliding": jobs.sliding_late_rows, "session": jobs.session_late_rows}
+    for assigner in reports:
+        windows = spark.read.parquet(f"{scratch}/{assigner}/windows")
+        assert rows_of(windows) == rows_of(reports[assigner](spark, tables))
+        assert rows_of(spark.read.parquet(f"{scratch}/{assigner}/late")) == rows_of(late[assigner](spark, tables))
+        assert sum(r.windows for r in compared.values() if r.assigner == assigner) == windows.count()
+        assert all(compared[r.key, assigner].accepted + compared[r.key, assigner].late == r["count"] for r in valid)
