@@ -6,26 +6,28 @@ key that overlaps or touches it. If the merged session already ended
 once the watermark reaches ``end - 1`` and never reopen, so a later row near a
 closed session starts a new one.
 
-Whether a row merges depends on earlier closing decisions, so each key is
-replayed in order (a ``mapInPandas`` scan over key-sorted partitions). A key's history is first cut wherever
-all its earlier sessions must already be closed: at a row whose ``wm_before``
-is at least the key's largest earlier time plus ``gap - 1``. Pieces between
-cuts are independent, so they are replayed as separate groups; the cut
-itself is found with segmented running aggregates and needs no ordered task.
+Most rows need no replay in order. A row *ahead* of the watermark (``ts_ms > wm_before + 1``)
+is never late and never near a closed session, so the ahead rows of a key form chains by gap
+alone, in event-time order. A row behind the watermark joins every chain it touches that ends
+after ``wm_before + 1``; one that lies between two neighbours of such a chain changes nothing
+else and is settled at once. Only the other rows behind the watermark are replayed in order
+(``mapInPandas``), with the chains near them as open sessions.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eddy.plans.firing import attach_fired_watermark
-from eddy.plans.scan import Running, assign_segments, drop_scan_columns, running
+from eddy.plans.lineage import cut
+from eddy.plans.scan import HOT, SEG, Running, assign_segments, drop_scan_columns, running
 
 REPLAY_SCHEMA = T.StructType(
     [
@@ -46,122 +48,165 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
-def _replay(gap: int, final_wm: int | None = None, contents: bool = True):
+def _replay(final_wm: int | None = None, contents: bool = True):
     """Ordered replay of pieces, streamed over Arrow batches.
 
-    Rows arrive sorted by (key, piece, kind, seq). State is reset at every
-    new piece and carried across batch boundaries, so a piece never has to
-    fit in one batch and many small pieces share one Python call. Rows of
-    kind 0 are sessions still open from an earlier micro-batch; they seed the
-    piece's state. At the end of a piece, sessions whose ``end - 1`` is above
-    ``final_wm`` stay open (``open``); without ``final_wm`` all of them close.
-    Without ``contents`` a session keeps only its count and total, so memory
-    does not grow with a session's length.
+    Rows arrive sorted by (key, piece, kind, seq); state is reset at every new piece and
+    carried across batches, so many small pieces share one Python call. Rows of kind 0 are
+    sessions that are open from the start. At the end of a piece, sessions whose ``end - 1``
+    is above ``final_wm`` stay open (``open``); without ``final_wm`` all of them close.
+    Without ``contents`` a session keeps only its count and total.
     """
     names = [f.name for f in REPLAY_SCHEMA.fields]
 
-    def session_row(key, s, still_open=False):
+    def session_row(key, s):
+        still_open = final_wm is not None and s[1] - 1 > final_wm
         if not contents:
-            return (key, False, still_open, None, None, None, s[0], s[1], None, None, None, s[2][0], s[2][1])
+            return (key, False, still_open, None, None, None, s[0], s[1], None, None, None, *s[2])
         m = sorted(s[2])
         return (key, False, still_open, None, None, None, s[0], s[1],
                 [x[0] for x in m], [x[1] for x in m], [x[2] for x in m], len(m), sum(x[2] for x in m))
 
-    def finish(key, open_):
-        return [session_row(key, s, final_wm is not None and s[1] - 1 > final_wm) for s in open_]
+    def add(open_, start, end, members):
+        """Merge a session into those it touches; ``open_`` is sorted, and its sessions do not touch."""
+        first = bisect_left(open_, start, key=lambda x: x[1])
+        last = first
+        while last < len(open_) and open_[last][0] <= end:
+            last += 1
+        merged = [[start, end, members], *open_[first:last]]
+        # Join the smaller lists to the largest, so that a long session is not copied for each row.
+        base = max(merged, key=lambda x: len(x[2]))
+        for x in merged:
+            if x is not base:
+                base[0], base[1] = min(base[0], x[0]), max(base[1], x[1])
+                if contents:
+                    base[2].extend(x[2])
+                else:
+                    base[2] = [base[2][0] + x[2][0], base[2][1] + x[2][1]]
+        open_[first:last] = [base]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        key = None
-        open_: list[list] = []  # [start, end, members], disjoint and not touching
+        current, open_ = None, []  # sessions [start, end, members]
         for pdf in batches:
             out = []
-            keys = pdf["key"].tolist()
-            pieces = pdf["_piece"].tolist()
-            seqs = pdf["seq"].tolist()
-            ts = pdf["ts_ms"].tolist()
-            vals = pdf["value"].tolist()
-            wmb = pdf["wm_before"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-            kinds = pdf["_kind"].tolist() if "_kind" in pdf else None
-            for i in range(len(seqs)):
-                if current is None or keys[i] != current[0] or pieces[i] != current[1]:
-                    out.extend(finish(key, open_))
-                    current, key, open_ = (keys[i], pieces[i]), keys[i], []
-                if kinds is not None and kinds[i] == 0:
-                    m = zip(pdf["_open_seqs"].iat[i], pdf["_open_ts"].iat[i], pdf["_open_vals"].iat[i])
-                    open_.append([int(pdf["_open_start"].iat[i]), int(pdf["_open_end"].iat[i]),
-                                  [(int(a), int(b), int(c)) for a, b, c in m]])
-                    continue
-                t = int(ts[i])
-                w = wmb[i]
-                have_wm = w == w
-                if have_wm:
-                    w = int(w)
-                    if open_ and any(x[1] - 1 <= w for x in open_):
-                        still = []
-                        for x in open_:
-                            if x[1] - 1 <= w:
-                                out.append(session_row(key, x))
-                            else:
-                                still.append(x)
-                        open_ = still
-                hi = t + gap
-                row = (int(seqs[i]), t, int(vals[i]))
-                touching = [x for x in open_ if x[0] <= hi and x[1] >= t]
-                if not touching:
-                    if have_wm and hi - 1 <= w:
-                        out.append((key, True, False, row[0], row[2], row[1], None, None, None, None, None, None, None))
+            columns = [pdf[c].tolist() for c in ("key", "_piece", "_kind", "seq", "value", "ts_ms", "_end")]
+            marks = pdf["wm_before"].to_numpy(dtype="float64", na_value=-np.inf)
+            marks = np.where(np.isnan(marks), -np.inf, marks).tolist()
+            for i, (key, piece, kind, seq, value, t, end) in enumerate(zip(*columns)):
+                if (key, piece) != current:
+                    out.extend(session_row(current[0], s) for s in open_)
+                    current, open_ = (key, piece), []
+                if kind == 0:
+                    if contents:
+                        members = list(zip(*(pdf[c].iat[i].tolist() for c in ("seqs", "timestamps", "values"))))
                     else:
-                        open_.append([t, hi, [row] if contents else [1, row[2]]])
+                        members = [int(pdf["readings"].iat[i]), int(pdf["total"].iat[i])]
+                    add(open_, t, end, members)
                     continue
-                # Merge into the session with the most members, so member lists are never copied whole.
-                base = max(touching, key=lambda x: len(x[2])) if contents else touching[0]
-                for x in touching:
-                    if x is not base:
-                        base[0] = min(base[0], x[0])
-                        base[1] = max(base[1], x[1])
-                        if contents:
-                            base[2].extend(x[2])
-                        else:
-                            base[2] = [base[2][0] + x[2][0], base[2][1] + x[2][1]]
-                base[0] = min(base[0], t)
-                base[1] = max(base[1], hi)
-                if contents:
-                    base[2].append(row)
+                closed = 0
+                while closed < len(open_) and open_[closed][1] - 1 <= marks[i]:
+                    out.append(session_row(key, open_[closed]))
+                    closed += 1
+                del open_[:closed]
+                touches = bisect_left(open_, t, key=lambda x: x[1])
+                alone = touches == len(open_) or open_[touches][0] > end
+                if alone and end - 1 <= marks[i]:
+                    out.append((key, True, False, seq, int(value), t, *[None] * 7))
                 else:
-                    base[2] = [base[2][0] + 1, base[2][1] + row[2]]
-                if len(touching) > 1:
-                    open_ = [x for x in open_ if x is base or not (x[0] <= hi and x[1] >= t)]
+                    add(open_, t, end, [(seq, t, int(value))] if contents else [1, int(value)])
             yield pd.DataFrame(out, columns=names)
-        yield pd.DataFrame(finish(key, open_), columns=names)
+        yield pd.DataFrame([session_row(current[0], s) for s in open_], columns=names)
 
     return run
 
 
-def independent_pieces(wm: DataFrame, gap_ms: int, segment_rows: int | None = None) -> DataFrame:
-    """Add ``_piece``: the offset of the cut row that starts the row's independent piece."""
-    seg = assign_segments(wm, ["key"], "seq", segment_rows=segment_rows)
-    prior = running(seg, ["key"], ["seq"], [Running(F.col("ts_ms"), "max", exclusive="_key_max_before")])
-    cut = F.col("_key_max_before").isNull() | (
-        F.col("wm_before") >= F.col("_key_max_before") + F.lit(gap_ms - 1)
+def _summary(contents: bool) -> list[Column]:
+    """What a chain keeps of its rows, as columns of the replay's schema."""
+    if not contents:
+        return [F.count(F.lit(1)).alias("readings"), F.sum(F.col("value").cast("long")).alias("total")]
+    return [F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "value"))).alias("_members")]
+
+
+def _chains_and_loose_rows(wm: DataFrame, gap_ms: int, segment_rows: int | None, contents: bool) -> DataFrame:
+    """Per key, chains of settled rows (``_kind`` 0) and the rows to replay (``_kind`` 1), each over ``[ts_ms, _end)``."""
+    t, before = F.col("ts_ms"), F.col("wm_before")
+    rows = wm.select("key", "seq", "value", "ts_ms", "wm_before")
+    rows = rows.withColumn("_ahead", F.when(before.isNull() | (t > before + 1), t))
+    order = ["ts_ms", "seq"]
+    scanned = running(
+        cut(assign_segments(rows, ["key"], "ts_ms", segment_rows=segment_rows)), ["key"], order,
+        [Running(F.col("_ahead"), "max", exclusive="_previous")],
+    )
+    starts = F.col("_ahead").isNotNull() & (F.col("_previous").isNull() | (t > F.col("_previous") + gap_ms))
+    scanned = running(
+        scanned.withColumn("_start", F.when(starts, t)), ["key"], order, [Running(F.col("_start"), "max", inclusive="_chain")]
     )
-    marked = prior.withColumn("_cut", F.when(cut, F.col("seq")))
-    pieces = running(marked, ["key"], ["seq"], [Running(F.col("_cut"), "max", inclusive="_piece")])
-    return drop_scan_columns(pieces).drop("_cut", "_key_max_before")
+    later = Window.partitionBy("key", SEG).orderBy(F.desc("ts_ms"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.col("_next")
+    between = (following - F.col("_previous") <= gap_ms) & (following + gap_ms - 1 > before)
+    scanned = scanned.withColumn("_next", F.min("_ahead").over(later)).withColumn(
+        "_settled", F.col("_ahead").isNotNull() | F.coalesce(between, F.lit(False))
+    )
+    chains = (
+        scanned.where("_settled").groupBy("key", F.col("_chain").alias("_from"))
+        .agg((F.max("ts_ms") + gap_ms).alias("_end"), F.min("seq").alias("seq"), F.min(SEG).alias(SEG), F.max(HOT).alias(HOT), *_summary(contents))
+        .withColumnRenamed("_from", "ts_ms").withColumn("_kind", F.lit(0))
+    )
+    if contents:
+        fields = {"seqs": "seq", "timestamps": "ts_ms", "values": "value"}
+        chains = chains.select("*", *[F.col("_members")[f].alias(c) for c, f in fields.items()]).drop("_members")
+    loose = scanned.where("not _settled").select(
+        "key", "seq", "value", "ts_ms", "wm_before", (t + gap_ms).alias("_end"), SEG, HOT, F.lit(1).alias("_kind")
+    )
+    return chains.unionByName(loose, allowMissingColumns=True)
 
 
 def replay_sessions(
-    wm: DataFrame, gap_ms: int, segment_rows: int | None = None, contents: bool = True
+    wm: DataFrame,
+    gap_ms: int,
+    segment_rows: int | None = None,
+    contents: bool = True,
+    carried: DataFrame | None = None,
+    final_wm: int | None = None,
 ) -> DataFrame:
     """Sessions and late rows in one frame (``late`` tells them apart).
 
-    ``contents`` keeps every session's members in order; without it each
-    session carries only ``readings`` and ``total``.
+    ``contents`` keeps every session's members in order; without it each session carries
+    only ``readings`` and ``total``. ``carried`` holds sessions with contents that earlier
+    rows left open. With ``final_wm``, sessions that end after it are marked ``open``.
     """
-    pieces = independent_pieces(wm, gap_ms, segment_rows).select(
-        "key", "seq", "value", "ts_ms", "wm_before", "_piece"
+    # Each scan below reads its input more than once, hence the cuts between them.
+    items = cut(_chains_and_loose_rows(wm, gap_ms, segment_rows, contents))
+    if carried is not None:
+        seeds = carried.select(
+            "key", F.col("window_start").alias("ts_ms"), F.col("window_end").alias("_end"), F.col("seqs")[0].alias("seq"),
+            F.lit(0).alias("_kind"), "seqs", "timestamps", "values",
+        )
+        items = drop_scan_columns(items).unionByName(seeds, allowMissingColumns=True)
+        items = cut(assign_segments(items, ["key"], "ts_ms", segment_rows=segment_rows))
+    # Items of a key that neither overlap nor touch are independent: number the groups that do.
+    order = ["ts_ms", "_kind", "seq"]
+    reach = running(items, ["key"], order, [Running(F.col("_end"), "max", exclusive="_reach")])
+    first = F.col("_reach").isNull() | (F.col("ts_ms") > F.col("_reach"))
+    marked = reach.withColumn("_first", F.when(first, F.col("ts_ms")))
+    pieces = running(marked, ["key"], order, [Running(F.col("_first"), "max", inclusive="_piece")])
+    following = Window.partitionBy("key", SEG).orderBy(*order)
+    next_starts = F.lead(F.col("_first").isNotNull()).over(following)
+    alone = (F.col("_kind") == 0) & F.col("_first").isNotNull() & F.coalesce(next_starts, ~F.col(HOT))
+    pieces = cut(drop_scan_columns(pieces.withColumn("_alone", alone)).drop("_reach", "_first"))
+
+    values = {"late": F.lit(False), "open": F.lit(False) if final_wm is None else F.col("_end") - 1 > final_wm,
+              "seq": F.lit(None), "value": F.lit(None), "ts_ms": F.lit(None), "window_start": F.col("ts_ms"), "window_end": F.col("_end")}
+    if contents:
+        values["readings"] = F.size("seqs")
+        values["total"] = F.aggregate("values", F.lit(0).cast("long"), lambda a, v: a + v)
+    else:
+        values |= {c: F.lit(None) for c in ("seqs", "timestamps", "values")}
+    settled = pieces.where("_alone").select(
+        *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in REPLAY_SCHEMA.fields]
     )
-    return replay_ordered(pieces, gap_ms, contents=contents)
+    ordered = pieces.where("not _alone").repartition("key", "_piece").sortWithinPartitions("key", "_piece", "_kind", "seq")
+    return settled.union(ordered.mapInPandas(_replay(final_wm, contents), REPLAY_SCHEMA))
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:
@@ -176,15 +221,6 @@ def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFra
     )
 
 
-def replay_ordered(
-    rows: DataFrame, gap_ms: int, final_wm: int | None = None, contents: bool = True
-) -> DataFrame:
-    """Replay rows that already carry ``_piece`` (and optionally seed rows of ``_kind`` 0)."""
-    order = ["key", "_piece", "_kind", "seq"] if "_kind" in rows.columns else ["key", "_piece", "seq"]
-    ordered = rows.repartition("key", "_piece").sortWithinPartitions(*order)
-    return ordered.mapInPandas(_replay(gap_ms, final_wm, contents), REPLAY_SCHEMA)
-
-
 def session_late_rows(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("late")).select("seq", "key", "value", "ts_ms")
 
@@ -218,7 +254,7 @@ def dynamic_gap_sessions(
     there is no watermark.
     """
     r = rows.withColumn("_reach", F.col(time) + gap_ms.cast("long"))
-    seg = assign_segments(r, [key], time, segment_rows=segment_rows)
+    seg = cut(assign_segments(r, [key], time, segment_rows=segment_rows))
     ordering = [time, order]
     reach = running(seg, [key], ordering, [Running(F.col("_reach"), "max", exclusive="_prev_reach")])
     starts = reach.withColumn(

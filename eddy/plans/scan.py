@@ -69,7 +69,8 @@ def assign_segments(
     With ``keys`` empty the whole table is one sequence and is always cut, into
     at least ``min_segments`` ranges. ``robust`` sizes keyless ranges from the
     0.1% and 99.9% quantiles of ``order`` instead of its extremes, for columns
-    with far outliers; outlying rows then form a few extra segments.
+    with far outliers; outlying rows then form a few extra segments. Ranges within
+    a key are always sized so, and the rows outside form one range on each side.
     """
     rows = segment_rows_setting(df, segment_rows)
     o = F.col(order)
@@ -86,28 +87,20 @@ def assign_segments(
         s = stats.select(F.struct(F.col("lo").cast("long").alias("lo"), width.alias("w"))).scalar()
         return df.withColumn(SEG, F.floor((o - s["lo"]) / s["w"]).cast("long")).withColumn(HOT, F.lit(True))
 
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-        .where(F.col("_n") > F.lit(max(rows, 1)))
+    # At most rows / segment_rows keys qualify, so both tables are small by construction.
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(max(rows, 1)))
+    ends = F.percentile_approx(o, [0.001, 0.999], 10000)
+    hot = (
+        df.select(*keys, order).join(F.broadcast(large), on=keys).groupBy(*keys)
+        .agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows)), F.lit(min_segments)).alias("_n"), ends.alias("_ends"))
+        .select(*keys, "_n", F.col("_ends")[0].alias("_lo"), F.ceil((F.col("_ends")[1] - F.col("_ends")[0] + 1) / F.col("_n")).alias("_w"))
     )
-    n_seg = F.greatest(F.ceil(F.col("_n") / F.lit(rows)), F.lit(min_segments))
-    hot = stats.select(
-        *keys,
-        F.col("_lo").cast("long").alias("_lo"),
-        F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_seg), F.lit(1)).cast("long").alias("_w"),
-    )
-    # At most rows / segment_rows keys qualify, so this side is small by construction.
-    joined = df.join(F.broadcast(hot), on=keys, how="left")
+    number = F.greatest(F.least(F.floor((o - F.col("_lo")) / F.col("_w")), F.col("_n")), F.lit(-1))
     return (
-        joined.withColumn(
-            SEG,
-            F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
-                F.floor((o - F.col("_lo")) / F.col("_w")).cast("long")
-            ),
-        )
+        df.join(F.broadcast(hot), on=keys, how="left")
+        .withColumn(SEG, F.when(F.col("_w").isNull(), F.lit(0)).otherwise(number).cast("long"))
         .withColumn(HOT, F.col("_w").isNotNull())
-        .drop("_lo", "_w")
+        .drop("_n", "_lo", "_w")
     )
 
 

@@ -367,21 +367,7 @@ def event_time_stream(
         previous = pending.last_batch(spark, before=batch_id)
 
         if kind == "sessions":
-            seeds = previous.select(
-                "key", F.lit(0).cast("long").alias("_piece"), F.lit(0).alias("_kind"),
-                F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("value"),
-                F.lit(None).cast("long").alias("ts_ms"), F.lit(None).cast("long").alias("wm_before"),
-                F.col("window_start").alias("_open_start"), F.col("window_end").alias("_open_end"),
-                F.col("seqs").alias("_open_seqs"), F.col("timestamps").alias("_open_ts"),
-                F.col("values").alias("_open_vals"),
-            )
-            rows_ = wm.select(
-                "key", F.lit(0).cast("long").alias("_piece"), F.lit(1).alias("_kind"),
-                "seq", "value", "ts_ms", "wm_before",
-            )
-            replayed = sessions.replay_ordered(
-                rows_.unionByName(seeds, allowMissingColumns=True), size_ms, final_wm=end_wm
-            ).persist()
+            replayed = sessions.replay_sessions(wm, size_ms, carried=previous, final_wm=end_wm).persist()
             late_out.write(sessions.session_late_rows(replayed), batch_id)
             windows_out.write(_fire(sessions.session_report(replayed, wm, delay_ms), periodic, end_wm), batch_id)
             pending.write(replayed.where(F.col("open")), batch_id)

@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 
 import duckdb
+import random
+
 import pytest
 from helpers import duckdb_rows, rows_of
+from pyspark.sql import functions as F
 from rule_models import dynamic_sessions, pairs, sessions
 
 from eddy import jobs
+from eddy.operators import sessions as session_operators
+from eddy.plans.scan import assign_segments
+from eddy.plans.watermark import per_row_watermark
 
 
 def valid_readings(tables):
@@ -101,3 +107,32 @@ def test_count_window_contents(spark, tables):
     assert df.where("processed_at IS NULL").count() == 0
     cols, expected = duckdb_rows(tables, sql)
     assert rows_of(df.select(*cols)) == expected
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_sessions_of_disordered_rows_in_small_segments(spark, seed):
+    """Random times, made up for the test: dense and sparse keys, stragglers, and one clock that was reset."""
+    pick = random.Random(seed)
+    clock, rows = 0, []
+    for seq in range(600):
+        clock += pick.choice([0, 1, 1, 2, 9])
+        behind = pick.choice([0, 0, 0, pick.randrange(8), pick.randrange(40)])
+        rows.append((seq, pick.choice("aaab"), pick.randrange(5), clock - behind if seq % 97 else -1000))
+    closed, late = sessions(rows, 5, 3)
+    wm = per_row_watermark(spark.createDataFrame(rows, "seq long, key string, value int, ts_ms long"), 3, segment_rows=50)
+    replayed = session_operators.replay_sessions(wm, 5, segment_rows=20).collect()
+    assert sorted((r.seq, r.key, r.value, r.ts_ms) for r in replayed if r.late) == sorted(late)
+    members = [(r.key, r.window_start, r.window_end, r.seqs) for r in replayed if not r.late]
+    assert sorted(members) == sorted((k, s, e, [m[0] for m in rows_]) for k, s, e, _, rows_ in closed)
+    totals = session_operators.session_totals(session_operators.replay_sessions(wm, 5, segment_rows=20, contents=False))
+    expected = sorted((k, s, e, len(rows_), sum(m[2] for m in rows_)) for k, s, e, _, rows_ in closed)
+    assert sorted(tuple(r) for r in totals.collect()) == expected
+
+
+def test_reset_clock_does_not_stretch_the_ranges_of_a_key(spark):
+    """Two rows from a reset clock, made up for the test, leave the other ranges at about the wanted size."""
+    times = [0, 1] + [10_000_000_000 + i for i in range(3000)]
+    cut = assign_segments(spark.createDataFrame([("a", t) for t in times], "key string, ts_ms long"), ["key"], "ts_ms", segment_rows=100)
+    ranges = cut.groupBy("_seg").agg(F.count("*").alias("n"), F.min("ts_ms").alias("low"), F.max("ts_ms").alias("high")).orderBy("_seg").collect()
+    assert max(r.n for r in ranges) <= 200
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
