@@ -166,24 +166,14 @@ def replay_sessions(
     gap_ms: int,
     segment_rows: int | None = None,
     contents: bool = True,
-    carried: DataFrame | None = None,
-    final_wm: int | None = None,
 ) -> DataFrame:
     """Sessions and late rows in one frame (``late`` tells them apart).
 
     ``contents`` keeps every session's members in order; without it each session carries
-    only ``readings`` and ``total``. ``carried`` holds sessions with contents that earlier
-    rows left open. With ``final_wm``, sessions that end after it are marked ``open``.
+    only ``readings`` and ``total``.
     """
     # Each scan below reads its input more than once, hence the cuts between them.
     items = cut(_chains_and_loose_rows(wm, gap_ms, segment_rows, contents))
-    if carried is not None:
-        seeds = carried.select(
-            "key", F.col("window_start").alias("ts_ms"), F.col("window_end").alias("_end"), F.col("seqs")[0].alias("seq"),
-            F.lit(0).alias("_kind"), "seqs", "timestamps", "values",
-        )
-        items = drop_scan_columns(items).unionByName(seeds, allowMissingColumns=True)
-        items = cut(assign_segments(items, ["key"], "ts_ms", segment_rows=segment_rows))
     # Items of a key that neither overlap nor touch are independent: number the groups that do.
     order = ["ts_ms", "_kind", "seq"]
     reach = running(items, ["key"], order, [Running(F.col("_end"), "max", exclusive="_reach")])
@@ -195,7 +185,7 @@ def replay_sessions(
     alone = (F.col("_kind") == 0) & F.col("_first").isNotNull() & F.coalesce(next_starts, ~F.col(HOT))
     pieces = cut(drop_scan_columns(pieces.withColumn("_alone", alone)).drop("_reach", "_first"))
 
-    values = {"late": F.lit(False), "open": F.lit(False) if final_wm is None else F.col("_end") - 1 > final_wm,
+    values = {"late": F.lit(False), "open": F.lit(False),
               "seq": F.lit(None), "value": F.lit(None), "ts_ms": F.lit(None), "window_start": F.col("ts_ms"), "window_end": F.col("_end")}
     if contents:
         values["readings"] = F.size("seqs")
@@ -205,8 +195,29 @@ def replay_sessions(
     settled = pieces.where("_alone").select(
         *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in REPLAY_SCHEMA.fields]
     )
-    ordered = pieces.where("not _alone").repartition("key", "_piece").sortWithinPartitions("key", "_piece", "_kind", "seq")
-    return settled.union(ordered.mapInPandas(_replay(final_wm, contents), REPLAY_SCHEMA))
+    return settled.union(_replayed(pieces.where("not _alone"), None, contents))
+
+
+def _replayed(items: DataFrame, final_wm: int | None, contents: bool) -> DataFrame:
+    ordered = items.repartition("key", "_piece").sortWithinPartitions("key", "_piece", "_kind", "seq")
+    return ordered.mapInPandas(_replay(final_wm, contents), REPLAY_SCHEMA)
+
+
+def continue_sessions(wm: DataFrame, carried: DataFrame, gap_ms: int, final_wm: int) -> DataFrame:
+    """Replay one micro-batch after the sessions with contents that earlier ones left open.
+
+    Sessions that end after ``final_wm`` are marked ``open``. A key's rows of the batch are
+    replayed by one task.
+    """
+    piece = F.lit(0).cast("long").alias("_piece")
+    seeds = carried.select(
+        "key", piece, F.lit(0).alias("_kind"), F.col("seqs")[0].alias("seq"), F.col("window_start").alias("ts_ms"),
+        F.col("window_end").alias("_end"), "seqs", "timestamps", "values",
+    )
+    rows = wm.select(
+        "key", piece, F.lit(1).alias("_kind"), "seq", "value", "ts_ms", "wm_before", (F.col("ts_ms") + gap_ms).alias("_end")
+    )
+    return _replayed(rows.unionByName(seeds, allowMissingColumns=True), final_wm, contents=True)
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:

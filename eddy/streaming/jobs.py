@@ -367,7 +367,7 @@ def event_time_stream(
         previous = pending.last_batch(spark, before=batch_id)
 
         if kind == "sessions":
-            replayed = sessions.replay_sessions(wm, size_ms, carried=previous, final_wm=end_wm).persist()
+            replayed = sessions.continue_sessions(wm, previous, size_ms, end_wm).persist()
             late_out.write(sessions.session_late_rows(replayed), batch_id)
             windows_out.write(_fire(sessions.session_report(replayed, wm, delay_ms), periodic, end_wm), batch_id)
             pending.write(replayed.where(F.col("open")), batch_id)
