@@ -16,7 +16,7 @@ else and is settled at once. Only the other rows behind the watermark are replay
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
