@@ -313,6 +313,21 @@ def write_hourly_on_time_totals(spark: SparkSession, tables_dir: str, totals_pat
     write_table(et.late_output(t.where(F.col("late"))), late_path)
 
 
+def write_hourly_revisions(spark: SparkSession, tables_dir: str, history_path: str, latest_path: str) -> None:
+    """Every publication of the hourly totals to a history table, the latest figures per key and hour to another."""
+    t = cut(et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS))
+    history = et.window_revisions(t)
+    write_table(history, history_path)
+    write_table(et.latest_revisions(spark.read.schema(history.schema).parquet(history_path)), latest_path)
+
+
+def hourly_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals as published at closing and again, corrected, for every late reading, after landing both tables."""
+    out = f"{checkpoint_root(spark)}/hourly-revisions-{uuid.uuid4().hex}"
+    write_hourly_revisions(spark, tables_dir, f"{out}/history", f"{out}/latest")
+    return spark.read.parquet(f"{out}/history")
+
+
 def hourly_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and hour, the readings too late for the hourly totals."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
@@ -444,6 +459,11 @@ def unpaired_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairing.unpaired_pending(read_table(spark, tables_dir, "tallies"), read_table(spark, tables_dir, "tags"))
 
 
+def pairing_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of both pairing inputs with its outcome: paired, replaced, waiting or no_key."""
+    return pairing.pairing_ledger(read_table(spark, tables_dir, "tallies"), read_table(spark, tables_dir, "tags"))
+
+
 def latest_tally_for_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tags row with the latest tallies row of its key at or before it."""
     return pairing.latest_before(read_table(spark, tables_dir, "tags"), read_table(spark, tables_dir, "tallies"))

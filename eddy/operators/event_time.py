@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.ingest import valid_rows
 from eddy.plans.firing import attach_fired_watermark
+from eddy.plans.scan import Running, assign_segments, drop_scan_columns, running
 from eddy.plans.watermark import per_row_watermark
 
 ROW_FIELDS = ["seq", "key", "value", "ts_ms"]
@@ -110,6 +111,41 @@ def window_totals(accepted: DataFrame, mean: bool = False) -> DataFrame:
     return out
 
 
+def window_revisions(assigned: DataFrame) -> DataFrame:
+    """Every publication of a (key, window): at closing, and again with each late row added.
+
+    ``assigned`` holds all rows with ``window_start`` and ``late``. On-time rows precede
+    the window's late ones, so they aggregate to one entry first; a running count and
+    total over that entry and the late rows then gives the figures of each revision.
+    """
+    on_time = assigned.where(~F.col("late")).groupBy("key", "window_start").agg(
+        F.max("seq").alias("seq"), F.lit(None).cast("long").alias("late_seq"),
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.col("value").cast("long")).alias("_sum"),
+    )
+    late = assigned.where(F.col("late")).select(
+        "key", "window_start", "seq", F.col("seq").alias("late_seq"),
+        F.lit(1).cast("long").alias("_rows"), F.col("value").cast("long").alias("_sum"),
+    )
+    window = ["key", "window_start"]
+    scanned = running(
+        assign_segments(on_time.unionByName(late), window, "seq"), window, ["seq"],
+        [
+            Running(F.lit(1).cast("long"), "sum", inclusive="_nth"),
+            Running(F.col("_rows"), "sum", inclusive="readings"),
+            Running(F.col("_sum"), "sum", inclusive="total"),
+        ],
+    )
+    return drop_scan_columns(scanned).select(
+        *window, (F.col("_nth") - 1).alias("revision"), "late_seq", "readings", "total"
+    )
+
+
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """The current figures: the last revision of each key and window."""
+    last = F.max_by(F.struct("revision", "readings", "total"), "revision").alias("r")
+    return revisions.groupBy("key", "window_start").agg(last).select("key", "window_start", "r.*")
+
+
 def window_max_record(accepted: DataFrame) -> DataFrame:
     """Per (key, window) the row with the largest value, the earliest on ties."""
     best = F.max(

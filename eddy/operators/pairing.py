@@ -41,7 +41,7 @@ def tagged_union(left: DataFrame, right: DataFrame, key: str = "key", order: str
 
 
 def pair_scan(both: DataFrame, segment_rows: int | None = None) -> DataFrame:
-    """Pairing state per row of a tagged union: ``_prev``, ``_rn``, ``_n`` and ``_completes``."""
+    """Pairing state per row of a tagged union: ``_prev``, ``_rn``, ``_n``, ``_completes`` and ``_replaces``."""
     seg = assign_segments(both, ["key"], "seq", segment_rows=segment_rows)
     order = ["seq", "_side"]
     row = F.struct(
@@ -60,11 +60,13 @@ def pair_scan(both: DataFrame, segment_rows: int | None = None) -> DataFrame:
     )
     second = running(
         starts, ["key"], order,
-        [Running(F.when(F.col("_start"), F.col("_rn")), "max", inclusive="_anchor")],
-    )
-    return drop_scan_columns(second).withColumn(
-        "_completes", ((F.col("_rn") - F.col("_anchor")) % 2) == 1
+        [Running(F.when(F.col("_start"), F.col("_rn")), "max", inclusive="_anchor", exclusive="_anchor_before")],
     )
+    previous_waits = (F.col("_rn") - 1 - F.col("_anchor_before")) % 2 == 0
+    return drop_scan_columns(second).withColumns({
+        "_completes": ((F.col("_rn") - F.col("_anchor")) % 2) == 1,
+        "_replaces": F.coalesce(F.col("_start") & previous_waits, F.lit(False)),
+    })
 
 
 def pair_join(left: DataFrame, right: DataFrame, segment_rows: int | None = None) -> DataFrame:
@@ -114,6 +116,39 @@ def waiting_of(scanned: DataFrame) -> DataFrame:
     )
 
 
+def pairing_ledger(left: DataFrame, right: DataFrame, segment_rows: int | None = None) -> DataFrame:
+    """What became of every row of both inputs: paired, replaced, waiting or no_key.
+
+    A row settles itself when it completes a pair or is its key's last, and it settles
+    the row before it when it pairs with or replaces that. So the ledger is an explode of
+    the pairing scan, without a join or a further shuffle. ``other_seq`` is the partner
+    or the row that took the place, else null.
+    """
+    s = pair_scan(tagged_union(left, right), segment_rows)
+
+    def entry(row_side, seq, outcome, other):
+        return F.struct(
+            F.when(row_side == 0, F.lit(LEFT)).otherwise(F.lit(RIGHT)).alias("side"), seq.alias("seq"),
+            F.lit(outcome).alias("outcome"), other.cast("long").alias("other_seq"),
+        )
+
+    prev, seq, own_side = F.col("_prev"), F.col("seq"), F.col("_side")
+    settled = F.array(
+        F.when(F.col("_completes"), entry(own_side, seq, "paired", prev["s"])),
+        F.when(F.col("_completes"), entry(prev["side"], prev["s"], "paired", seq)),
+        F.when(F.col("_replaces"), entry(prev["side"], prev["s"], "replaced", seq)),
+        F.when(~F.col("_completes") & (F.col("_rn") == F.col("_n")), entry(own_side, seq, "waiting", F.lit(None))),
+    )
+    kept = s.select("key", F.explode(F.array_compact(settled)).alias("e"))
+    ledger = kept.select("e.side", "e.seq", "key", "e.outcome", "e.other_seq")
+    for side, rows in ((LEFT, left), (RIGHT, right)):
+        keyless = rows.where(F.col("key").isNull())
+        ledger = ledger.union(
+            keyless.select(F.lit(side), "seq", "key", F.lit("no_key"), F.lit(None).cast("long"))
+        )
+    return ledger
+
+
 def latest_before(
     probes: DataFrame, facts: DataFrame, probe_value: str = "tag_value", fact_prefix: str = "tally_",
     segment_rows: int | None = None,

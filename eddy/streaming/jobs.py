@@ -21,7 +21,7 @@ from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions
 from eddy.plans.firing import attach_fired_watermark
 from eddy.plans.watermark import MAX_AFTER, MAX_BEFORE, per_row_watermark
-from eddy.streaming.state import BatchTable, run_to_end
+from eddy.streaming.state import BATCH, BatchTable, run_to_end
 
 L, S, I = T.LongType(), T.StringType(), T.IntegerType()
 
@@ -217,6 +217,31 @@ SLOT = _schema(("key", S), ("seq", L), ("_side", I), ("left_value", I), ("right_
 
 HELD = _schema(("key", S), ("seq", L), ("_side", I), ("left_value", I), ("right_value", S))
 SEEN = _schema(("left_max", L), ("right_max", L))
+LAST_SEQ = (1 << 63) - 1
+
+
+def _pair_up(rows: DataFrame, cutoff: int | None, out: str, checkpoint: str, batch_id: int) -> None:
+    """Pair the rows up to ``cutoff``, each key's waiting row first, and hold the others back."""
+    spark = rows.sparkSession
+    output, state = BatchTable(f"{out}/pairs", PAIRS), BatchTable(f"{checkpoint}/waiting", SLOT)
+    rows = rows.withColumn("_ready", F.coalesce(F.col("seq") <= F.lit(cutoff).cast("long"), F.lit(False))).persist()
+    BatchTable(f"{checkpoint}/held", HELD).write(rows.where(~F.col("_ready")), batch_id)
+    ready = rows.where(F.col("_ready")).drop("_ready")
+    slots = state.latest(spark, ["key"], before=batch_id).where(F.col("seq").isNotNull())
+    slots = slots.join(ready.select("key").distinct(), "key", "left_semi")
+    scanned = pairing.pair_scan(ready.unionByName(slots)).persist()
+    output.write(pairing.pairs_of(scanned).select("key", "left_seq", "right_seq", "joined"), batch_id)
+    last = scanned.where(F.col("_rn") == F.col("_n")).select(
+        "key",
+        F.when(~F.col("_completes"), F.col("seq")).alias("seq"),
+        "_side",
+        F.when(~F.col("_completes"), F.col("left_value")).alias("left_value"),
+        F.when(~F.col("_completes"), F.col("right_value")).alias("right_value"),
+    )
+    state.write(last, batch_id)
+    state.compact(spark, ["key"], batch_id)
+    scanned.unpersist()
+    rows.unpersist()
 
 
 def pair_join_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint: str) -> None:
@@ -227,61 +252,34 @@ def pair_join_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint:
     micro-batch may hold one input further ahead than the other. Rows above
     the lower of the two inputs' highest offsets seen so far are held back
     to a later batch, so rows are always paired in merged seq order. Once
-    the inputs are drained, ``read_pairs`` adds the pairs the held rows form.
+    both inputs have ended, ``finish_pairs`` adds the pairs the held rows form.
     """
-    output, state = BatchTable(f"{out}/pairs", PAIRS), BatchTable(f"{checkpoint}/waiting", SLOT)
     held, seen = BatchTable(f"{checkpoint}/held", HELD), BatchTable(f"{checkpoint}/seen", SEEN)
-    merged = pairing.tagged_union(tallies, tags)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = seen.read(spark, before=batch_id).agg(F.max("left_max"), F.max("right_max")).collect()[0]
-        now = batch.agg(
-            F.max(F.when(F.col("_side") == 0, F.col("seq"))), F.max(F.when(F.col("_side") == 1, F.col("seq")))
-        ).collect()[0]
-        left_max = max([v for v in (before[0], now[0]) if v is not None], default=None)
-        right_max = max([v for v in (before[1], now[1]) if v is not None], default=None)
-        seen.write(spark.createDataFrame([(left_max, right_max)], SEEN), batch_id)
-        rows = batch.unionByName(held.last_batch(spark, before=batch_id))
-        if left_max is None or right_max is None:
-            held.write(rows, batch_id)
-            return
-        cutoff = min(left_max, right_max)
-        rows = rows.persist()
-        held.write(rows.where(F.col("seq") > cutoff), batch_id)
-        ready = rows.where(F.col("seq") <= cutoff)
-        slots = state.latest(spark, ["key"], before=batch_id).where(F.col("seq").isNotNull())
-        slots = slots.join(ready.select("key").distinct(), "key", "left_semi")
-        scanned = pairing.pair_scan(ready.unionByName(slots)).persist()
-        output.write(pairing.pairs_of(scanned).select("key", "left_seq", "right_seq", "joined"), batch_id)
-        last = scanned.where(F.col("_rn") == F.col("_n")).select(
-            "key",
-            F.when(~F.col("_completes"), F.col("seq")).alias("seq"),
-            "_side",
-            F.when(~F.col("_completes"), F.col("left_value")).alias("left_value"),
-            F.when(~F.col("_completes"), F.col("right_value")).alias("right_value"),
+        now = batch.select(
+            F.when(F.col("_side") == 0, F.col("seq")).alias("left_max"), F.when(F.col("_side") == 1, F.col("seq")).alias("right_max")
         )
-        state.write(last, batch_id)
-        state.compact(spark, ["key"], batch_id)
-        scanned.unpersist()
-        rows.unpersist()
+        so_far = now.unionByName(seen.last_batch(spark, before=batch_id)).agg(F.max("left_max"), F.max("right_max")).first()
+        seen.write(spark.createDataFrame([tuple(so_far)], SEEN), batch_id)
+        cutoff = None if None in tuple(so_far) else min(so_far)
+        _pair_up(batch.unionByName(held.last_batch(spark, before=batch_id)), cutoff, out, checkpoint, batch_id)
 
-    run_to_end(merged.writeStream.foreachBatch(handle), checkpoint)
+    run_to_end(pairing.tagged_union(tallies, tags).writeStream.foreachBatch(handle), checkpoint)
 
 
-def read_pairs(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """All pairs of a drained pairing stream.
+def finish_pairs(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Once both inputs have ended: append the pairs of the rows still held back and update the waiting rows.
 
-    These are the committed pairs, plus those that the rows still held back at
-    the end form with the waiting rows. The held rows are ahead of one input
-    only because the other input has ended.
+    Call it on a stopped stream. It writes as the batch after the last one, so calling
+    it again changes nothing, and if the stream is resumed after all, its next batch
+    takes the place of this one.
     """
-    committed = BatchTable(f"{out}/pairs", PAIRS).rows(spark)
-    rest = BatchTable(f"{checkpoint}/held", HELD).last_batch(spark)
-    slots = BatchTable(f"{checkpoint}/waiting", SLOT).latest(spark, ["key"]).where(F.col("seq").isNotNull())
-    slots = slots.join(rest.select("key").distinct(), "key", "left_semi")
-    flushed = pairing.pairs_of(pairing.pair_scan(rest.unionByName(slots)))
-    return committed.unionByName(flushed.select("key", "left_seq", "right_seq", "joined"))
+    last = BatchTable(f"{checkpoint}/seen", SEEN).read(spark).agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        held = BatchTable(f"{checkpoint}/held", HELD).last_batch(spark, before=last + 1)
+        _pair_up(held, LAST_SEQ, out, checkpoint, last + 1)
 
 
 def read_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -355,11 +353,12 @@ def event_time_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = _carried_max(meta, spark, batch_id)
-        valid = ingest.valid_rows(batch).select("seq", "key", "value", "ts_ms")
+        valid = ingest.valid_rows(batch).select("seq", "key", "value", "ts_ms").persist()
         stats = valid.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("rows")).collect()[0]
         if not stats["rows"]:
             meta.write(spark.createDataFrame([(carry, 0)], META), batch_id)
             pending.write(pending.last_batch(spark, before=batch_id), batch_id)
+            valid.unpersist()
             return
         wm = _stamp(valid, delay_ms, carry, periodic).persist()
         new_max = stats["max_ts"] if carry is None else max(carry, stats["max_ts"])
@@ -402,6 +401,7 @@ def event_time_stream(
                 held.unpersist()
         meta.write(spark.createDataFrame([(new_max, stats["rows"])], META), batch_id)
         wm.unpersist()
+        valid.unpersist()
 
     return run_to_end(readings.dropDuplicates(["seq"]).writeStream.foreachBatch(handle), checkpoint, every)
 

@@ -82,6 +82,25 @@ def pairs(events):
     return out, pending
 
 
+def ledger(events):
+    """events: list of (key, seq, side) sorted by (seq, side). Returns {(side, seq): (key, outcome, other seq)}."""
+    slot, out = {}, {}
+    for key, seq, side in events:
+        if key is None:
+            out[side, seq] = (key, "no_key", None)
+            continue
+        waiting = slot.pop(key, None)
+        if waiting and waiting[0] != side:
+            out[waiting] = (key, "paired", seq)
+            out[side, seq] = (key, "paired", waiting[1])
+            continue
+        if waiting:
+            out[waiting] = (key, "replaced", seq)
+        slot[key] = (side, seq)
+        out[side, seq] = (key, "waiting", None)
+    return out
+
+
 def dynamic_sessions(rows, gap_of):
     """Sessions with a per-row gap, all rows counted: rows sorted by (key, time, seq) chained by reach."""
     by_key = {}

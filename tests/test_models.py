@@ -10,7 +10,7 @@ import random
 import pytest
 from helpers import duckdb_rows, rows_of
 from pyspark.sql import functions as F
-from rule_models import dynamic_sessions, pairs, sessions
+from rule_models import dynamic_sessions, ledger, pairs, sessions
 
 from eddy import jobs
 from eddy.operators import sessions as session_operators
@@ -73,6 +73,23 @@ def test_pairing_matches_slot_model(spark, tables):
     assert waiting == {k: v[0] for k, v in pending.items()}
 
 
+@pytest.mark.parametrize("segment_rows", [None, "37"])
+def test_pairing_ledger_accounts_for_every_row(spark, data_root, segment_rows):
+    tables = f"{data_root}/sf0.001"
+    events = duckdb.sql(
+        f"SELECT key, seq, 'left' AS side FROM '{tables}/tallies.parquet' "
+        f"UNION ALL SELECT key, seq, 'right' FROM '{tables}/tags.parquet' ORDER BY seq, side"
+    ).fetchall()
+    expected = sorted((side, seq, *rest) for (side, seq), rest in ledger(events).items())
+    if segment_rows:
+        spark.conf.set("eddy.scan.segmentRows", segment_rows)
+    try:
+        got = jobs.pairing_ledger(spark, tables).collect()
+    finally:
+        spark.conf.unset("eddy.scan.segmentRows")
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == expected
+
+
 def test_disorder_quantiles_within_bound(spark, tables):
     rows = valid_readings(tables)
     lags, mx = {}, None

@@ -43,3 +43,23 @@ def test_watermark_on_a_wall_clock_interval(spark, scratch, arrivals):
         query.stop()
     rows = streams.read_rows(spark, f"{scratch}/out", streams.WATERMARKS).collect()
     assert sorted(map(tuple, rows)) == [(0, 2, 100, 96), (1, 1, 100, 96), (2, 1, 200, 196)]
+
+
+def test_pairs_of_held_rows_land_when_the_inputs_end(spark, scratch):
+    """Made-up rows: the left input runs ahead, the stream is closed, resumed after all, and closed again."""
+
+    def arrive(name, rows, kind):
+        spark.createDataFrame(rows, f"seq long, key string, value {kind}").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+
+    def pairs():
+        sources = [stream_table(spark, f"{scratch}/{name}", name) for name in ("tallies", "tags")]
+        streams.pair_join_stream(*sources, f"{scratch}/out", f"{scratch}/ckpt")
+        for _ in range(2):
+            streams.finish_pairs(spark, f"{scratch}/out", f"{scratch}/ckpt")
+        return sorted(map(tuple, streams.read_rows(spark, f"{scratch}/out/pairs", streams.PAIRS).collect()))
+
+    arrive("tallies", [(1, "a", 1), (5, "a", 2), (6, "b", 3)], "int")
+    arrive("tags", [(2, "a", "x"), (3, "a", "y")], "string")
+    assert pairs() == [("a", 1, 2, "1x"), ("a", 5, 3, "2y")]
+    arrive("tags", [(4, "a", "z"), (7, "b", "w")], "string")
+    assert pairs() == [("a", 1, 2, "1x"), ("a", 5, 4, "2z"), ("b", 6, 7, "3w")]
