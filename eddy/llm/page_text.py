@@ -18,6 +18,8 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 CONCEALED = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Any other start tag, and any text, ends an open head.
+HEAD = set("head html base basefont bgsound link meta title style script template noscript noframes".split())
 #: Elements whose content is no markup, and elements that are never shown.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object svg math audio video select".split())
@@ -95,6 +97,11 @@ class Layout:
         self.hidden = self.exact = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open and self.open[-1][0] == "head":
+            if tag in ("head", "html"):
+                return
+            if tag not in HEAD:
+                self.leave(len(self.open) - 1)
         ends, limits = IMPLIED.get(tag, ((), ()))
         if any(self.count[e] for e in ends):
             for i in range(len(self.open) - 1, -1, -1):
@@ -171,6 +178,8 @@ class Layout:
                 self.flows[-1].part(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
 
     def say(self, text: str) -> None:
+        if self.open and self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
+            self.leave(len(self.open) - 1)
         if text and not self.hidden:
             self.flows[-1].say(unescape(text) if "&" in text else text, exact=self.exact > 0)
 

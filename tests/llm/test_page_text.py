@@ -15,6 +15,9 @@ CASES = {
     "<table><tr><th>Name<th>N<tr><td>Long name<td>1<tr><td>x<td>22</table>": "Name       N\nLong name  1\nx          22",
     "<table><tr><td>a<table><tr><td>in</table></td><td>b</table>": "a   b\n\nin".replace("a   b\n\nin", "a   b\nin"),
     "<head><title>T</title></head><body>x<script>if(a<b)</script><style>p{}</style>y": "xy",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head>\n<meta charset=x><title>T</title>\nHello <b>you</b>": "Hello you",
+    "<head><noscript><img src=x>no</noscript><head><style>p{}</style><div>a</div></head>b": "a\nb",
     "a<div hidden>b<p>c</div><i style='color:red; display : none'>d</i><i class=hidden>e</i>": "ae",
     "<pre> a\n  b</pre>": " a\n  b",
     '<a title="1 > 2" href=x>link</a> <!-- <p>no --> on': "link on",
