@@ -15,7 +15,10 @@ from eddy.llm.words import pieces
 TAG = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
 TAG_END = re.compile(r""">|=[ \t\n\r\f]*(["'])""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
-CONCEALED = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)""", re.I)
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*(?:"([^"]*)"|'([^']*)'|([^ \t\n\r\f>]*)))?""")
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+#: One declaration; a semicolon inside quotes or brackets does not end it.
+DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z))+""")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Any other start tag, and any text, ends an open head.
@@ -41,6 +44,26 @@ IMPLIED = {
 }
 
 
+def attributes_of(source: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; of two with one name, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def conceals(attributes: dict[str, str]) -> bool:
+    """Whether an element with these attributes is not shown; a declared ``display`` overrides ``hidden``."""
+    declared: dict[str, tuple[str, bool]] = {}
+    for part in DECLARATION.findall(STYLE_COMMENT.sub("", attributes.get("style", ""))):
+        name, _, value = part.lower().partition(":")
+        value, urgent, _ = value.partition("!")
+        if urgent or not declared.get(name.strip(), ("", False))[1]:
+            declared[name.strip()] = value.strip(), bool(urgent)
+    display, visibility = (declared.get(name, ("", False))[0] for name in ("display", "visibility"))
+    return display == "none" or not display and "hidden" in attributes or visibility in ("hidden", "collapse")
+
+
 class Flow:
     """Text as it is laid out: runs of white space become one space, breaks wait until more text comes."""
 
@@ -96,7 +119,7 @@ class Layout:
         self.flows, self.tables, self.lists = [Flow()], [], []
         self.hidden = self.exact = 0
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, source: str) -> None:
         if self.open and self.open[-1][0] == "head":
             if tag in ("head", "html"):
                 return
@@ -117,7 +140,8 @@ class Layout:
             return  # a table part outside a table has no effect
         if tag in ("td", "th") and self.tables and not self.tables[-1]:
             self.tables[-1].append([])
-        concealed = tag in UNSEEN or bool(attributes and CONCEALED.search(attributes))
+        attributes = attributes_of(source) if source else {}
+        concealed = tag in UNSEEN or bool(attributes) and conceals(attributes)
         flow = self.flows[-1]
         if not self.hidden and not concealed:
             if tag == "br":

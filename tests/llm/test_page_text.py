@@ -19,6 +19,10 @@ CASES = {
     "<html><head>\n<meta charset=x><title>T</title>\nHello <b>you</b>": "Hello you",
     "<head><noscript><img src=x>no</noscript><head><style>p{}</style><div>a</div></head>b": "a\nb",
     "a<div hidden>b<p>c</div><i style='color:red; display : none'>d</i><i class=hidden>e</i>": "ae",
+    '<div title="A hidden gem in town">a</div>': "a",
+    "<div style='overflow: hidden !important'>a</div><p style='-webkit-backface-visibility:hidden'>b": "a\n\nb",
+    "<i style='background:url(x;display:none)'>a</i><i style='display:none; display:inline'>b</i><i hidden=''>c</i>": "ab",
+    "<i style='DISPLAY:/**/none!important;display:inline'>a</i><i data-x=1 HIDDEN>b</i><i style=visibility:collapse>c</i>d": "d",
     "<pre> a\n  b</pre>": " a\n  b",
     '<a title="1 > 2" href=x>link</a> <!-- <p>no --> on': "link on",
     "2 < 3 & 4 > 3": "2 < 3 & 4 > 3",
@@ -34,10 +38,11 @@ def test_layout(html):
     assert visible_text(html) == CASES[html]
 
 
-@pytest.mark.parametrize("part", ["<", "<a '", "<a x='", "<a x='>", "<div>", "<table>", "<table><td>", "<!--", "<li>", "</p>", "<p><b>", "&"])
+@pytest.mark.parametrize("part", ["<", "<a '", "<a x='", "<a x='>", "<div>", "<table>", "<table><td>", "<!--", "<li>", "</p>", "<p><b>", "&", "<b style='(", "<b x "])
 def test_time_follows_length(part):
     began = time.process_time()
     visible_text(part * 30_000)
+    visible_text(f"<b style=\"{part.replace('>', '') * 30_000}\" {part.replace('>', '') * 30_000}>")
     assert time.process_time() - began < 10
 
 
