@@ -25,12 +25,27 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 HEAD = set("head html base basefont bgsound link meta title style script template noscript noframes".split())
 #: Elements whose content is no markup, and elements that are never shown.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object svg math audio video select".split())
+UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video".split())
 PARTS = set("tr td th thead tbody tfoot caption".split())
 #: Blank line around these, line break around those.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section figure hr form fieldset".split())
 LINE = set("div li dt dd tr header footer nav main aside address body figcaption details summary legend option caption".split())
 
+#: What the content of an element is, by what surrounds it: a page (""), a drawing, a label in it, or a formula.
+CONTENT = {
+    ("", "svg"): "drawing", ("drawing", "text"): "label", ("drawing", "foreignobject"): "",
+    ("", "math"): "formula", **{("formula", tag): "" for tag in "mi mn mo ms mtext".split()},
+}
+#: Parts of drawings and formulas that are only described, defined or left blank.
+UNDRAWN = set("desc metadata defs symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
+#: Formula elements whose parts stand apart, such as the numbers of a fraction.
+SPREAD = set("mfrac mroot msub msup msubsup munder mover munderover mmultiscripts mtr mtable".split())
+#: These tags of a page end a drawing or formula that was left open.
+PAGE_ONLY = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre ruby s"
+    " small span strong strike sub sup table tt u ul var".split()
+)
+
 #: A start tag ends these open elements, unless one of the limits is open further in.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -38,7 +53,8 @@ IMPLIED = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
-    "option": ({"option"}, {"select"}),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select"})),
+    **dict.fromkeys(("select", "input", "textarea"), ({"select"}, set())),
     "body": ({"head"}, set()),
     **dict.fromkeys((APART | LINE) - {"li", "dt", "dd", "tr", "caption", "body", "option"}, ({"p"}, {"table", "td", "th", "li"})),
 }
@@ -110,13 +126,38 @@ def aligned(rows: list[list[str]], widest: int = 60) -> str:
     return "\n".join(line for line in lines if line)
 
 
+class Select:
+    """A choice: a list box shows all options, a closed one only the chosen option."""
+
+    def __init__(self, attributes: dict[str, str]) -> None:
+        size = attributes.get("size", "").strip()
+        self.listed = "multiple" in attributes or size.isdecimal() and int(size[:9]) > 1
+        self.attributes: dict[str, str] = {}
+        self.options: list[str] = []
+        self.first = self.chosen = None
+
+    def add(self, text: str, concealed: bool) -> None:
+        """The option that ends, with the attributes of its start tag."""
+        text = self.attributes.get("label") or text
+        if "selected" in self.attributes:
+            self.chosen = text
+        if self.first is None and "disabled" not in self.attributes:
+            self.first = text
+        if not concealed:
+            self.options.append(text)
+
+    def shown(self) -> list[str]:
+        return self.options if self.listed else [self.chosen if self.chosen is not None else self.first or ""]
+
+
 class Layout:
     """Builds the open part of the element tree tag by tag and lays out what is visible."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, str]] = []
         self.count: Counter = Counter()
         self.flows, self.tables, self.lists = [Flow()], [], []
+        self.selects: list[Select] = []
         self.hidden = self.exact = 0
 
     def start(self, tag: str, source: str) -> None:
@@ -125,7 +166,12 @@ class Layout:
                 return
             if tag not in HEAD:
                 self.leave(len(self.open) - 1)
-        ends, limits = IMPLIED.get(tag, ((), ()))
+        around = self.content()
+        if around and tag in PAGE_ONLY:
+            while self.content():
+                self.leave(len(self.open) - 1)
+            around = ""
+        ends, limits = ((), ()) if around else IMPLIED.get(tag, ((), ()))
         if any(self.count[e] for e in ends):
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] in limits:
@@ -141,16 +187,24 @@ class Layout:
         if tag in ("td", "th") and self.tables and not self.tables[-1]:
             self.tables[-1].append([])
         attributes = attributes_of(source) if source else {}
-        concealed = tag in UNSEEN or bool(attributes) and conceals(attributes)
+        around = self.content()
+        within = CONTENT.get((around, tag), around)
+        concealed = tag in UNSEEN or bool(around) and tag in UNDRAWN or bool(attributes) and conceals(attributes)
+        if (around or within) and source.endswith("/"):
+            return  # only drawings and formulas have elements without an end tag of their own
         flow = self.flows[-1]
         if not self.hidden and not concealed:
             if tag == "br":
                 flow.gap, flow.space = min(2, flow.gap + 1), False
-            elif tag in APART or tag in LINE:
+            elif within == "label" != around:
+                flow.part(1)
+            elif around == "formula" and (tag in SPREAD or self.open[-1][0] in SPREAD):
+                flow.space = True
+            elif (tag in APART or tag in LINE) and not (tag == "option" and self.selects):
                 flow.part(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
         if tag in VOID:
             return
-        self.open.append((tag, concealed))
+        self.open.append((tag, concealed, within))
         self.count[tag] += 1
         self.hidden += concealed
         self.exact += tag == "pre"
@@ -160,6 +214,12 @@ class Layout:
             self.tables[-1].append([])
         elif tag in ("td", "th"):
             self.flows.append(Flow())
+        elif tag == "select":
+            self.selects.append(Select(attributes))
+            self.flows.append(Flow())  # takes what stands outside the options
+        elif tag == "option" and self.selects:
+            self.selects[-1].attributes = attributes
+            self.flows.append(Flow())
         elif tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
         elif tag == "li" and not self.hidden:
@@ -168,6 +228,10 @@ class Layout:
             mark = f"{self.lists[-1]}." if self.lists and self.lists[-1] else "-"
             flow.mark("  " * (len(self.lists) - 1) + mark)
 
+    def content(self) -> str:
+        """What the innermost open element holds, see ``CONTENT``."""
+        return self.open[-1][2] if self.open else ""
+
     def end(self, tag: str) -> None:
         if not self.count[tag]:
             return None
@@ -182,7 +246,7 @@ class Layout:
     def leave(self, depth: int) -> None:
         """Close the open elements from the innermost to the one at ``depth``."""
         while len(self.open) > depth:
-            tag, concealed = self.open.pop()
+            tag, concealed, within = self.open.pop()
             self.count[tag] -= 1
             self.exact -= tag == "pre"
             if tag in ("td", "th"):
@@ -196,15 +260,31 @@ class Layout:
                     self.flows[-1].say(rows, exact=True)
             elif tag in ("ul", "ol"):
                 self.lists.pop()
+            elif tag == "option" and self.selects:
+                self.selects[-1].add(self.flows.pop().text(), concealed)
+            elif tag == "select":
+                self.flows.pop()
+                select = self.selects.pop()
+                if not self.hidden:
+                    for text in select.shown():
+                        if select.listed:
+                            self.flows[-1].part(1)
+                        self.flows[-1].say(f" {text} ")
+                    if select.listed:
+                        self.flows[-1].part(1)
+            elif within == "label" != self.content() and not self.hidden:
+                self.flows[-1].part(1)
+            elif within == "formula" and tag in SPREAD and not self.hidden:
+                self.flows[-1].space = True
             self.hidden -= concealed
-            if not self.hidden and not concealed and (tag in APART or tag in LINE):
+            if not self.hidden and not concealed and (tag in APART or tag in LINE) and not (tag == "option" and self.selects):
                 self.flows[-1].marked = False
                 self.flows[-1].part(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
 
     def say(self, text: str) -> None:
         if self.open and self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
             self.leave(len(self.open) - 1)
-        if text and not self.hidden:
+        if text and not self.hidden and self.content() != "drawing":
             self.flows[-1].say(unescape(text) if "&" in text else text, exact=self.exact > 0)
 
 
@@ -241,7 +321,7 @@ def visible_text(html: str) -> str:
             page.end(name)
         elif name:
             page.start(name, html[tag.end() : at - 1])
-            if name in RAW:
+            if name in RAW and page.open and page.open[-1][0] == name:
                 close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
                 page.say(html[at : close.start() if close else len(html)])
                 at = close.start() if close else len(html)

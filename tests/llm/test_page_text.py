@@ -23,6 +23,12 @@ CASES = {
     "<div style='overflow: hidden !important'>a</div><p style='-webkit-backface-visibility:hidden'>b": "a\n\nb",
     "<i style='background:url(x;display:none)'>a</i><i style='display:none; display:inline'>b</i><i hidden=''>c</i>": "ab",
     "<i style='DISPLAY:/**/none!important;display:inline'>a</i><i data-x=1 HIDDEN>b</i><i style=visibility:collapse>c</i>d": "d",
+    "so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>x=1/2</annotation></math>.": "so x= 1 2 .",
+    "a<svg><title/><defs><text>no</text></defs><desc>no</desc><g>no<text x=1>In<tspan>let</tspan></text><path d='M0'/>"
+    "<text>Outlet</text></g></svg>b": "a\nInlet\nOutlet\nb",
+    "<svg><foreignObject><p>note</p></foreignObject></svg><svg><g><p>left open": "note\n\nleft open",
+    "Colour:<select><option>red<option selected>blue<option>green</select>!": "Colour: blue !",
+    "<select> <option disabled>pick<option label=One>1<option>2</select><select multiple><option>a<option hidden>b<option>c</select>d": "One\na\nc\nd",
     "<pre> a\n  b</pre>": " a\n  b",
     '<a title="1 > 2" href=x>link</a> <!-- <p>no --> on': "link on",
     "2 < 3 & 4 > 3": "2 < 3 & 4 > 3",
@@ -38,7 +44,7 @@ def test_layout(html):
     assert visible_text(html) == CASES[html]
 
 
-@pytest.mark.parametrize("part", ["<", "<a '", "<a x='", "<a x='>", "<div>", "<table>", "<table><td>", "<!--", "<li>", "</p>", "<p><b>", "&", "<b style='(", "<b x "])
+@pytest.mark.parametrize("part", ["<", "<a '", "<a x='", "<a x='>", "<div>", "<table>", "<table><td>", "<!--", "<li>", "</p>", "<p><b>", "&", "<b style='(", "<b x ", "<svg><g>", "<math><mi>", "<select><option>", "<svg><p>"])
 def test_time_follows_length(part):
     began = time.process_time()
     visible_text(part * 30_000)
