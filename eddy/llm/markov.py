@@ -1,9 +1,10 @@
 """Hidden Markov language model: trained by Baum-Welch over all documents, scoring by the exact forward recursion.
 
-The most frequent words have emission probabilities of their own in every state. All
-other words share one outcome, "rare", whose inner distribution is the same in every
-state; its part of a score is a sum that a join with the word counts delivers. So the
-model that tasks receive has a fixed size, and still no word is left out.
+Every word has emission probabilities of its own in every state. Those of the most
+frequent words are part of the model that all tasks receive, which has a fixed size.
+Those of all other words, the rare ones, stay spread over the cluster: after each pass,
+every block of texts sends what it expects of its rare words to the tasks that add them
+up by word, and gets back the sums over all blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from eddy.llm.words import pieces, texts
 END = b" "
 #: Tokens of a text that one training sequence holds; a longer text is several in a row.
 STRETCH = 256
+#: Weight of a rare word's overall share beside its share in a state, so that few occurrences do not tie it to one.
+EVEN = 0.2
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -120,54 +125,126 @@ def stretches(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, np.minimum(STRETCH, lengths[text] - number * STRETCH), number == 0
 
 
-def token_batches(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Batches cut to about ``size`` tokens, with all token ids in a row and each text's length."""
-    for batch in batches:
-        lengths = batch.column("tokens").value_lengths().to_numpy().astype(np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1).tolist(), len(lengths)]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                yield batch.slice(a, b - a), batch.column("tokens").slice(a, b - a).flatten().to_numpy(), lengths[a:b]
+def packed(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
 
 
-def train_once(rows: DataFrame, model: Model, usual: np.ndarray) -> Model:
-    """One Baum-Welch pass: tasks sum expected counts, a shuffle adds them up by token, the driver normalises."""
-    context, states = rows.sparkSession.sparkContext, len(model.start)
+def unpacked(data: bytes, kind: str, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+
+
+@dataclass
+class Block:
+    """Texts of one block: token ids in a row, rare words numbered behind the frequent ones in the order of ``words``."""
+
+    number: int
+    lengths: np.ndarray
+    held_out: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray  # hashes of the rare words, those of one part together
+    seen: np.ndarray  # how often each rare word occurs in training
+    leaning: np.ndarray  # a rare word's share in each state, relative to its overall share
+
+    @classmethod
+    def all(cls, batches: Iterator[pa.RecordBatch], states: int) -> Iterator[tuple[Block, dict]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                lengths, n = np.array(row["lengths"], np.int64), row["n_words"]
+                answers = row.get("answers") or []
+                seen = [unpacked(a["seen"], "i8", a["n"]) for a in answers]
+                leaning = [unpacked(a["leaning"], "f2", a["n"] * states) for a in answers]
+                yield cls(
+                    row["block"], lengths, np.array(row["held_out"], bool), unpacked(row["tokens"], "i4", int(lengths.sum())),
+                    unpacked(row["words"], "u8", n), np.concatenate(seen) if seen else np.zeros(n, np.int64),
+                    np.concatenate(leaning).reshape(n, states).astype(np.float64) if leaning else np.ones((n, states)),
+                ), row
+
+    def model(self, model: Model) -> Model:
+        """The model with an emission row for each rare word of this block in place of the common one."""
+        return Model(model.start, model.move, np.concatenate([model.emit[:-1], model.emit[-1] * self.leaning]))
+
+
+def train_once(blocks: DataFrame, model: Model, usual: np.ndarray, parts: int) -> tuple[Model, DataFrame]:
+    """One Baum-Welch pass. Returns the new model and, by block, what all blocks together expect of its rare words."""
+    context, states, frequent = blocks.sparkSession.sparkContext, len(model.start), len(usual) - 1
     sent = context.broadcast(model)
     names = [f"s{k}" for k in range(states)]
+    schema = "part int, block long, words binary, seen binary, sums binary, most double, at long, " + ", ".join(f"{n} double" for n in names)
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.int64(), *[pa.float64()] * states]
+    titles = ["part", "block", "words", "seen", "sums", "most", "at", *names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Expected(sent.value)
-        for _, tokens, lengths in token_batches(batches):
-            starts, sizes, opens = stretches(lengths)
-            order = np.argsort(sizes)
-            for part in np.array_split(order, len(order) // 512 + 1):
-                if len(part):
-                    found.add(tokens, starts[part], sizes[part], opens[part])
-        rows = np.concatenate([found.start[None], found.move, found.emit])
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.record_batch([pa.array(used), *(pa.array(rows[used, k]) for k in range(states))], ["at", *names])
-
-    sums = rows.select("tokens").coalesce(2 * context.defaultParallelism).mapInArrow(run, "at long, " + ", ".join(f"{n} double" for n in names))
-    table = sums.groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    sent.unpersist()
+        total = np.zeros((1 + states + len(usual), states))
+        for block, _ in Block.all(batches, states):
+            found = Expected(block.model(sent.value))
+            starts, sizes, opens = stretches(block.lengths)
+            text = np.repeat(np.arange(len(block.lengths)), -(-block.lengths // STRETCH))
+            order = np.argsort(sizes, kind="stable")
+            order = order[~block.held_out[text[order]]]
+            for some in np.array_split(order, len(order) // 512 + 1):
+                if len(some):
+                    found.add(block.tokens, starts[some], sizes[some], opens[some])
+            own = found.emit[frequent:]
+            total += np.concatenate([found.start[None], found.move, found.emit[:frequent], own.sum(axis=0)[None]])
+            if len(own):
+                learnt = block.tokens[np.repeat(~block.held_out, block.lengths)]
+                seen = np.bincount(learnt[learnt >= frequent] - frequent, minlength=len(own))
+                most = max(own.max(), 1e-9)
+                part = (block.words % np.uint64(parts)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+                rows = [
+                    (part[a], block.number, block.words[a:b].tobytes(), packed(seen[a:b].astype(np.int32)), packed((own[a:b] / most).astype(np.float16)), most)
+                    for a, b in zip(cuts, cuts[1:])
+                ]
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                yield pa.record_batch([*columns, *(pa.nulls(len(rows), k) for k in kinds[6:])], titles)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([*(pa.nulls(len(used), k) for k in kinds[:6]), pa.array(used), *(pa.array(total[used, k]) for k in range(states))], titles)
+
+    expected = staged(blocks.mapInArrow(run, schema), "expected")
+    table = expected.where("at is not null").groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
     counts = np.zeros((1 + states + len(usual), states))
     counts[table["at"].to_numpy(dtype=np.int64)] = table[names].to_numpy()
-    return Model.of(counts[0], counts[1 : 1 + states], counts[1 + states :], usual)
-
-
-def first_model(rows: DataFrame, usual: np.ndarray, states: int, common: int = 512) -> Model:
-    """States begin as classes of common words that have alike neighbours (counted over all texts)."""
+    rare = counts[-1] / max(counts[-1].sum(), 1e-9) + 1e-9  # how rare words in total are spread over the states
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        words, own = np.unique(np.frombuffer(b"".join(asked["words"].to_pylist()), np.uint64), return_inverse=True)
+        lengths = [len(w) // 8 for w in asked["words"].to_pylist()]
+        whole = lambda name, kind, each: np.concatenate([unpacked(x, kind, n * each) for x, n in zip(asked[name].to_pylist(), lengths)])
+        seen = np.bincount(own, whole("seen", "i4", 1), len(words))
+        sums = whole("sums", "f2", states).reshape(-1, states)
+        scale = np.repeat(asked["most"].to_numpy(), lengths)
+        leaning = np.empty((len(words), states), np.float16)
+        for k in range(states):
+            share = (np.bincount(own, sums[:, k] * scale, len(words)) / rare[k] + 0.1) / (seen + 0.1)
+            leaning[:, k] = np.minimum((1 - EVEN) * share + EVEN, 6e4)
+        ends = np.cumsum(lengths)
+        cuts = [own[e - n : e] for e, n in zip(ends, lengths)]
+        answers = [[packed(seen[c].astype(np.int64)) for c in cuts], [packed(leaning[c]) for c in cuts]]
+        columns = [asked["block"], asked["part"], pa.array(lengths, pa.int32()), *(pa.array(a, pa.binary()) for a in answers)]
+        return pa.table(columns, ["block", "part", "n", "seen", "leaning"])
+
+    sums = expected.where("part is not null").select("part", "block", "words", "seen", "sums", "most")
+    answers = sums.groupBy("part").applyInArrow(add_up, "block long, part int, n int, seen binary, leaning binary")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "seen", "leaning"))).alias("answers"))
+    return Model.of(counts[0], counts[1 : 1 + states], counts[1 + states :], usual), answers
+
+
+def first_model(blocks: DataFrame, usual: np.ndarray, states: int, common: int = 512) -> Model:
+    """States begin as classes of common words that have alike neighbours (counted over the training texts)."""
+    common = min(common, len(usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(common * common, np.int64)
-        for _, tokens, _ in token_batches(batches):
+        for block, _ in Block.all(batches, states):
+            tokens = np.minimum(block.tokens[np.repeat(~block.held_out, block.lengths)], len(usual) - 1)
             near = (tokens[:-1] < common) & (tokens[1:] < common)
             total += np.bincount(tokens[:-1][near].astype(np.int64) * common + tokens[1:][near], minlength=common * common)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
-    pairs = rows.select("tokens").coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "pair long, n long")
+    pairs = blocks.coalesce(2 * blocks.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "pair long, n long")
     table = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # common ** 2 rows at most
     near = np.zeros(common * common)
     near[table["pair"].to_numpy(dtype=np.int64)] = table["n"].to_numpy(dtype=np.float64)
@@ -212,11 +289,12 @@ def scored(
     doc_id, held_out, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (independent tokens, with 0.1 added to every count and one unseen word) and
     score (the hidden Markov model). A null text is an empty one: an end alone. At most
-    ``words`` words have emissions of their own.
+    ``words`` words have their emissions in the model that every task holds; the other
+    words' emissions are looked up for each block of texts.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+        F.monotonically_increasing_id().alias("block"), F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), F.col(text_col).alias("text"),
     )
     counts = staged(token_counts(rows.where("not held_out")), "token-counts")
@@ -227,44 +305,55 @@ def scored(
     usual = np.append(own + 0.1, inside) / (n + 0.1 * (v + 1))
     ids = context.broadcast({bytes(r.word): i for i, r in enumerate(top)})
 
+    parts = 64 + int(n - own.sum()) // 1_000_000
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ids.value
         for piece in pieces(batches, "text"):
-            found = [t.lower().split() + [END] for t in texts(piece, "text")]
-            tokens = pa.array([[known.get(w, len(known)) for w in own] for own in found], pa.list_(pa.int32()))
-            rare = pa.array([[w for w in own if w not in known] for own in found], pa.list_(pa.binary()))
-            yield pa.record_batch([*(piece.column(c) for c in ("row", "doc_id", "held_out")), tokens, rare], schema_names)
-
-    schema_names = ["row", "doc_id", "held_out", "tokens", "rare"]
-    encoded = rows.mapInArrow(encode, "row long, doc_id long, held_out boolean, tokens array<int>, rare array<binary>")
-    encoded = staged(encoded, "tokens")
-
-    training = encoded.where("not held_out")
-    model = first_model(training, usual, states)
+            rare: dict[bytes, int] = {}
+            number = lambda w: known[w] if w in known else rare.setdefault(w, len(known) + len(rare))
+            found = [[number(w) for w in [*t.lower().split(), END]] for t in texts(piece, "text")]
+            lengths = [len(own) for own in found]
+            tokens = np.fromiter((i for own in found for i in own), np.int32, sum(lengths))
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, rare), np.uint64, len(rare))
+            order = np.lexsort((hashes, hashes % np.uint64(parts)))
+            places = np.arange(len(known) + len(rare), dtype=np.int32)
+            places[len(known) + order] = len(known) + np.arange(len(rare))
+            lists = [pa.array([piece.column(c).to_pylist()], pa.list_(k)) for c, k in (("doc_id", pa.int64()), ("held_out", pa.bool_()))]
+            packs = [pa.array([packed(x)], pa.binary()) for x in (places[tokens], hashes[order])]
+            yield pa.record_batch(
+                [piece.column("block").slice(0, 1), *lists, pa.array([lengths], pa.list_(pa.int32())), *packs, pa.array([len(rare)], pa.int32())],
+                ["block", "doc_id", "held_out", "lengths", "tokens", "words", "n_words"],
+            )
+
+    blocks = rows.mapInArrow(
+        encode, "block long, doc_id array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words binary, n_words int"
+    )
+    # Stored by block, so that only the answers about rare words move in each pass.
+    blocks = blocks.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block").persist(StorageLevel.DISK_ONLY)
+    model, asked = first_model(blocks, usual, states), blocks
     for _ in range(passes):
-        model = train_once(training, model, usual)
+        model, answers = train_once(asked, model, usual, parts)
+        asked = blocks.join(answers, "block", "left")
     sent, logs = context.broadcast(model), np.log10(usual)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tokens, lengths in token_batches(batches, 1 << 22):
-            starts = np.cumsum(lengths) - lengths
-            base = np.add.reduceat(logs[tokens], starts)
-            common = np.add.reduceat((tokens < len(logs) - 1).astype(np.int64), starts)
-            full = sent.value.log10_likelihood(tokens, starts, lengths)
-            kept = [batch.column(c) for c in ("row", "doc_id", "held_out")]
-            yield pa.record_batch([*kept, *map(pa.array, (lengths, common, base, full))], score_names)
-
-    score_names = ["row", "doc_id", "held_out", "n_tokens", "common", "base", "full"]
-    whole = encoded.drop("rare").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, common long, base double, full double"
-    )
-    # Within "rare", a word has its smoothed share; a word that training lacks has that of the unseen one.
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(inside)))).alias("part")
-    )
-    part = F.coalesce("part", F.lit(0.0))
-    return whole.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), (F.col("base") + part).alias("base_score"), (F.col("full") + part).alias("score"),
+        for block, row in Block.all(batches, states):
+            starts, frequent = np.cumsum(block.lengths) - block.lengths, len(usual) - 1
+            within = np.concatenate([np.zeros(frequent), np.log10((block.seen + 0.1) / inside)])
+            known = np.concatenate([np.ones(frequent, np.int64), block.seen > 0])
+            base = np.add.reduceat(logs[np.minimum(block.tokens, frequent)], starts)
+            # Within the rare words, a word has its smoothed share; one that training lacks has that of the unseen one.
+            part = np.add.reduceat(within[block.tokens], starts)
+            full = block.model(sent.value).log10_likelihood(block.tokens, starts, block.lengths) + part
+            columns = [pa.array(row["doc_id"], pa.int64()), pa.array(row["held_out"], pa.bool_())]
+            numbers = (block.lengths, np.add.reduceat(known[block.tokens], starts), np.full(len(starts), n), base + part, full)
+            yield pa.record_batch([*columns, *map(pa.array, numbers)], names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    result = staged(
+        asked.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"),
+        "scores",
     )
+    blocks.unpersist()
+    return result

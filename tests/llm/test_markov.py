@@ -62,6 +62,14 @@ def test_scores(documents, words):
         assert rows[60].score > rows[60].base_score
 
 
+def test_rare_words_belong_to_states(documents):
+    """A word that no task holds in its model is still likelier in the company it had in training."""
+    kinds = [" ".join(f"{often} {often} {letter}{(i * k) % 11}" for k in range(1, 9)) for i in range(40) for often, letter in (("the", "a"), ("der", "b"))]
+    docs = documents([*kinds, "the the a1 the the a2 the the a3", "the the b1 the the b2 the the b3"])
+    rows = {r.doc_id: r for r in scored(docs, "doc_id >= 80", states=4, passes=8, words=3).collect()}
+    assert rows[80].score - rows[80].base_score > rows[81].score - rows[81].base_score + 0.5
+
+
 def test_empty_tables(documents):
     assert scored(documents([]), "false").collect() == []
     assert len(scored(documents(["a b"]), "true").collect()) == 1
