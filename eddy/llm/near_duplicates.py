@@ -167,6 +167,11 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataF
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
 
     Columns stay as they are. Rows that repeat a doc_id count as copies of one document.
+    Each row without a doc_id is a document of its own, ordered behind those with one.
     """
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    last = F.lit(2**63 - 1) - F.monotonically_increasing_id()
+    unnamed = staged(docs.where("doc_id is null").withColumn("_key", last), "without-id")  # stored, so that keys stay the same
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).unionByName(unnamed)
+    first = near_duplicates(keyed, shingle, max_bits, id_col="_key").where("doc_id = component_id")
+    first = first.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

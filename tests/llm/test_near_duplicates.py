@@ -96,6 +96,12 @@ def test_one_document_of_each_group_stays_with_its_columns(documents):
     ]
 
 
+def test_documents_without_id_stay_unless_they_are_copies(documents):
+    docs = documents([(None, "a b c d"), (None, "k l m n"), (None, "k L m n"), (None, "x y z"), (4, "X y z")])
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in one_per_group(docs).collect())
+    assert kept == [(0, "a b c d"), (0, "k l m n"), (4, "x y z")]
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).collect() == []
     assert one_per_group(documents([])).collect() == []
