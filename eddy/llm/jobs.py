@@ -13,6 +13,8 @@ from eddy.llm.near_duplicates import near_duplicates
 from eddy.llm.page_text import page_text
 from eddy.llm.quality import fit, graded, label_grades
 from eddy.llm.repeated_passages import without_repeats
+from eddy.llm.shards import clustered
+from eddy.llm.url_trust import Rule, judged
 from eddy.sources.tables import table_path
 
 
@@ -74,3 +76,23 @@ def nearest_by_inner_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web page: its url and visible text."""
     return read(spark, tables_dir, "pages").select("page_id", "url", page_text("html").alias("text"))
+
+
+#: What is written down about the web; all other pages are judged by their host's links.
+URL_POLICY = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: host and path of its url, the rule that decides, and whether it is allowed or blocked."""
+    return judged(read(spark, tables_dir, "pages"), URL_POLICY).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector of 64 components: its cluster among 16 after three rounds, its squared distance, and the clusters' inertia."""
+    return clustered(read(spark, tables_dir, "embeddings"), size=64, clusters=16, rounds=3, scale=64, seed=1)
