@@ -98,10 +98,9 @@ def fit(
 
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_rows bounds it
     rows = rows.select("text", F.col("grade").cast("int")).mapInArrow(turn, "found array<int>, grade int")
-    rows = staged(rows, "graded")
     context = docs.sparkSession.sparkContext
     model = GradeModel(np.zeros(SIZE), np.linspace(-1, 1, n_grades - 1))
-    parts = max(1, min(context.defaultParallelism, 16))
+    rows = staged(rows.repartition(max(1, min(context.defaultParallelism, 16))), "graded")  # every pass reads these files as they are
     for epoch in range(epochs):
         now = context.broadcast(model)
 
@@ -112,7 +111,7 @@ def fit(
                 packed = [new.weights.astype("f4").tobytes()], [new.thresholds.tobytes()], [len(data)]
                 yield pa.record_batch([pa.array(x) for x in packed], ["weights", "thresholds", "n"])
 
-        found = rows.repartition(parts).mapInArrow(learn, "weights binary, thresholds binary, n long").collect()
+        found = rows.mapInArrow(learn, "weights binary, thresholds binary, n long").collect()
         now.unpersist()
         if found:
             share = np.array([r.n for r in found]) / sum(r.n for r in found)
