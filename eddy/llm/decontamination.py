@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.columns import unused
 from eddy.llm.words import pieces, texts
 
 #: Words as runs of letters, digits and all non-ASCII characters; A-Z count as a-z.
@@ -190,13 +191,10 @@ def contamination(
     return found.withColumn(result, F.col(result).withField("contaminated", over))
 
 
-#: A column name that input tables do not use.
-OWN = "_benchmark_matches"
-
-
 def clean_documents(docs: DataFrame, items: DataFrame, window: int = 13, limit_percent: int = 5) -> DataFrame:
     """``docs`` without those over the coverage limit; the others stay as they are, with their columns."""
-    return contamination(docs, items, window, limit_percent, result=OWN).where(~F.col(OWN)["contaminated"]).select(docs.columns)
+    own = unused("matches", docs)
+    return contamination(docs, items, window, limit_percent, result=own).where(~F.col(own)["contaminated"]).drop(own)
 
 
 def without_spans(docs: DataFrame, items: DataFrame, window: int = 13, text_col: str = "text") -> DataFrame:
@@ -214,6 +212,7 @@ def without_spans(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
         raw = text.cast(pa.binary()).to_pylist()
         return pa.array([t and cut(t, s) for t, s in zip(raw, spans.to_pylist())], pa.binary()).cast(pa.string())
 
-    found = contamination(docs, items, window, text_col=text_col, result=OWN)
-    cleaned = F.arrow_udf(run, "string")(F.col(text_col), F.col(OWN)["spans"])
-    return found.withColumn(text_col, cleaned).select(docs.columns)
+    own = unused("matches", docs)
+    found = contamination(docs, items, window, text_col=text_col, result=own)
+    cleaned = F.arrow_udf(run, "string")(F.col(text_col), F.col(own)["spans"])
+    return found.withColumn(text_col, cleaned).drop(own)

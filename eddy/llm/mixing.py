@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.columns import unused
 from eddy.llm.staging import staged
 
 #: Blocks per source: enough to cut a budget finely, few enough to order those of one source together.
@@ -52,7 +53,8 @@ def mixed(
     taken while they fit; of the block at the edge, the fitting share of documents is.
 
     ``epoch`` counts a document's copies from 0; sorting by ``place`` mixes sources and
-    epochs. A null source is one of its own. A source without any words appears once. An
+    epochs. A null source is one of its own. Repeated rows stay together: each gets as many
+    copies as the other, and so do all rows without an id. A source without any words appears once. An
     empty table gives an empty result. The columns epoch and place replace any before.
     """
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
@@ -76,9 +78,10 @@ def mixed(
     )
     plan = staged(plan, "epochs")
 
+    name = unused("plan", docs)
+    own = F.col(name)
+    rows = docs.join(plan.select(F.struct("*").alias(name)), F.col("source").eqNullSafe(own["s"]) & (block == own["b"]))
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(1 << 20)) / (1 << 20)
-    times = F.col("whole") + F.when(lot < F.col("part"), 1).otherwise(0)
-    rows = docs.withColumn("_block", block).join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("_block") == F.col("b")))
-    copies = rows.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-    own = [c for c in docs.columns if c not in ("epoch", "place")]
-    return copies.select(*own, "epoch", F.xxhash64("doc_id", "epoch", F.lit(seed + 3)).alias("place"))
+    times = own["whole"] + F.when(lot < own["part"], 1).otherwise(0)
+    copies = rows.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1)))).drop(name)
+    return copies.withColumn("place", F.xxhash64("doc_id", "epoch", F.lit(seed + 3)))

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.columns import unused
 from eddy.llm.components import components
 from eddy.llm.staging import staged
 from eddy.llm.words import pieces, texts
@@ -169,9 +170,9 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataF
     Columns stay as they are. Rows that repeat a doc_id count as copies of one document.
     Each row without a doc_id is a document of its own, ordered behind those with one.
     """
-    last = F.lit(2**63 - 1) - F.monotonically_increasing_id()
-    unnamed = staged(docs.where("doc_id is null").withColumn("_key", last), "without-id")  # stored, so that keys stay the same
-    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).unionByName(unnamed)
-    first = near_duplicates(keyed, shingle, max_bits, id_col="_key").where("doc_id = component_id")
-    first = first.select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key, last = unused("key", docs), F.lit(2**63 - 1) - F.monotonically_increasing_id()
+    unnamed = staged(docs.where("doc_id is null").withColumn(key, last), "without-id")  # stored, so that keys stay the same
+    keyed = docs.where("doc_id is not null").withColumn(key, F.col("doc_id").cast("long")).unionByName(unnamed)
+    first = near_duplicates(keyed, shingle, max_bits, id_col=key).where("doc_id = component_id")
+    first = first.select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)

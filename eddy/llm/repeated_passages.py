@@ -26,9 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.columns import unused
 from eddy.llm.staging import staged
 from eddy.llm.words import WordHashes, gram_hashes, pieces, sliding_min, texts
 
+#: Tells rows apart, also such as share an id. Rows that agree in both have the same spans.
+KEY = ["doc_id", "text_key"]
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -42,13 +45,13 @@ def span_digests(words: list[bytes], starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def paths(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Paths of every text: anchor, path (digest), doc_id, start (first word), edges (their number)."""
+    """Paths of every text: anchor, path (digest), doc_id, text_key, start (first word), edges (their number)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for piece in pieces(batches, "text"):
-            columns: list[list] = [[], [], [], [], []]
-            for doc_id, text in zip(piece.column("doc_id").to_pylist(), texts(piece, "text")):
+            columns: list[list] = [[], [], [], [], [], []]
+            for doc_id, key, text in zip(*(piece.column(c).to_pylist() for c in KEY), texts(piece, "text")):
                 words = text.split()
                 if len(words) < window:
                     continue
@@ -58,33 +61,35 @@ def paths(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 columns[0].append(least[starts].view(np.int64))
                 columns[1] += span_digests(words, starts, edges + window - 1)
                 columns[2].append(np.full(len(starts), doc_id))
-                columns[3].append(starts)
-                columns[4].append(edges)
+                columns[3].append(np.full(len(starts), key))
+                columns[4].append(starts)
+                columns[5].append(edges)
             if columns[1]:
-                numbers = [pa.array(np.concatenate(columns[i]).astype(t)) for i, t in ((0, "i8"), (2, "i8"), (3, "i4"), (4, "i4"))]
+                numbers = [pa.array(np.concatenate(columns[i]).astype(t)) for i, t in ((0, "i8"), (2, "i8"), (3, "i8"), (4, "i4"), (5, "i4"))]
                 numbers.insert(1, pa.array(columns[1], pa.binary()))
-                yield pa.record_batch(numbers, ["anchor", "path", "doc_id", "start", "edges"])
+                yield pa.record_batch(numbers, ["anchor", "path", *KEY, "start", "edges"])
 
-    return docs.mapInArrow(run, "anchor long, path binary, doc_id long, start int, edges int")
+    return docs.mapInArrow(run, "anchor long, path binary, doc_id long, text_key long, start int, edges int")
 
 
 def spans_per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+    return spans.groupBy(KEY).agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
 
 
 def open_edges(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """Single edges of the given spans: edge (digest), doc_id, start."""
+    """Single edges of the given spans: edge (digest), doc_id, text_key, start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            for doc_id, text, found in zip(piece.column("doc_id").to_pylist(), texts(piece, "text"), piece.column("spans")):
+            for doc_id, key, text, found in zip(*(piece.column(c).to_pylist() for c in KEY), texts(piece, "text"), piece.column("spans")):
                 first, count = (found.values.field(i).to_numpy() for i in (0, 1))
                 starts = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 edges = pa.array(span_digests(text.split(), starts, np.full(len(starts), window)), pa.binary())
-                columns = [edges, pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype("i4"))]
-                yield pa.record_batch(columns, ["edge", "doc_id", "start"])
+                columns = [edges, *(pa.array(np.full(len(starts), x)) for x in (doc_id, key)), pa.array(starts.astype("i4"))]
+                yield pa.record_batch(columns, ["edge", *KEY, "start"])
 
-    return docs.join(spans_per_document(spans), "doc_id").mapInArrow(run, "edge binary, doc_id long, start int")
+    rows = docs.dropDuplicates(KEY).join(spans_per_document(spans), KEY).select(*KEY, "text", "spans")
+    return rows.mapInArrow(run, "edge binary, doc_id long, text_key long, start int")
 
 
 def repeated_spans(
@@ -92,13 +97,13 @@ def repeated_spans(
 ) -> DataFrame:
     """Where documents repeat ``window`` or more words of a document with a smaller id.
 
-    Returns doc_id, start and edges: each of the ``edges`` word runs of length ``window``
+    Returns doc_id, text_key (XXH64 of the text), start and edges: each of the ``edges`` word runs of length ``window``
     beginning at word ``start`` and after also begins in a smaller document. Spans of one
     document may touch or overlap. Repeats within one document do not count. Null, empty
-    and short texts have none, rows without an id take no part, and rows that share an id
-    count as one document. ``anchor`` is the length of the anchors and changes no result.
+    and short texts have none, and rows without an id take no part. Rows that share an id are
+    each compared with smaller ids, never with each other. ``anchor`` is the length of the anchors and changes no result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where("doc_id is not null")
     found = staged(paths(rows, window, anchor), "paths")
     first = found.groupBy("anchor", "path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     first = staged(first, "first-documents")
@@ -106,13 +111,13 @@ def repeated_spans(
     known = first.join(branches.select("anchor", F.lit(True).alias("branch")), "anchor", "left")
     known = known.where("branch or first < last").select("anchor", "path", "first", "branch")
     marked = found.join(known, ["anchor", "path"]).where("branch or doc_id > first")
-    marked = staged(marked.select("doc_id", "start", "edges", (F.col("doc_id") > F.col("first")).alias("whole")), "marked")
+    marked = staged(marked.select(*KEY, "start", "edges", (F.col("doc_id") > F.col("first")).alias("whole")), "marked")
 
     edges = staged(open_edges(rows, marked.where("not whole"), window), "edges")
     owners = edges.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     owners = staged(owners, "edge-owners")  # read anew, so that the join below can split an edge with very many rows
-    single = edges.join(owners, "edge").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("edges"))
-    return marked.where("whole").select("doc_id", "start", "edges").union(single)
+    single = edges.join(owners, "edge").where("doc_id > first").select(*KEY, "start", F.lit(1).alias("edges"))
+    return marked.where("whole").select(*KEY, "start", "edges").union(single)
 
 
 def cut(text: bytes, spans: pa.Scalar, window: int) -> tuple[bytes, int, int]:
@@ -133,11 +138,14 @@ def cut(text: bytes, spans: pa.Scalar, window: int) -> tuple[bytes, int, int]:
     return b"".join(text[a:b] for a, b in zip(at[::2], at[1::2])), len(begins), int(gone.sum())
 
 
-def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut from the text, plus n_words (before) and n_removed.
+def without_repeats(
+    docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text", counts: tuple[str, str] = ("n_words", "n_removed")
+) -> DataFrame:
+    """``docs`` with repeated passages cut from the text, plus the number of words before and of those removed.
 
-    The first document holding a passage keeps it. All rows stay, also one that loses all
-    its words. A null text stays null. See :func:`repeated_spans` for what counts.
+    ``counts`` names the two new columns; columns of the input with these names are
+    replaced. The first document holding a passage keeps it. All rows stay, also one that
+    loses all its words. A null text stays null. See :func:`repeated_spans` for what counts.
     """
 
     def run(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -145,13 +153,13 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
         rows = ([cut(t, s, window) for t, s in zip(texts(p, "text"), p.column("spans"))] for p in pieces([batch], "text"))
         return pa.concat_arrays([pa.array([], CUT), *(pa.array(r, CUT) for r in rows)])
 
-    spans = spans_per_document(repeated_spans(docs, window, id_col=id_col, text_col=text_col))
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    kept = F.arrow_udf(run, "text string, n_words long, n_removed long")(F.col(text_col), F.col("_spans"))
-    rows = docs.join(spans, F.col(id_col) == F.col("_doc"), "left").withColumn("_kept", kept)
-    text = F.when(F.col(text_col).isNotNull(), F.col("_kept.text")).alias(text_col)
-    columns = [text if c == text_col else F.col(c) for c in docs.columns]
-    return rows.select(*columns, "_kept.n_words", "_kept.n_removed")
+    name = unused("own", docs)
+    own = F.col(name)
+    found = spans_per_document(repeated_spans(docs, window, id_col=id_col, text_col=text_col)).select(F.struct("*").alias(name))
+    rows = docs.join(found, (F.col(id_col) == own["doc_id"]) & (F.xxhash64(text_col) == own["text_key"]), "left")
+    rows = rows.withColumn(name, F.arrow_udf(run, "text string, n_words long, n_removed long")(F.col(text_col), own["spans"]))
+    text = F.when(F.col(text_col).isNotNull(), own["text"])
+    return rows.withColumns({text_col: text, counts[0]: own["n_words"], counts[1]: own["n_removed"]}).drop(name)
 
 
 CUT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])

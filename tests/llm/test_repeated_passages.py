@@ -58,12 +58,20 @@ def test_white_space_of_what_stays_is_kept(documents):
 
 def test_columns_with_clashing_names_and_null_ids(documents):
     passage = " ".join(f"p{i}" for i in range(60))
-    docs = documents([(1, passage), (2, passage), (None, passage), (3, None)]).withColumn("spans", F.lit(7)).withColumn("edges", F.lit(8))
+    docs = documents([(1, passage), (2, passage), (None, passage), (3, None)]).withColumns({c: F.lit(7) for c in ("spans", "own", "text_key", "n_words")}).withColumn("edges", F.lit(8))
     rows = {r.doc_id: r for r in without_repeats(docs).collect()}
-    assert rows[2].text == "" and rows[2].n_removed == 60 and rows[2].spans == 7 and rows[2].edges == 8
+    assert rows[2].text == "" and rows[2].n_removed == 60 and rows[2].spans == rows[2].own == rows[2].text_key == 7 and rows[2].edges == 8
     assert rows[None].text == passage and rows[3].text is None and rows[3].n_words == 0
 
 
+def test_different_texts_with_one_id(documents):
+    passage = " ".join(f"p{i}" for i in range(60))
+    other = " ".join(f"q{i}" for i in range(70))
+    docs = documents([(1, passage), (2, passage), (2, other), (2, "short"), (2, passage), (3, f"{other} end")])
+    rows = sorted((r.doc_id, r.text, r.n_removed) for r in without_repeats(docs).collect())
+    assert rows == [(1, passage, 0), (2, "", 60), (2, "", 60), (2, other, 0), (2, "short", 0), (3, "end", 70)]
+
+
 def test_empty_table(documents):
     assert repeated_spans(documents([])).collect() == []
     assert without_repeats(documents([])).collect() == []
