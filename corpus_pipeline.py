@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.columns import unused
 from eddy.llm.decontamination import clean_documents
 from eddy.llm.jobs import read
 from eddy.llm.mixing import mixed
@@ -21,7 +22,8 @@ from eddy.llm.staging import staged
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely good than poor or toxic, by a model of the labelled ones."""
     model = fit(docs, label_grades(read(spark, tables_dir, "labels")), n_grades=3)
-    return graded(docs, model, result="_rating").where(F.col("_rating.tails")[1] >= 0.5).select(docs.columns)
+    rating = unused("rating", docs)
+    return graded(docs, model, result=rating).where(F.col(rating)["tails"][1] >= 0.5).drop(rating)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without passages of 50 words or more that an earlier document holds; n_chars follows the text."""
-    kept = without_repeats(docs, window=50)
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    before, gone = unused("words_before", docs), unused("words_gone", docs)
+    kept = without_repeats(docs, window=50, counts=(before, gone))
+    return kept.withColumn("n_chars", F.when(F.col(gone) > 0, F.length("text")).otherwise(F.col("n_chars"))).drop(before, gone)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
