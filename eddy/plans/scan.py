@@ -6,7 +6,8 @@ whole table. This plan keeps the running frame but bounds what one task sees:
 
 1. ``assign_segments`` counts rows per key. Keys above ``segment_rows`` (and
    the keyless case, always) are cut into order ranges holding about
-   ``segment_rows`` rows each; every other key stays one segment. The table of
+   ``segment_rows`` rows each, between quantiles of the order column, so neither
+   outliers nor bursts crowd a range; every other key stays one segment. The table of
    cut keys has at most ``rows / segment_rows`` entries, so broadcasting it is
    safe by construction.
 2. ``running`` computes the frame inside each (key, segment) partition, takes
@@ -56,51 +57,70 @@ def segment_rows_setting(df: DataFrame, segment_rows: int | None = None) -> int:
     return int(value) if value else DEFAULT_SEGMENT_ROWS
 
 
+def range_number(order: Column, bounds: Column, quantiles: int, ranges: Column) -> Column:
+    """Which of ``ranges`` ranges with about equally many rows holds ``order``; equal values share one.
+
+    ``bounds`` has the ``quantiles + 1`` evenly spaced quantiles of the order column, a
+    power of two plus one. Fewer ranges join neighbouring quantiles; more ranges cut the
+    space between two of them into equal parts.
+    """
+    # A binary search whose position is a lambda variable, so the expression stays small.
+    halves = F.array(*[F.lit(quantiles >> i) for i in range(1, quantiles.bit_length())])
+    found = F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= order, at + step).otherwise(at))
+    parts = F.ceil(ranges / quantiles)
+
+    def numbered(at: Column) -> Column:
+        low, high = F.get(bounds, at), F.get(bounds, at + 1)
+        inside = F.floor((order - low).cast("double") / (high - low + 1).cast("double") * parts)
+        inside = F.greatest(F.least(inside, parts - 1), F.lit(0))
+        return F.when(parts > 1, at * parts + inside).otherwise(F.floor(at * ranges / quantiles)).cast("long")
+
+    return F.transform(F.array(found), numbered)[0]
+
+
+#: Quantiles that ranges of a whole table start from, and those of a single key.
+TABLE_QUANTILES, KEY_QUANTILES = 256, 32
+
+
+def _quantiles(order: Column, n: int) -> Column:
+    return F.percentile_approx(order, [i / n for i in range(n + 1)], 20 * n)
+
+
 def assign_segments(
     df: DataFrame,
     keys: list[str],
     order: str,
     segment_rows: int | None = None,
     min_segments: int = 1,
-    robust: bool = False,
 ) -> DataFrame:
     """Add ``_seg`` and ``_hot``: the order range of the row within its key.
 
     With ``keys`` empty the whole table is one sequence and is always cut, into
-    at least ``min_segments`` ranges. ``robust`` sizes keyless ranges from the
-    0.1% and 99.9% quantiles of ``order`` instead of its extremes, for columns
-    with far outliers; outlying rows then form a few extra segments. Ranges within
-    a key are always sized so, and the rows outside form one range on each side.
+    about ``min_segments`` ranges at least.
     """
     rows = segment_rows_setting(df, segment_rows)
-    o = F.col(order)
+    o = F.col(order).cast("long")
     if not keys:
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi"))
-        if robust:
-            q = F.percentile_approx(o, [0.001, 0.999], 10000)
-            stats = df.agg(
-                F.count(F.lit(1)).alias("n"), q[0].alias("lo"), q[1].alias("hi")
-            )
-        n_seg = F.greatest(F.ceil(F.col("n") / F.lit(rows)), F.lit(min_segments))
-        width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / n_seg), F.lit(1)).cast("long")
-        # One scalar subquery; Spark evaluates it once and reuses the result.
-        s = stats.select(F.struct(F.col("lo").cast("long").alias("lo"), width.alias("w"))).scalar()
-        return df.withColumn(SEG, F.floor((o - s["lo"]) / s["w"]).cast("long")).withColumn(HOT, F.lit(True))
+        stats = df.agg(
+            F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows)), F.lit(min_segments)).alias("n"),
+            _quantiles(o, TABLE_QUANTILES).alias("q"),
+        )
+        # One scalar subquery; Spark evaluates it once and reuses the result. Lambdas read it as columns.
+        s = stats.select(F.struct("n", "q")).scalar()
+        number = range_number(o, F.col("_q"), TABLE_QUANTILES, F.col("_n"))
+        return df.withColumns({"_q": s["q"], "_n": s["n"]}).withColumns({SEG: number, HOT: F.lit(True)}).drop("_q", "_n")
 
     # At most rows / segment_rows keys qualify, so both tables are small by construction.
     large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(max(rows, 1)))
-    ends = F.percentile_approx(o, [0.001, 0.999], 10000)
-    hot = (
-        df.select(*keys, order).join(F.broadcast(large), on=keys).groupBy(*keys)
-        .agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows)), F.lit(min_segments)).alias("_n"), ends.alias("_ends"))
-        .select(*keys, "_n", F.col("_ends")[0].alias("_lo"), F.ceil((F.col("_ends")[1] - F.col("_ends")[0] + 1) / F.col("_n")).alias("_w"))
+    hot = df.select(*keys, order).join(F.broadcast(large), on=keys).groupBy(*keys).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows)), F.lit(min_segments)).alias("_n"), _quantiles(o, KEY_QUANTILES).alias("_q")
     )
-    number = F.greatest(F.least(F.floor((o - F.col("_lo")) / F.col("_w")), F.col("_n")), F.lit(-1))
+    number = range_number(o, F.col("_q"), KEY_QUANTILES, F.col("_n"))
     return (
         df.join(F.broadcast(hot), on=keys, how="left")
-        .withColumn(SEG, F.when(F.col("_w").isNull(), F.lit(0)).otherwise(number).cast("long"))
-        .withColumn(HOT, F.col("_w").isNotNull())
-        .drop("_n", "_lo", "_w")
+        .withColumn(SEG, F.when(F.col("_q").isNull(), F.lit(0)).otherwise(number).cast("long"))
+        .withColumn(HOT, F.col("_q").isNotNull())
+        .drop("_n", "_q")
     )
 
 
