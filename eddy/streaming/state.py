@@ -26,23 +26,36 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """Newest committed attempt folder per batch id under ``root`` (a folder listing only)."""
+def _attempts(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str, str]]:
+    """Batch id, attempt and folder of every attempt under ``root``, newest first (one folder listing)."""
     jpath, fs = _fs(spark, root)
     if not fs.exists(jpath):
-        return {}
-    best: dict[int, tuple[str, str]] = {}
+        return []
+    found = []
     for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        head, _, attempt = name.partition("-")
-        if not head.startswith(prefix) or not head[len(prefix):].isdigit() or not attempt:
-            continue
-        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        head, _, attempt = status.getPath().getName().partition("-")
+        if head.startswith(prefix) and head[len(prefix):].isdigit() and attempt:
+            found.append((int(head[len(prefix):]), attempt, status.getPath().toString()))
+    return sorted(found, reverse=True)
+
+
+def _committed(
+    spark: SparkSession, root: str, prefix: str, before: int | None = None, after: int | None = None, newest: bool = False
+) -> dict[int, str]:
+    """Newest committed attempt folder per batch between ``after`` and ``before``, or of the ``newest`` such batch alone.
+
+    Only the attempts that are asked for are looked up in the file system.
+    """
+    best: dict[int, str] = {}
+    for batch, _, path in _attempts(spark, root, prefix):
+        if batch in best or (before is not None and batch >= before) or (after is not None and batch <= after):
             continue
-        batch = int(head[len(prefix):])
-        if batch not in best or attempt > best[batch][0]:
-            best[batch] = (attempt, status.getPath().toString())
-    return {b: p for b, (_, p) in best.items()}
+        done, fs = _fs(spark, f"{path}/_SUCCESS")
+        if fs.exists(done):
+            best[batch] = path
+            if newest:
+                break
+    return best
 
 
 def _attempt() -> str:
@@ -73,20 +86,14 @@ class BatchTable:
         return spark.read.schema(self.stored).parquet(*paths)
 
     def read(self, spark: SparkSession, before: int | None = None, after: int | None = None) -> DataFrame:
-        batches = _committed(spark, self.root, "b")
-        paths = [
-            p for b, p in sorted(batches.items())
-            if (before is None or b < before) and (after is None or b > after)
-        ]
-        return self._read_paths(spark, paths)
+        batches = _committed(spark, self.root, "b", before, after)
+        return self._read_paths(spark, [p for _, p in sorted(batches.items())])
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         return self.read(spark, before).drop(BATCH)
 
     def _newest_snapshot(self, spark: SparkSession, before: int | None) -> tuple[int, str] | None:
-        snaps = _committed(spark, self.snapshots, "s")
-        ids = [b for b in snaps if before is None or b < before]
-        return (max(ids), snaps[max(ids)]) if ids else None
+        return next(iter(_committed(spark, self.snapshots, "s", before, newest=True).items()), None)
 
     def latest(self, spark: SparkSession, keys: list[str], before: int | None = None) -> DataFrame:
         """The most recent row per key: the current content of an upserted table.
@@ -118,10 +125,8 @@ class BatchTable:
 
     def last_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of the newest batch: the snapshot a batch left behind."""
-        batches = [b for b in _committed(spark, self.root, "b") if before is None or b < before]
-        if not batches:
-            return spark.createDataFrame([], self.schema)
-        return self.read(spark, before=max(batches) + 1, after=max(batches) - 1).drop(BATCH)
+        newest = _committed(spark, self.root, "b", before, newest=True)
+        return self._read_paths(spark, list(newest.values())).drop(BATCH)
 
 
 def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
