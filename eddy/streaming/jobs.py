@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.functions import steps
 from eddy.functions.scalars import words
-from eddy.operators import count_windows as cw
 from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions
 from eddy.plans.firing import attach_fired_watermark
 from eddy.plans.watermark import MAX_AFTER, MAX_BEFORE, per_row_watermark
+from eddy.streaming.stateful import stateful_map_stream
 from eddy.streaming.state import BATCH, BatchTable, run_to_end
 
 L, S, I = T.LongType(), T.StringType(), T.IntegerType()
@@ -30,10 +31,6 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def _combine_sum(carry, local):
-    return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
-
-
 # Stateless: file sink
 
 
@@ -154,61 +151,31 @@ def session_text_stream(keystrokes: DataFrame, out: str, checkpoint: str) -> Non
 
 
 RUNNING = _schema(("seq", L), ("key", S), ("running_sum", L))
-TOTALS_STATE = _schema(("key", S), ("total", L))
 
 
 def rolling_sum_stream(tallies: DataFrame, out: str, checkpoint: str) -> None:
-    """One output row per arriving row; each key's total is carried between batches."""
-    output, state = BatchTable(f"{out}/rows", RUNNING), BatchTable(f"{checkpoint}/totals", TOTALS_STATE)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        local = keyed.rolling_sum(keyed.valid_keyed(batch), out="_local")
-        carry = state.latest(spark, ["key"], before=batch_id).withColumnRenamed("total", "_carry")
-        res = local.join(carry, "key", "left").withColumn("running_sum", _combine_sum(F.col("_carry"), F.col("_local")))
-        res = res.select("seq", "key", "running_sum").persist()
-        output.write(res, batch_id)
-        last = res.groupBy("key").agg(F.max_by("running_sum", "seq").alias("total"))
-        state.write(last, batch_id)
-        state.compact(spark, ["key"], batch_id)
-        res.unpersist()
-
-    run_to_end(tallies.writeStream.foreachBatch(handle), checkpoint)
+    """One output row per arriving row, with its key's total so far."""
+    sums = stateful_map_stream(keyed.valid_keyed(tallies), steps.running_sum, RUNNING, steps.RUNNING_SUM_STATE)
+    run_to_end(sums.writeStream.format("parquet").option("path", out), checkpoint)
 
 
 WINDOW_SUMS = _schema(("key", S), ("window_no", L), ("sum", L))
-PENDING = T.ArrayType(T.StructType([T.StructField("seq", L), T.StructField("value", I)]))
-COUNT_STATE = _schema(("key", S), ("windows", L), ("pending", PENDING))
 
 
 def count_window_stream(tallies: DataFrame, out: str, checkpoint: str, size: int = 3) -> None:
-    """Window sums emitted when a key's window completes; pending rows and window count carried."""
-    output, state = BatchTable(f"{out}/windows", WINDOW_SUMS), BatchTable(f"{checkpoint}/pending", COUNT_STATE)
+    """Window sums, emitted when a key's window completes."""
+    sums = stateful_map_stream(keyed.valid_keyed(tallies), steps.count_window_sum(size), WINDOW_SUMS, steps.COUNT_WINDOW_STATE)
+    run_to_end(sums.writeStream.format("parquet").option("path", out), checkpoint)
+
+
+ALERTS = _schema(("seq", L), ("key", S), ("value", I), ("earlier", L), ("mean", T.DoubleType()), ("deviation", T.DoubleType()))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = keyed.valid_keyed(batch).select("key", "seq", "value")
-        st = state.latest(spark, ["key"], before=batch_id).join(new.select("key").distinct(), "key", "left_semi")
-        held = st.select("key", F.explode("pending").alias("p")).select("key", "p.seq", "p.value")
-        allrows = new.unionByName(held)
-        n = cw.number_rows(allrows, with_total=True).join(st.select("key", "windows"), "key", "left")
-        n = n.withColumn("_base", F.coalesce("windows", F.lit(0))).persist()
-        full = F.floor(F.col("key_rows") / size) * size
-        done = n.where(F.col("rn") <= full).withColumn(
-            "window_no", F.col("_base") + F.floor((F.col("rn") - 1) / size).cast("long")
-        )
-        output.write(done.groupBy("key", "window_no").agg(F.sum(F.col("value").cast("long")).alias("sum")), batch_id)
-        new_state = n.groupBy("key").agg(
-            (F.first("_base") + F.floor(F.first("key_rows") / size)).cast("long").alias("windows"),
-            F.array_sort(
-                F.collect_list(F.when(F.col("rn") > full, F.struct(F.col("seq"), F.col("value"))))
-            ).alias("pending"),
-        )
-        state.write(new_state, batch_id)
-        state.compact(spark, ["key"], batch_id)
-        n.unpersist()
 
-    run_to_end(tallies.writeStream.foreachBatch(handle), checkpoint)
+def outlier_alerts_stream(readings: DataFrame, out: str, checkpoint: str) -> None:
+    """Readings more than three standard deviations from what their key delivered before."""
+    valid = ingest.valid_rows(readings).select("seq", "key", "value")
+    alerts = stateful_map_stream(valid, steps.outlier(), ALERTS, steps.OUTLIER_STATE)
+    run_to_end(alerts.writeStream.format("parquet").option("path", out), checkpoint)
 
 
 PAIRS = _schema(("key", S), ("left_seq", L), ("right_seq", L), ("joined", S))
