@@ -5,6 +5,10 @@ frequent words are part of the model that all tasks receive, which has a fixed s
 Those of all other words, the rare ones, stay spread over the cluster: after each pass,
 every block of texts sends what it expects of its rare words to the tasks that add them
 up by word, and gets back the sums over all blocks.
+
+Training cuts texts of over 256 tokens into pieces, each starting from the states usual in
+the middle of a text; the step from one piece to the next is not counted. Scoring always
+follows a whole text.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.staging import staged
+from eddy.llm.packing import packed, packed_rising, unpacked, unpacked_rising
+from eddy.llm.staging import removed, staged, stored
 from eddy.llm.words import pieces, texts
 
 #: The token after a text's last word; a space cannot be part of a word.
@@ -29,6 +34,10 @@ END = b" "
 STRETCH = 256
 #: Weight of a rare word's overall share beside its share in a state, so that few occurrences do not tie it to one.
 EVEN = 0.2
+#: Expected occurrences are counted in such parts of one.
+PART = 256
+#: Frequent words whose counts travel together from the tasks that expect them.
+TOGETHER = 64
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -125,12 +134,25 @@ def stretches(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, np.minimum(STRETCH, lengths[text] - number * STRETCH), number == 0
 
 
-def packed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+def rare_shares(sums: np.ndarray, seen: np.ndarray, totals: np.ndarray, inside: float, count: int) -> np.ndarray:
+    """Probability of each rare word in every state, given that some rare word comes.
+
+    ``sums`` has the expected occurrences per word and state, ``totals`` their sums over all
+    ``count`` rare words; ``seen`` has the occurrences in training and ``inside`` their sum.
+    Every word gets 0.1 on top, and so does a single unseen one; with it, each state's
+    probabilities add up to one.
+    """
+    free = 0.1 * (count + 1)
+    return (1 - EVEN) * (sums + 0.1) / (totals + free) + EVEN * (seen[:, None] + 0.1) / (inside + free)
 
 
-def unpacked(data: bytes, kind: str, count: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+@dataclass
+class Rare:
+    """What a pass found out about all rare words together."""
+
+    totals: np.ndarray
+    inside: float
+    count: int
 
 
 @dataclass
@@ -143,41 +165,41 @@ class Block:
     tokens: np.ndarray
     words: np.ndarray  # hashes of the rare words, those of one part together
     seen: np.ndarray  # how often each rare word occurs in training
-    leaning: np.ndarray  # a rare word's share in each state, relative to its overall share
+    shares: np.ndarray  # a rare word's probability in each state, given that a rare word comes
 
     @classmethod
-    def all(cls, batches: Iterator[pa.RecordBatch], states: int) -> Iterator[tuple[Block, dict]]:
+    def all(cls, batches: Iterator[pa.RecordBatch], states: int, rare: Rare | None = None) -> Iterator[tuple[Block, dict]]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 lengths, n = np.array(row["lengths"], np.int64), row["n_words"]
-                answers = row.get("answers") or []
-                seen = [unpacked(a["seen"], "i8", a["n"]) for a in answers]
-                leaning = [unpacked(a["leaning"], "f2", a["n"] * states) for a in answers]
+                seen, shares = np.zeros(n, np.int64), np.ones((n, states))  # before the first pass, all states treat rare words alike
+                if rare:
+                    answers = row.get("answers") or []
+                    seen = np.concatenate([seen[:0], *(unpacked(a["seen"], a["n"]) for a in answers)])
+                    sums = np.concatenate([np.zeros((0, states)), *(unpacked(a["sums"], a["n"], states) / PART for a in answers)])
+                    shares = rare_shares(sums, seen, rare.totals, rare.inside, rare.count)
                 yield cls(
-                    row["block"], lengths, np.array(row["held_out"], bool), unpacked(row["tokens"], "i4", int(lengths.sum())),
-                    unpacked(row["words"], "u8", n), np.concatenate(seen) if seen else np.zeros(n, np.int64),
-                    np.concatenate(leaning).reshape(n, states).astype(np.float64) if leaning else np.ones((n, states)),
+                    row["block"], lengths, np.array(row["held_out"], bool), unpacked(row["tokens"], int(lengths.sum())),
+                    unpacked_rising(row["words"], n), seen, shares,
                 ), row
 
     def model(self, model: Model) -> Model:
         """The model with an emission row for each rare word of this block in place of the common one."""
-        return Model(model.start, model.move, np.concatenate([model.emit[:-1], model.emit[-1] * self.leaning]))
+        return Model(model.start, model.move, np.concatenate([model.emit[:-1], model.emit[-1] * self.shares]))
 
 
-def train_once(blocks: DataFrame, model: Model, usual: np.ndarray, parts: int) -> tuple[Model, DataFrame]:
-    """One Baum-Welch pass. Returns the new model and, by block, what all blocks together expect of its rare words."""
-    context, states, frequent = blocks.sparkSession.sparkContext, len(model.start), len(usual) - 1
-    sent = context.broadcast(model)
-    names = [f"s{k}" for k in range(states)]
-    schema = "part int, block long, words binary, seen binary, sums binary, most double, at long, " + ", ".join(f"{n} double" for n in names)
-    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.int64(), *[pa.float64()] * states]
-    titles = ["part", "block", "words", "seen", "sums", "most", "at", *names]
+def expected_counts(blocks: DataFrame, model: Model, rare: Rare | None, frequent: int, parts: int) -> DataFrame:
+    """What a pass expects, packed: rare words by part and block, everything else in parts below zero."""
+    states, sent = len(model.start), blocks.sparkSession.sparkContext.broadcast((model, rare))
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["part", "block", "n", "words", "seen", "sums"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + states + len(usual), states))
-        for block, _ in Block.all(batches, states):
-            found = Expected(block.model(sent.value))
+        model, rare = sent.value
+        total = np.zeros((1 + states + frequent + 1, states))
+        for block, _ in Block.all(batches, states, rare):
+            found = Expected(block.model(model))
             starts, sizes, opens = stretches(block.lengths)
             text = np.repeat(np.arange(len(block.lengths)), -(-block.lengths // STRETCH))
             order = np.argsort(sizes, kind="stable")
@@ -190,45 +212,55 @@ def train_once(blocks: DataFrame, model: Model, usual: np.ndarray, parts: int) -
             if len(own):
                 learnt = block.tokens[np.repeat(~block.held_out, block.lengths)]
                 seen = np.bincount(learnt[learnt >= frequent] - frequent, minlength=len(own))
-                most = max(own.max(), 1e-9)
+                own = np.rint(PART * own).astype(np.int64)
                 part = (block.words % np.uint64(parts)).astype(np.int64)
                 cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-                rows = [
-                    (part[a], block.number, block.words[a:b].tobytes(), packed(seen[a:b].astype(np.int32)), packed((own[a:b] / most).astype(np.float16)), most)
-                    for a, b in zip(cuts, cuts[1:])
-                ]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-                yield pa.record_batch([*columns, *(pa.nulls(len(rows), k) for k in kinds[6:])], titles)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([*(pa.nulls(len(used), k) for k in kinds[:6]), pa.array(used), *(pa.array(total[used, k]) for k in range(states))], titles)
-
-    expected = staged(blocks.mapInArrow(run, schema), "expected")
-    table = expected.where("at is not null").groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    counts = np.zeros((1 + states + len(usual), states))
-    counts[table["at"].to_numpy(dtype=np.int64)] = table[names].to_numpy()
-    rare = counts[-1] / max(counts[-1].sum(), 1e-9) + 1e-9  # how rare words in total are spread over the states
+                rows = [(part[a], block.number, b - a, packed_rising(block.words[a:b]), packed(seen[a:b]), packed(own[a:b])) for a, b in zip(cuts, cuts[1:])]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        if total.any():
+            total = np.rint(PART * total).astype(np.int64)
+            rows = [(-1 - i, None, len(total[a : a + TOGETHER]), None, None, packed(total[a : a + TOGETHER])) for i, a in enumerate(range(0, len(total), TOGETHER))]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return blocks.mapInArrow(run, "part int, block long, n int, words binary, seen binary, sums binary")
+
+
+def train_once(blocks: DataFrame, model: Model, rare: Rare | None, usual: np.ndarray, parts: int, inside: float, count: int) -> tuple[Model, Rare, DataFrame, str]:
+    """One Baum-Welch pass: the new model, the totals of rare words, and a stored table of their sums for each block."""
+    states, size = len(model.start), 1 + len(model.start) + len(usual)
+    names = ["part", "block", "n", "seen", "sums", "totals"]
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
 
     def add_up(asked: pa.Table) -> pa.Table:
-        words, own = np.unique(np.frombuffer(b"".join(asked["words"].to_pylist()), np.uint64), return_inverse=True)
-        lengths = [len(w) // 8 for w in asked["words"].to_pylist()]
-        whole = lambda name, kind, each: np.concatenate([unpacked(x, kind, n * each) for x, n in zip(asked[name].to_pylist(), lengths)])
-        seen = np.bincount(own, whole("seen", "i4", 1), len(words))
-        sums = whole("sums", "f2", states).reshape(-1, states)
-        scale = np.repeat(asked["most"].to_numpy(), lengths)
-        leaning = np.empty((len(words), states), np.float16)
-        for k in range(states):
-            share = (np.bincount(own, sums[:, k] * scale, len(words)) / rare[k] + 0.1) / (seen + 0.1)
-            leaning[:, k] = np.minimum((1 - EVEN) * share + EVEN, 6e4)
-        ends = np.cumsum(lengths)
-        cuts = [own[e - n : e] for e, n in zip(ends, lengths)]
-        answers = [[packed(seen[c].astype(np.int64)) for c in cuts], [packed(leaning[c]) for c in cuts]]
-        columns = [asked["block"], asked["part"], pa.array(lengths, pa.int32()), *(pa.array(a, pa.binary()) for a in answers)]
-        return pa.table(columns, ["block", "part", "n", "seen", "leaning"])
-
-    sums = expected.where("part is not null").select("part", "block", "words", "seen", "sums", "most")
-    answers = sums.groupBy("part").applyInArrow(add_up, "block long, part int, n int, seen binary, leaning binary")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "seen", "leaning"))).alias("answers"))
-    return Model.of(counts[0], counts[1 : 1 + states], counts[1 + states :], usual), answers
+        part, given, lengths = asked["part"][0].as_py(), asked["sums"].to_pylist(), asked["n"].to_pylist()
+        if part < 0:
+            rows = [(part, None, None, None, None, sum(unpacked(x, n * states) for x, n in zip(given, lengths)) / PART)]
+        else:
+            lists = map(unpacked_rising, asked["words"].to_pylist(), lengths)
+            words, own = np.unique(np.concatenate(list(lists)), return_inverse=True)
+            seen, sums = np.zeros(len(words), np.int64), np.zeros((len(words), states), np.int64)
+            places = [own[end - n : end] for end, n in zip(np.cumsum(lengths), lengths)]
+            for at, times, some in zip(places, asked["seen"].to_pylist(), given):  # a block names each word once
+                seen[at] += unpacked(times, len(at))
+                sums[at] += unpacked(some, len(at), states)
+            rows = [(part, b, len(at), packed(seen[at]), packed(sums[at]), None) for b, at in zip(asked["block"].to_pylist(), places)]
+            rows.append((part, None, None, None, None, sums.sum(axis=0) / PART))
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    found = expected_counts(blocks, model, rare, len(usual) - 1, parts).groupBy("part").applyInArrow(
+        add_up, "part int, block long, n int, seen binary, sums binary, totals array<double>"
+    )
+    found, path = stored(found, "expected")
+    counts = np.zeros((size, states))
+    for r in found.where("part < 0").select("part", "totals").collect():  # the model's own size
+        at = (-1 - r.part) * TOGETHER
+        counts[at : at + TOGETHER] = np.reshape(r.totals, (-1, states))
+    sums = found.where("part >= 0 and block is null").select(F.posexplode("totals").alias("state", "sum")).groupBy("state").agg(F.sum("sum").alias("sum"))
+    totals = np.zeros(states)
+    for r in sums.collect():
+        totals[r.state] = r["sum"]
+    answers = found.where("block is not null").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "seen", "sums"))).alias("answers"))
+    return Model.of(counts[0], counts[1 : 1 + states], counts[1 + states :], usual), Rare(totals, inside, count), answers, path
 
 
 def first_model(blocks: DataFrame, usual: np.ndarray, states: int, common: int = 512) -> Model:
@@ -290,7 +322,8 @@ def scored(
     base_score (independent tokens, with 0.1 added to every count and one unseen word) and
     score (the hidden Markov model). A null text is an empty one: an end alone. At most
     ``words`` words have their emissions in the model that every task holds; the other
-    words' emissions are looked up for each block of texts.
+    words' emissions are looked up for each block of texts. Rows without an id are scored
+    like all others, and repeated rows count and are scored once each.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(
@@ -301,8 +334,9 @@ def scored(
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, words)
     own = np.array([r.n for r in top], np.float64)
-    inside = n - own.sum() + 0.1 * (v - len(top) + 1)  # weight of all rare words and the unseen one
-    usual = np.append(own + 0.1, inside) / (n + 0.1 * (v + 1))
+    inside, count = float(n - own.sum()), v - len(top)  # occurrences and number of the rare words
+    share = inside + 0.1 * (count + 1)  # with the unseen one
+    usual = np.append(own + 0.1, share) / (n + 0.1 * (v + 1))
     ids = context.broadcast({bytes(r.word): i for i, r in enumerate(top)})
 
     parts = 64 + int(n - own.sum()) // 1_000_000
@@ -320,7 +354,7 @@ def scored(
             places = np.arange(len(known) + len(rare), dtype=np.int32)
             places[len(known) + order] = len(known) + np.arange(len(rare))
             lists = [pa.array([piece.column(c).to_pylist()], pa.list_(k)) for c, k in (("doc_id", pa.int64()), ("held_out", pa.bool_()))]
-            packs = [pa.array([packed(x)], pa.binary()) for x in (places[tokens], hashes[order])]
+            packs = [pa.array([x], pa.binary()) for x in (packed(places[tokens]), packed_rising(hashes[order]))]
             yield pa.record_batch(
                 [piece.column("block").slice(0, 1), *lists, pa.array([lengths], pa.list_(pa.int32())), *packs, pa.array([len(rare)], pa.int32())],
                 ["block", "doc_id", "held_out", "lengths", "tokens", "words", "n_words"],
@@ -331,23 +365,24 @@ def scored(
     )
     # Stored by block, so that only the answers about rare words move in each pass.
     blocks = blocks.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block").persist(StorageLevel.DISK_ONLY)
-    model, asked = first_model(blocks, usual, states), blocks
+    model, rare, asked, used = first_model(blocks, usual, states), None, blocks, None
     for _ in range(passes):
-        model, answers = train_once(asked, model, usual, parts)
-        asked = blocks.join(answers, "block", "left")
-    sent, logs = context.broadcast(model), np.log10(usual)
+        model, rare, answers, path = train_once(asked, model, rare, usual, parts, inside, count)
+        if used:
+            removed(docs, used)
+        asked, used = blocks.join(answers, "block", "left"), path
+    sent, logs = context.broadcast((model, rare)), np.log10(usual)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, row in Block.all(batches, states):
+        model, rare = sent.value
+        for block, row in Block.all(batches, states, rare):
             starts, frequent = np.cumsum(block.lengths) - block.lengths, len(usual) - 1
-            within = np.concatenate([np.zeros(frequent), np.log10((block.seen + 0.1) / inside)])
+            words = np.concatenate([logs[:-1], logs[-1] + np.log10((block.seen + 0.1) / share)])
             known = np.concatenate([np.ones(frequent, np.int64), block.seen > 0])
-            base = np.add.reduceat(logs[np.minimum(block.tokens, frequent)], starts)
-            # Within the rare words, a word has its smoothed share; one that training lacks has that of the unseen one.
-            part = np.add.reduceat(within[block.tokens], starts)
-            full = block.model(sent.value).log10_likelihood(block.tokens, starts, block.lengths) + part
+            full = block.model(model).log10_likelihood(block.tokens, starts, block.lengths)
             columns = [pa.array(row["doc_id"], pa.int64()), pa.array(row["held_out"], pa.bool_())]
-            numbers = (block.lengths, np.add.reduceat(known[block.tokens], starts), np.full(len(starts), n), base + part, full)
+            sums = (np.add.reduceat(x[block.tokens], starts) for x in (known, words))
+            numbers = (block.lengths, next(sums), np.full(len(starts), n), next(sums), full)
             yield pa.record_batch([*columns, *map(pa.array, numbers)], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -356,4 +391,6 @@ def scored(
         "scores",
     )
     blocks.unpersist()
+    if used:
+        removed(docs, used)
     return result

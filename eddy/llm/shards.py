@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.inner_products import whole_vector
+from eddy.llm.packing import packed, unpacked
 from eddy.llm.staging import staged
 
 #: Vectors of one chunk.
@@ -30,19 +31,6 @@ CHUNK = 4096
 LARGEST = 1 << 27
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Integers in the narrowest type that holds them, compressed; the first byte tells the type's size."""
-    kind = next(t for t in ("i1", "i2", "i4", "i8") if not values.size or (np.iinfo(t).min <= values.min() and values.max() <= np.iinfo(t).max))
-    return kind[1].encode() + pa.compress(np.ascontiguousarray(values, kind).tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, shape: tuple[int, int]) -> np.ndarray:
-    """The integers of ``packed`` as 64-bit numbers of the given shape."""
-    kind = f"i{data[:1].decode()}"
-    flat = pa.decompress(data[1:], shape[0] * shape[1] * np.dtype(kind).itemsize, codec="zstd", asbytes=True)
-    return np.frombuffer(flat, kind).astype(np.int64).reshape(shape)
-
-
 def cut(vectors: DataFrame, size: int, width: int) -> DataFrame:
     """Shards of ``vectors(at, id, v)``: chunk, shard, n, data (n rows of the shard's columns) and, in shard 0, the ids."""
 
@@ -68,13 +56,13 @@ def assigned(shards: DataFrame, slices: DataFrame, clusters: int) -> DataFrame:
         for batch in batches:
             for chunk, n, data, centres in zip(*(c.to_pylist() for c in batch.columns)):
                 middle = np.frombuffer(centres, np.int64).reshape(clusters, -1)
-                own = unpacked(data, (n, middle.shape[1]))
+                own = unpacked(data, n, middle.shape[1])
                 apart = np.stack([((own - c) ** 2).sum(axis=1) for c in middle], axis=1)
                 yield pa.record_batch([pa.array([chunk]), pa.array([n], pa.int32()), pa.array([packed(apart)])], ["chunk", "n", "apart"])
 
     def nearest(parts: pa.Table) -> pa.Table:
         shape = parts["n"][0].as_py(), clusters
-        apart = sum(unpacked(x, shape) for x in parts["apart"].to_pylist())
+        apart = sum(unpacked(x, *shape) for x in parts["apart"].to_pylist())
         own = apart.argmin(axis=1)
         columns = [[own.astype(np.int32)], [apart[np.arange(len(own)), own]]]
         return pa.table([parts["chunk"][:1], *(pa.array(c) for c in columns)], ["chunk", "cluster", "distance"])
@@ -93,7 +81,7 @@ def moved(shards: DataFrame, choices: DataFrame, slices: DataFrame, clusters: in
             for i, (shard, n, data, width) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:4]))):
                 own = batch.column("cluster")[i].values.to_numpy()
                 total = sums.setdefault(shard, np.zeros((clusters, width + 1), np.int64))
-                np.add.at(total, own, np.column_stack([unpacked(data, (n, width)), np.ones(n, np.int64)]))
+                np.add.at(total, own, np.column_stack([unpacked(data, n, width), np.ones(n, np.int64)]))
         columns = [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())]
         yield pa.record_batch(columns, ["shard", "sums"])
 

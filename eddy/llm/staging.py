@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from eddy.session import checkpoint_root
 
 
+#: Frees a write's shuffle files as soon as its result is written; otherwise they stay until garbage is collected.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once under ``spark.checkpoint.dir``; returns a frame that reads the files, and their folder.
 
@@ -17,7 +21,12 @@ def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/eddy-staged/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     target, files = _folder(df, path)
     files.deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path), path

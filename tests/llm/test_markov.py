@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.llm.markov import Expected, Model, scored
+from eddy.llm.markov import Expected, Model, rare_shares, scored
 
 
 def random_model(states, tokens, seed=0):
@@ -70,6 +70,20 @@ def test_rare_words_belong_to_states(documents):
     assert rows[80].score - rows[80].base_score > rows[81].score - rows[81].base_score + 0.5
 
 
+def test_probabilities_of_rare_words_add_up_to_one():
+    rng = np.random.default_rng(1)
+    sums = rng.exponential(3, (500, 4)).astype(np.float16).astype(np.float64)
+    seen = rng.integers(0, 9, 500)
+    shares = rare_shares(np.vstack([sums, np.zeros(4)]), np.append(seen, 0), sums.sum(axis=0), float(seen.sum()), 500)
+    assert shares.sum(axis=0) == pytest.approx(np.ones(4), abs=1e-12)
+
+
+def test_repeated_rows_and_rows_without_an_id(documents):
+    docs = documents([(1, "a b a"), (1, "a b a"), (None, "a b a"), (None, None), (2, "c")])
+    rows = scored(docs, "doc_id = 2", states=2).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.held_out) for r in rows) == [(0, 1, False), (0, 4, False), (1, 4, False), (1, 4, False), (2, 2, True)]
+
+
 def test_empty_tables(documents):
     assert scored(documents([]), "false").collect() == []
     assert len(scored(documents(["a b"]), "true").collect()) == 1
