@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.accumulators import smoothed
+from eddy.operators import accumulators
 from eddy.operators import count_windows as cw
 from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions, text
@@ -242,6 +244,12 @@ def write_readings_ingest(spark: SparkSession, tables_dir: str, clean_path: str,
     write_table(split.where(F.col("reason").isNotNull()).select("seq", "key", "value", "ts_ms", "reason"), quarantine_path)
 
 
+def smoothed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After every valid reading, its key's exponentially smoothed value: 0.9 of the one before and 0.1 of its own."""
+    valid = ingest.valid_rows(read_table(spark, tables_dir, "readings")).select("seq", "key", "value")
+    return accumulators.rolling(valid, smoothed(0.1), drop_repeated=True)
+
+
 # Per-row watermark and event-time windows
 
 
