@@ -17,10 +17,10 @@ from eddy.functions.accumulators import smoothed
 from eddy.operators import accumulators
 from eddy.operators import count_windows as cw
 from eddy.operators import event_time as et
-from eddy.operators import ingest, keyed, pairing, rows, sessions, text
+from eddy.operators import ingest, keyed, pairing, rollup, rows, sessions, text
 from eddy.plans.lineage import cut
 from eddy.session import checkpoint_root
-from eddy.sources.sinks import write_labelled, write_table
+from eddy.sources.sinks import write_labelled, write_table, write_typed
 from eddy.sources.tables import read_table
 
 WINDOW_SIZE = 3
@@ -32,8 +32,10 @@ TUMBLE_MS = 5
 SLIDE_SIZE_MS, SLIDE_STEP_MS = 4, 2
 SESSION_GAP_MS = 5
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 HOUR_DELAY_MS = 600_000
 QUARTER_HOUR_MS = 900_000
+MARKER_KEY = "gw-0000"
 ACTIVITY_GAP_MS = 1_800_000
 
 
@@ -336,6 +338,29 @@ def hourly_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history")
 
 
+def write_marker_driven_hours(spark: SparkSession, tables_dir: str, totals_path: str, late_path: str, marker: str = MARKER_KEY) -> None:
+    """Hourly totals under a watermark that only readings of the key ``marker`` move, and the readings late for them."""
+    moves = F.when(F.col("key") == marker, F.col("ts_ms"))
+    wm = cut(et.watermarked_readings(read_table(spark, tables_dir, "readings"), HOUR_DELAY_MS, candidate=moves))
+    t = et.tumbling(wm, HOUR_MS)
+    totals = et.closed_totals(t, wm, HOUR_DELAY_MS)
+    write_table(totals.select("key", "window_start", "readings", "total", "closed_by"), totals_path)
+    write_table(et.late_output(t.where(F.col("late"))), late_path)
+
+
+def marker_driven_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals per key, each hour closed by a marker reading, after landing them and the late readings."""
+    out = f"{checkpoint_root(spark)}/marker-driven-hours-{uuid.uuid4().hex}"
+    write_marker_driven_hours(spark, tables_dir, f"{out}/totals", f"{out}/late")
+    return spark.read.parquet(f"{out}/totals")
+
+
+def hourly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every closed hour of a key with the key's best hour before it, and whether it sets a record."""
+    totals = cut(hourly_on_time_totals(spark, tables_dir).select("key", "window_start", "total"))
+    return et.with_best_before(totals).select("key", "window_start", "total", "best_start", "best_total", "is_record")
+
+
 def hourly_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and hour, the readings too late for the hourly totals."""
     t = et.tumbling(_watermarked(spark, tables_dir, HOUR_DELAY_MS), HOUR_MS)
@@ -488,3 +513,30 @@ def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every distinct word of the text feed."""
     return text.word_totals(read_table(spark, tables_dir, "text_lines"))
+
+
+# Roll-ups
+
+
+def write_activity_rollup(spark: SparkSession, tables_dir: str, summaries_path: str) -> DataFrame:
+    """Land mergeable hourly summaries of the log; return hourly and daily figures, both made from that table alone."""
+    clean = ingest.distinct_deliveries(ingest.valid_rows(read_table(spark, tables_dir, "readings")))
+    write_table(rollup.summaries(clean, HOUR_MS), summaries_path)
+    hours = spark.read.parquet(summaries_path)
+    return rollup.figures(hours, "hour").unionByName(rollup.figures(rollup.merged(hours, DAY_MS), "day"))
+
+
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, total, mean, active keys and quantiles of every hour and day of the log."""
+    return write_activity_rollup(spark, tables_dir, f"{checkpoint_root(spark)}/activity-hours-{uuid.uuid4().hex}")
+
+
+# Raw tags
+
+
+def typed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag parsed into the output it belongs to, after landing each output and their row counts in tables of their own."""
+    out = f"{checkpoint_root(spark)}/typed-tags-{uuid.uuid4().hex}"
+    parsed = rows.typed_tags(read_table(spark, tables_dir, "tags"))
+    write_typed(parsed, out, rows.TAG_OUTPUTS)
+    return spark.read.schema(parsed.schema).parquet(f"{out}/routed").select(parsed.columns)

@@ -11,11 +11,11 @@ aggregation. The watermark itself is a table-wide prefix maximum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.operators.ingest import valid_rows
-from eddy.plans.firing import attach_fired_watermark
+from eddy.plans.firing import attach_closing_row, attach_fired_watermark
 from eddy.plans.scan import Running, assign_segments, drop_scan_columns, running
 from eddy.plans.watermark import per_row_watermark
 
@@ -27,9 +27,11 @@ def floor_to(t: Column, step: int) -> Column:
     return t - F.pmod(t, F.lit(step))
 
 
-def watermarked_readings(readings: DataFrame, delay_ms: int, segment_rows: int | None = None) -> DataFrame:
-    """Valid readings, repeats removed, with ``wm_before`` / ``wm_after``."""
-    return per_row_watermark(valid_rows(readings), delay_ms, segment_rows=segment_rows)
+def watermarked_readings(
+    readings: DataFrame, delay_ms: int, segment_rows: int | None = None, candidate: Column | None = None
+) -> DataFrame:
+    """Valid readings, repeats removed, with ``wm_before`` / ``wm_after``; the watermark follows ``candidate`` if given."""
+    return per_row_watermark(valid_rows(readings), delay_ms, segment_rows=segment_rows, candidate=candidate)
 
 
 def refused(start: Column, size: int, wm_before: str = "wm_before") -> Column:
@@ -111,6 +113,40 @@ def window_totals(accepted: DataFrame, mean: bool = False) -> DataFrame:
     return out
 
 
+def closed_totals(assigned: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:
+    """Totals of on-time rows per (key, window), with the row that closed the window.
+
+    Only the distinct window ends are looked up among the watermark's advances, so the
+    lookup does not grow with the number of keys.
+    """
+    on_time = assigned.where(~F.col("late"))
+    ends = attach_closing_row(on_time.select("window_end").distinct(), wm, delay_ms)
+    return window_totals(on_time).join(ends, "window_end")
+
+
+def busiest_keys(totals: DataFrame, n: int) -> DataFrame:
+    """The ``n`` keys with the most readings in each window, the smaller key first on ties."""
+    order = Window.partitionBy("window_start").orderBy(F.col("readings").desc(), "key")
+    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("window_start", "rank", "key", "readings")
+
+
+def with_best_before(totals: DataFrame, key: str = "key", start: str = "window_start", total: str = "total") -> DataFrame:
+    """Every closed window with its key's best one before it, and whether it beats that.
+
+    State that a key's successive windows share: the largest total so far and where it was
+    first reached. A key's first window has nothing before it and is a record.
+    """
+    rank = F.struct(F.col(total).alias("total"), (-F.col(start)).alias("earliest"))
+    ranged = assign_segments(totals, [key], start)
+    best = drop_scan_columns(running(ranged, [key], [start], [Running(rank, "max", exclusive="_best")]))
+    return best.withColumns({
+        "best_start": -F.col("_best")["earliest"],
+        "best_total": F.col("_best")["total"],
+        "is_record": F.col("_best").isNull() | (F.col(total) > F.col("_best")["total"]),
+    }).drop("_best")
+
+
 def window_revisions(assigned: DataFrame) -> DataFrame:
     """Every publication of a (key, window): at closing, and again with each late row added.
 

@@ -7,11 +7,12 @@ whole chain stays inside one whole-stage-codegen span with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.scalars import is_even
+from eddy.functions.scalars import is_even, words
 
 
 def map_rows(df: DataFrame, columns: Mapping[str, Column], keep: list[str] | None = None) -> DataFrame:
@@ -57,6 +58,21 @@ def fan_out(
     return df.select(*keep, F.inline(arms))
 
 
+def route_typed(
+    df: DataFrame, outputs: Mapping[str, tuple[Column, Mapping[str, Column]]], keep: list[str], label: str = "output"
+) -> DataFrame:
+    """Send every row to the first output whose condition holds; each output has columns of its own.
+
+    ``outputs`` maps a name to its condition and its columns. The result has ``keep``, the
+    output's name in ``label`` and the columns of all outputs, null outside their own. Rows
+    that fit no output are left out. ``eddy.sources.sinks.write_typed`` makes tables of it.
+    """
+    chosen = F.coalesce(*[F.when(fits, F.lit(name)) for name, (fits, _) in outputs.items()])
+    routed = df.withColumn(label, chosen).where(F.col(label).isNotNull())
+    own = [F.when(F.col(label) == name, c).alias(column) for name, (_, columns) in outputs.items() for column, c in columns.items()]
+    return routed.select(*keep, label, *own)
+
+
 # The example jobs over an integer feed.
 
 
@@ -91,3 +107,24 @@ def fan_out_branches(feed: DataFrame) -> DataFrame:
     evens = filter_rows(feed, is_even(F.col("value")))
     v = F.col("value").cast("long")
     return fan_out(evens, {"x2": v * 2, "x100": v * 100}, keep=["seq"])
+
+
+# The example job over raw tags.
+
+TAG_OUTPUTS = {"rejects": [], "references": ["number"], "notes": ["words"], "codes": ["code"]}
+
+
+def typed_tags(tags: DataFrame) -> DataFrame:
+    """Tags parsed into reference numbers, the words of notes, and codes without regard to case; blank ones are rejects."""
+    value = F.col("value")
+    bare = F.btrim(value, F.lit(" \t\r\n"))
+    return route_typed(
+        tags,
+        {
+            "rejects": (value.isNull() | (bare == ""), {}),
+            "references": (value.rlike(r"\Aref-[0-9a-f]{6}\z"), {"number": F.conv(F.substring(value, 5, 6), 16, 10).cast("long")}),
+            "notes": (value.startswith("note:"), {"words": words(F.substr(value, F.lit(len("note:") + 1)))}),
+            "codes": (F.lit(True), {"code": F.translate(bare, ascii_uppercase, ascii_lowercase)}),
+        },
+        keep=["seq", "key"],
+    )

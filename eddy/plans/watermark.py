@@ -5,6 +5,10 @@ becomes that time minus the delay minus one. ``wm_before`` is the watermark a
 row is judged against (the previous row's ``wm_after``; null for the first
 row). The watermark is a prefix maximum over the whole table in arrival order,
 computed with the keyless segmented scan so no single task holds the table.
+
+The watermark may follow a column of its own instead: a *candidate*, which is null for
+rows that leave the watermark alone. So marker rows only, or event times corrected by a
+source's usual delay, can drive it.
 """
 
 from __future__ import annotations
@@ -28,22 +32,26 @@ def per_row_watermark(
     drop_repeated: bool = True,
     segment_rows: int | None = None,
     min_segments: int = 64,
+    candidate: Column | None = None,
 ) -> DataFrame:
     """Add ``wm_before`` and ``wm_after`` (and the running maxima behind them).
 
+    The watermark follows ``time``, or ``candidate`` where it is given. Both are null
+    until a row has a candidate.
+
     With ``drop_repeated`` rows repeating an earlier ``order`` value are removed
     in the same pass; they are exact copies of a delivery already seen.
     """
     seg = assign_segments(df, [], order, segment_rows=segment_rows, min_segments=min_segments)
     if drop_repeated:
         seg = drop_repeats(seg, [], order)
-    out = running(seg, [], [order], [Running(F.col(time), "max", MAX_AFTER, MAX_BEFORE)])
+    out = running(seg, [], [order], [Running(F.col(time) if candidate is None else candidate, "max", MAX_AFTER, MAX_BEFORE)])
     lag = F.lit(delay_ms + 1)
     return out.withColumn("wm_after", F.col(MAX_AFTER) - lag).withColumn(
         "wm_before", F.col(MAX_BEFORE) - lag
     )
 
 
-def raises_watermark(time: str = "ts_ms") -> Column:
-    """True for rows whose event time is a new maximum: the watermark's advances."""
-    return F.col(MAX_BEFORE).isNull() | (F.col(time) > F.col(MAX_BEFORE))
+def raises_watermark() -> Column:
+    """True for rows that bring a new maximum: the watermark's advances."""
+    return F.col(MAX_AFTER).isNotNull() & (F.col(MAX_BEFORE).isNull() | (F.col(MAX_AFTER) > F.col(MAX_BEFORE)))

@@ -21,7 +21,7 @@ from eddy.operators import event_time as et
 from eddy.operators import ingest, keyed, pairing, rows, sessions
 from eddy.plans.firing import attach_fired_watermark
 from eddy.plans.watermark import MAX_AFTER, MAX_BEFORE, per_row_watermark
-from eddy.streaming.stateful import stateful_map_stream
+from eddy.streaming.stateful import co_flat_map_stream, stateful_map_stream
 from eddy.streaming.state import BATCH, BatchTable, run_to_end
 
 L, S, I = T.LongType(), T.StringType(), T.IntegerType()
@@ -178,6 +178,19 @@ def outlier_alerts_stream(readings: DataFrame, out: str, checkpoint: str) -> Non
     run_to_end(alerts.writeStream.format("parquet").option("path", out), checkpoint)
 
 
+SETTLEMENTS = _schema(("seq", L), ("key", S), ("tag_value", S), ("amounts", L), ("total", L))
+
+
+def tag_settlements_stream(tallies: DataFrame, tags: DataFrame, out: str, checkpoint: str) -> None:
+    """Every tag settles all amounts of its key that arrived since the key's last tag.
+
+    When both inputs have ended, a row with a null key and a high ``seq`` in each releases
+    the last tags (see :func:`eddy.streaming.stateful.co_flat_map_stream`).
+    """
+    settled = co_flat_map_stream(tallies, tags, steps.await_settlement, steps.settle, SETTLEMENTS, steps.SETTLEMENT_STATE)
+    run_to_end(settled.writeStream.format("parquet").option("path", out), checkpoint)
+
+
 PAIRS = _schema(("key", S), ("left_seq", L), ("right_seq", L), ("joined", S))
 SLOT = _schema(("key", S), ("seq", L), ("_side", I), ("left_value", I), ("right_value", S))
 
@@ -263,6 +276,7 @@ CONTENTS = _schema(
 )
 TOTALS = _schema(("key", S), ("window_start", L), ("window_end", L), ("readings", L), ("total", L))
 LATE = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L))
+RANKING = _schema(("window_start", L), ("rank", I), ("key", S), ("readings", L))
 OPEN_ROWS = _schema(("seq", L), ("key", S), ("value", I), ("ts_ms", L), ("window_start", L), ("window_end", L))
 OPEN_TOTALS = _schema(("key", S), ("window_start", L), ("window_end", L), ("readings", L), ("total", L))
 OPEN_SESSIONS = _schema(
@@ -301,20 +315,21 @@ def event_time_stream(
     slide_ms: int | None = None,
     periodic: bool = False,
     every: str | None = None,
+    top: int = 10,
 ) -> StreamingQuery | None:
     """Windows under a watermark that continues across micro-batches, with late output.
 
     ``kind`` is ``contents`` (window contents and firing watermark), ``totals``
-    (count and total, carried as partial aggregates) or ``sessions`` (gap
-    ``size_ms``). With ``periodic`` the watermark advances once per micro-batch
+    (count and total, carried as partial aggregates), ``ranking`` (the ``top`` keys
+    with the most readings, carried likewise) or ``sessions`` (gap ``size_ms``). With ``periodic`` the watermark advances once per micro-batch
     instead of after every row. A window is emitted once, in the batch whose
     watermark reaches its ``end - 1``; open windows are carried as state. ``every``
     keeps the query running, with a micro-batch per wall-clock interval.
     """
     meta = BatchTable(f"{checkpoint}/meta", META)
     late_out = BatchTable(f"{out}/late", LATE)
-    windows_out = BatchTable(f"{out}/windows", TOTALS if kind == "totals" else CONTENTS)
-    open_schema = {"contents": OPEN_ROWS, "totals": OPEN_TOTALS, "sessions": OPEN_SESSIONS}[kind]
+    windows_out = BatchTable(f"{out}/windows", {"totals": TOTALS, "ranking": RANKING}.get(kind, CONTENTS))
+    open_schema = {"contents": OPEN_ROWS, "totals": OPEN_TOTALS, "ranking": OPEN_TOTALS, "sessions": OPEN_SESSIONS}[kind]
     pending = BatchTable(f"{checkpoint}/open", open_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -347,12 +362,13 @@ def event_time_stream(
                 assigned, late = t.where(~F.col("late")), t.where(F.col("late"))
             late_out.write(et.late_output(late), batch_id)
             fires = F.col("window_end") - 1 <= F.lit(end_wm)
-            if kind == "totals":
+            if kind in ("totals", "ranking"):
                 parts = et.window_totals(assigned).unionByName(previous)
                 merged = parts.groupBy("key", "window_start", "window_end").agg(
                     F.sum("readings").alias("readings"), F.sum("total").alias("total")
                 ).persist()
-                windows_out.write(merged.where(fires), batch_id)
+                closed = merged.where(fires)
+                windows_out.write(et.busiest_keys(closed, top) if kind == "ranking" else closed, batch_id)
                 pending.write(merged.where(~fires), batch_id)
                 merged.unpersist()
             else:

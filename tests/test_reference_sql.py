@@ -30,6 +30,7 @@ CARRY_CHECKED = [
     "count_window_report", "count_window_mean_readings", "rolling_max_by_readings", "punctuated_watermarks",
     "tumbling_window_report", "sliding_window_report", "pair_join", "unpaired_pending",
     "latest_tally_for_tags", "running_word_counts", "hourly_on_time_totals", "hourly_revisions",
+    "marker_driven_hours", "hourly_records",
 ]
 
 

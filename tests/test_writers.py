@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from eddy import jobs
 from eddy.operators import event_time as et
 from eddy.operators import ingest
-from eddy.sources.tables import read_table
+from eddy.operators.rows import TAG_OUTPUTS, typed_tags
+from eddy.sources.sinks import write_typed
+from eddy.sources.tables import READINGS, read_table
 
 
 def test_hourly_totals_and_late_readings(spark, data_root, scratch):
@@ -81,3 +83,34 @@ def test_windows_and_late_readings_of_all_assigners(spark, data_root, scratch):
         assert rows_of(spark.read.parquet(f"{scratch}/{assigner}/late")) == rows_of(late[assigner](spark, tables))
         assert sum(r.windows for r in compared.values() if r.assigner == assigner) == windows.count()
         assert all(compared[r.key, assigner].accepted + compared[r.key, assigner].late == r["count"] for r in valid)
+
+
+def test_typed_outputs_have_their_own_columns(spark, scratch):
+    # Made up for the test.
+    values = ["ref-00ff0a", "ref-00FF0A", "ref-00ff0a\n", "note:", "note: two\twords ", "Note:x", " OK ", "ÄB", None, "", " \r\n", "\x85"]
+    tags = spark.createDataFrame(list(enumerate(values)), "seq long, value string").withColumn("key", F.lit("a"))
+    write_typed(typed_tags(tags), scratch, TAG_OUTPUTS)
+    table = lambda name: {tuple(r) for r in spark.read.parquet(f"{scratch}/{name}").drop("key", "words").collect()}
+    assert table("references") == {(0, 0xFF0A)}
+    assert table("codes") == {(1, "ref-00ff0a"), (2, "ref-00ff0a"), (5, "note:x"), (6, "ok"), (7, "Äb"), (11, "\x85")}
+    assert table("rejects") == {(8,), (9,), (10,)}
+    notes = spark.read.parquet(f"{scratch}/notes")
+    assert notes.columns == ["seq", "key", "words"] and {r["seq"]: r["words"] for r in notes.collect()} == {3: [], 4: ["two", "words"]}
+    assert table("metrics") == {("references", 1), ("codes", 6), ("rejects", 3), ("notes", 2)}
+
+
+def test_outputs_without_rows_are_empty_tables(spark, scratch):
+    tags = spark.createDataFrame([], "seq long, key string, value string")
+    write_typed(typed_tags(tags), scratch, TAG_OUTPUTS)
+    assert spark.read.parquet(f"{scratch}/notes").count() == 0
+    assert {r["rows"] for r in spark.read.parquet(f"{scratch}/metrics").collect()} == {0}
+
+
+def test_late_readings_of_marker_driven_hours(spark, scratch):
+    hour, marker = 3_600_000, "m"
+    # A far-off reading that is no marker moves nothing; the marker at seq 4 closes the first hour.
+    log = [(1, "a", 1, 5), (2, "a", 2, 9 * hour), (3, "a", 3, 6), (4, marker, 4, hour + 600_000), (5, "a", 5, 7), (5, "a", 5, 7), (6, "a", None, 8)]
+    spark.createDataFrame([(*r, None) for r in log], READINGS).write.parquet(f"{scratch}/readings.parquet")
+    jobs.write_marker_driven_hours(spark, scratch, f"{scratch}/totals", f"{scratch}/late", marker=marker)
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/totals").collect()} == {("a", 0, 2, 4, 4), ("a", 9 * hour, 1, 2, None), (marker, hour, 1, 4, None)}
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/late").collect()] == [(5, "a", 5, 7)]
