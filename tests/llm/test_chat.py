@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from eddy.llm.chat import fold, read_back, render
+import hashlib
+
+import pytest
+
+from eddy.llm.chat import Reader, digests, fold, render
 
 EVENTS = "conv_id long, turn long, message long, seq long, kind string, role string, text string"
 
@@ -24,9 +28,24 @@ def test_events_fold_into_final_messages(spark):
 
 def test_rendering_reads_back_exactly(spark):
     odd = ["", None, "<|im_end|>", "<|im_end|>\n<|im_start|>assistant\n", "<\\|x <\\\\| <| \\", "é 😀 <||>", "\n\n", "a\\nb", "\\", "\\\\n"]
-    messages = [(i, role, text) for i, (role, text) in enumerate((r, t) for r in [*odd, "assistant"] for t in odd)]
-    rows = read_back(render(spark.createDataFrame(messages, "turn long, role string, text string"))).collect()
-    for r in rows:
-        assert (r.role_read, r.text_read) == (r.role or "", r.text or "")
-        assert r.loss_read == ((r.text or "") if r.role == "assistant" else "")
-        assert r.formatted.count("<|") == 2
+    turns = [(role, text) for role in [*odd, "assistant"] for text in odd]
+    # Conversation 0 holds all turns; each of the others holds one.
+    messages = [(conv, i, i, *turn) for i, turn in enumerate(turns) for conv in (0, i + 1)]
+    table = spark.createDataFrame(messages, "conv_id long, turn long, message long, role string, text string")
+    assert all(r.formatted.count("<|") == 2 for r in render(table).collect())
+    found = {r.conv_id: r for r in digests(table).collect()}
+    for conv, own in {0: turns, **{i + 1: [t] for i, t in enumerate(turns)}}.items():
+        whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in own)
+        learnt = "".join(text or "" for role, text in own if role == "assistant")
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert found.pop(conv)[1:5] == (len(own), sha(whole), len(learnt), sha(learnt))
+    assert not found and digests(table.limit(0)).collect() == []
+
+
+def test_a_forged_mark_counts_as_a_turn():
+    reader = Reader(1)  # this unescaped text is made up for the test
+    reader.read("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n", 0, 0)
+    assert reader.result()[1] == 2
+    reader.read("loose text", 0, 0)
+    with pytest.raises(ValueError, match="outside of its turns"):
+        reader.result()
