@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +21,8 @@ NORMAL = bytes(
     b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)
 )
 
-#: Item words in one automaton, about 100 MB in Python; a larger benchmark is spread over several.
+#: Item words in one automaton, about 100 MB in Python. A larger benchmark is spread over several: workers hold them
+#: packed, at about 17 bytes a word, and unpack one at a time.
 AUTOMATON_WORDS = 200_000
 
 FOUND = pa.struct(
@@ -132,32 +137,57 @@ class ItemAutomaton:
         return spans, items
 
 
-def automata(items: DataFrame, window: int, id_col: str, text_col: str, words: int = AUTOMATON_WORDS) -> list[ItemAutomaton]:
-    """Automata over all items with an id; items are dealt by hash so that each automaton stays small."""
+def automata(items: DataFrame, window: int, id_col: str, text_col: str, words: int = AUTOMATON_WORDS) -> Iterator[bytes]:
+    """Packed automata over all items with an id, at least one; see :func:`unpacked`.
+
+    Items are dealt by hash so that each automaton stays small. Each is built in a task of its own.
+    """
     rows = items.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("item is not null")
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = total // (4 * words) + 1
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)))
-    split = lambda r: (r.item, (r.text or "").encode().translate(NORMAL).split())
-    return [ItemAutomaton([split(r) for r in dealt.where(F.col("part") == i).toLocalIterator()], window) for i in range(parts)]
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(total // (4 * words) + 1)))
+
+    def build(part: pa.Table) -> pa.Table:
+        own = [(item, (text or "").encode().translate(NORMAL).split()) for item, text in zip(*(part[c].to_pylist() for c in ("item", "text")))]
+        return pa.table({"automaton": pa.array([packed(ItemAutomaton(own, window))], pa.binary())})
+
+    if not total:
+        yield packed(ItemAutomaton([], window))
+        return
+    for row in dealt.groupBy("part").applyInArrow(build, "automaton binary").toLocalIterator():
+        yield bytes(row.automaton)
+
+
+def packed(automaton: ItemAutomaton) -> bytes:
+    return zlib.compress(pickle.dumps(automaton), 1)
+
+
+@lru_cache(maxsize=1)
+def unpacked(data: bytes) -> ItemAutomaton:
+    """The automaton of :func:`packed`; a process keeps only the last one."""
+    return pickle.loads(zlib.decompress(data))
 
 
 def item_matches(text: Column, found_in: list) -> Column:
-    """Per text: n_words, spans of words found in items, and the items' ids; ``found_in`` are broadcast automata."""
+    """Per text: n_words, spans of words found in items, and the items' ids; ``found_in`` are broadcast packed automata."""
 
-    def found(text: bytes) -> tuple[int, list[tuple[int, int]], list[str]]:
-        words = text.translate(NORMAL).split()
-        results = [part.value.hits(words) for part in found_in]
-        spans: list[tuple[int, int]] = []
-        for start, end in sorted(span for own, _ in results for span in own):
-            if spans and start <= spans[-1][1]:
-                start, end = spans[-1][0], max(end, spans.pop()[1])
-            spans.append((start, end))
-        return len(words), spans, sorted(set().union(*(items for _, items in results)))
+    def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        result: list[tuple[int, int]] = []
+        for start, end in sorted(spans):
+            if result and start <= result[-1][1]:
+                start, end = result[-1][0], max(end, result.pop()[1])
+            result.append((start, end))
+        return result
 
     def run(text: pa.Array) -> pa.Array:
-        rows = ([found(t) for t in texts(p, "text")] for p in pieces([pa.record_batch([text], ["text"])], "text"))
-        return pa.concat_arrays([pa.array([], FOUND), *(pa.array(r, FOUND) for r in rows)])
+        found: list[tuple[int, list, set]] = [(0, [], set()) for _ in text]
+        for part in found_in:
+            automaton = unpacked(part.value)
+            every = (t for p in pieces([pa.record_batch([text], ["text"])], "text") for t in texts(p, "text"))
+            for i, t in enumerate(every):
+                words = t.translate(NORMAL).split()
+                spans, items = automaton.hits(words)
+                found[i] = len(words), found[i][1] + spans, found[i][2] | items
+        return pa.array([(n, merged(spans), sorted(items)) for n, spans, items in found], FOUND)
 
     kind = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"
     return F.arrow_udf(run, kind)(text)
