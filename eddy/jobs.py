@@ -168,8 +168,11 @@ def count_window_concat_state(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def count_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All five count-window outputs of the keystrokes job in one frame, from one read."""
-    return cw.count_window_report(read_table(spark, tables_dir, "keystrokes"), WINDOW_SIZE)
+    """All five count-window outputs of the keystrokes job in one frame.
+
+    The keystrokes are read once: numbering and state scans pass over a copy in the checkpoint folder.
+    """
+    return cw.count_window_report(cut(read_table(spark, tables_dir, "keystrokes")), WINDOW_SIZE)
 
 
 REPORT_OUTPUTS = {
