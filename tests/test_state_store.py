@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddy.sources.tables import TALLIES, stream_table
+from eddy.sources.tables import READINGS, TALLIES, stream_table
 from eddy.streaming import jobs
 from eddy.streaming.state import STATE_STORE_CONF
 
@@ -32,3 +32,10 @@ def test_count_windows(spark, scratch, default_store):
     for tallies in arrivals(spark, scratch, "tallies", ROWS, TALLIES):
         jobs.count_window_stream(tallies, f"{scratch}/out", f"{scratch}/checkpoint")
     assert [tuple(r) for r in spark.read.schema(jobs.WINDOW_SUMS).parquet(f"{scratch}/out").collect()] == [("a", 0, 7)]
+
+
+def test_outlier_alerts(spark, scratch, default_store):
+    rows = [(seq, "a", 9 if seq == 12 else seq % 2, seq, None) for seq in range(14)]
+    for readings in arrivals(spark, scratch, "readings", rows, READINGS):
+        jobs.outlier_alerts_stream(readings, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [(r.seq, r.value, r.earlier) for r in spark.read.schema(jobs.ALERTS).parquet(f"{scratch}/out").collect()] == [(12, 9, 12)]
