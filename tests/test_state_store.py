@@ -39,3 +39,10 @@ def test_outlier_alerts(spark, scratch, default_store):
     for readings in arrivals(spark, scratch, "readings", rows, READINGS):
         jobs.outlier_alerts_stream(readings, f"{scratch}/out", f"{scratch}/checkpoint")
     assert [(r.seq, r.value, r.earlier) for r in spark.read.schema(jobs.ALERTS).parquet(f"{scratch}/out").collect()] == [(12, 9, 12)]
+
+
+def test_running_sums(spark, scratch, default_store):
+    for tallies in arrivals(spark, scratch, "tallies", ROWS, TALLIES):
+        jobs.rolling_sum_stream(tallies, f"{scratch}/out", f"{scratch}/checkpoint")
+    found = {tuple(r) for r in spark.read.schema(jobs.RUNNING).parquet(f"{scratch}/out").collect()}
+    assert found == {(1, "a", 1), (2, "b", 5), (3, "a", 3), (4, "a", 7)}
