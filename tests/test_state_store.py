@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddy.sources.tables import READINGS, TALLIES, stream_table
+from eddy.sources.tables import READINGS, TAGS, TALLIES, stream_table
 from eddy.streaming import jobs
 from eddy.streaming.state import STATE_STORE_CONF
 
@@ -46,3 +46,12 @@ def test_running_sums(spark, scratch, default_store):
         jobs.rolling_sum_stream(tallies, f"{scratch}/out", f"{scratch}/checkpoint")
     found = {tuple(r) for r in spark.read.schema(jobs.RUNNING).parquet(f"{scratch}/out").collect()}
     assert found == {(1, "a", 1), (2, "b", 5), (3, "a", 3), (4, "a", 7)}
+
+
+def test_settlements(spark, scratch, default_store):
+    labels = [(2, "a", "x"), (3, "b", "y"), (4, "a", "z"), (9, None, None)]
+    inputs = zip(arrivals(spark, scratch, "tallies", [*ROWS, (9, None, None)], TALLIES), arrivals(spark, scratch, "tags", labels, TAGS))
+    for tallies, tags in inputs:
+        jobs.tag_settlements_stream(tallies, tags, f"{scratch}/out", f"{scratch}/checkpoint")
+    found = {tuple(r) for r in spark.read.schema(jobs.SETTLEMENTS).parquet(f"{scratch}/out").collect()}
+    assert found == {(2, "a", "x", 1, 1), (3, "b", "y", 1, 5), (4, "a", "z", 2, 6)}
