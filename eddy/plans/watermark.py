@@ -43,9 +43,10 @@ def per_row_watermark(
     in the same pass; they are exact copies of a delivery already seen.
     """
     seg = assign_segments(df, [], order, segment_rows=segment_rows, min_segments=min_segments)
-    if drop_repeated:
-        seg = drop_repeats(seg, [], order)
-    out = running(seg, [], [order], [Running(F.col(time) if candidate is None else candidate, "max", MAX_AFTER, MAX_BEFORE)])
+    rows = drop_repeats(seg, [], order) if drop_repeated else seg
+    # Repeats do not change a maximum, so the totals need no look at them.
+    highest = Running(F.col(time) if candidate is None else candidate, "max", MAX_AFTER, MAX_BEFORE)
+    out = running(rows, [], [order], [highest], source=seg)
     lag = F.lit(delay_ms + 1)
     return out.withColumn("wm_after", F.col(MAX_AFTER) - lag).withColumn(
         "wm_before", F.col(MAX_BEFORE) - lag

@@ -376,7 +376,7 @@ def event_time_stream(
                 pending.write(merged.where(~fires), batch_id)
                 merged.unpersist()
             else:
-                held = assigned.select(*OPEN_ROWS.fieldNames()).unionByName(previous).persist()
+                held = assigned.select(*OPEN_ROWS.fieldNames()).unionByName(previous)
                 closing = held.where(fires)
                 report = et.window_contents(closing, ["key"])
                 if periodic:
@@ -385,7 +385,6 @@ def event_time_stream(
                     report = attach_fired_watermark(report, wm, delay_ms)
                 windows_out.write(report, batch_id)
                 pending.write(held.where(~fires), batch_id)
-                held.unpersist()
         meta.write(spark.createDataFrame([(new_max, stats["rows"])], META), batch_id)
         wm.unpersist()
         valid.unpersist()
