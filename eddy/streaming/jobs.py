@@ -213,7 +213,9 @@ def _pair_up(rows: DataFrame, cutoff: int | None, out: str, checkpoint: str, bat
     ready = rows.where(F.col("_ready")).drop("_ready")
     slots = state.latest(spark, ["key"], before=batch_id).where(F.col("seq").isNotNull())
     slots = slots.join(ready.select("key").distinct(), "key", "left_semi")
-    scanned = pairing.pair_scan(ready.unionByName(slots)).persist()
+    # The scan reads its input several times, and each key's waiting row is costly to find.
+    both = ready.unionByName(slots).persist()
+    scanned = pairing.pair_scan(both).persist()
     output.write(pairing.pairs_of(scanned).select("key", "left_seq", "right_seq", "joined"), batch_id)
     last = scanned.where(F.col("_rn") == F.col("_n")).select(
         "key",
@@ -225,6 +227,7 @@ def _pair_up(rows: DataFrame, cutoff: int | None, out: str, checkpoint: str, bat
     state.write(last, batch_id)
     state.compact(spark, ["key"], batch_id)
     scanned.unpersist()
+    both.unpersist()
     rows.unpersist()
 
 
