@@ -6,7 +6,8 @@ key that overlaps or touches it. If the merged session already ended
 once the watermark reaches ``end - 1`` and never reopen, so a later row near a
 closed session starts a new one.
 
-Most rows need no replay in order. A row *ahead* of the watermark (``ts_ms > wm_before + 1``)
+Most rows need no replay in order. A row without another row of its key in reach is a session
+of its own, or late; one scan over slices of time settles those. Of the others, a row *ahead* of the watermark (``ts_ms > wm_before + 1``)
 is never late and never near a closed session, so the ahead rows of a key form chains by gap
 alone, in event-time order. A row behind the watermark joins every chain it touches that ends
 after ``wm_before + 1``; one that lies between two neighbours of such a chain changes nothing
@@ -161,6 +162,37 @@ def _chains_and_loose_rows(wm: DataFrame, gap_ms: int, segment_rows: int | None,
     return chains.unionByName(loose, allowMissingColumns=True)
 
 
+#: Length of the time slices that rows without neighbours are looked for in, in gaps.
+SLICE_GAPS = 32
+
+
+def _mark_alone(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """Add ``_alone``: true only if no other row of the key overlaps or touches ``[ts_ms, ts_ms + gap)``.
+
+    Each slice of a key's time is looked at by itself. A row too close to the edge of its
+    slice to tell is not marked.
+    """
+    t, width = F.col("ts_ms"), gap_ms * SLICE_GAPS
+    inside = F.pmod(t, F.lit(width))
+    near = Window.partitionBy("key", "_slice").orderBy("ts_ms")
+    before, after = F.lag("ts_ms").over(near), F.lead("ts_ms").over(near)
+    alone = F.coalesce(t - before > gap_ms, inside >= gap_ms) & F.coalesce(after - t > gap_ms, inside + gap_ms < width)
+    return rows.withColumn("_slice", t - inside).withColumn("_alone", alone).drop("_slice")
+
+
+def _settle_alone(rows: DataFrame, gap_ms: int, final_wm: int | None, contents: bool) -> DataFrame:
+    """Rows marked as alone in the replay's schema: late, or a session of one row."""
+    end = F.col("ts_ms") + gap_ms
+    late = F.coalesce(end - 1 <= F.col("wm_before"), F.lit(False))
+    if_late = {c: F.col(c) for c in ("seq", "value", "ts_ms")}
+    if_not = {"window_start": F.col("ts_ms"), "window_end": end, "readings": F.lit(1), "total": F.col("value")}
+    if contents:
+        if_not |= {"seqs": F.array("seq"), "timestamps": F.array("ts_ms"), "values": F.array("value")}
+    columns = {"late": late, "open": F.lit(False) if final_wm is None else ~late & (end - 1 > final_wm), "key": F.col("key")}
+    columns |= {c: F.when(late, v) for c, v in if_late.items()} | {c: F.when(~late, v) for c, v in if_not.items()}
+    return rows.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in REPLAY_SCHEMA.fields])
+
+
 def replay_sessions(
     wm: DataFrame,
     gap_ms: int,
@@ -172,8 +204,10 @@ def replay_sessions(
     ``contents`` keeps every session's members in order; without it each session carries
     only ``readings`` and ``total``.
     """
-    # Each scan below reads its input more than once, hence the cuts between them.
-    items = cut(_chains_and_loose_rows(wm, gap_ms, segment_rows, contents))
+    # Each step below reads its input more than once, hence the cuts between them.
+    rows = cut(_mark_alone(wm.select("key", "seq", "value", "ts_ms", "wm_before"), gap_ms))
+    single = _settle_alone(rows.where("_alone"), gap_ms, None, contents)
+    items = cut(_chains_and_loose_rows(rows.where("not _alone"), gap_ms, segment_rows, contents))
     # Items of a key that neither overlap nor touch are independent: number the groups that do.
     order = ["ts_ms", "_kind", "seq"]
     reach = running(items, ["key"], order, [Running(F.col("_end"), "max", exclusive="_reach")])
@@ -195,7 +229,7 @@ def replay_sessions(
     settled = pieces.where("_alone").select(
         *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in REPLAY_SCHEMA.fields]
     )
-    return settled.union(_replayed(pieces.where("not _alone"), None, contents))
+    return single.union(settled).union(_replayed(pieces.where("not _alone"), None, contents))
 
 
 def _replayed(items: DataFrame, final_wm: int | None, contents: bool) -> DataFrame:
@@ -206,7 +240,8 @@ def _replayed(items: DataFrame, final_wm: int | None, contents: bool) -> DataFra
 def continue_sessions(wm: DataFrame, carried: DataFrame, gap_ms: int, final_wm: int) -> DataFrame:
     """Replay one micro-batch after the sessions with contents that earlier ones left open.
 
-    Sessions that end after ``final_wm`` are marked ``open``. A key's rows of the batch are
+    Sessions that end after ``final_wm`` are marked ``open``. Rows with neither another row
+    nor a carried session in reach are settled at once; a key's other rows of the batch are
     replayed by one task.
     """
     piece = F.lit(0).cast("long").alias("_piece")
