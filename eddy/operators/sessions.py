@@ -244,15 +244,20 @@ def continue_sessions(wm: DataFrame, carried: DataFrame, gap_ms: int, final_wm:
     nor a carried session in reach are settled at once; a key's other rows of the batch are
     replayed by one task.
     """
+    # A row touches a carried session if it touches one of its members.
+    members = carried.select("key", F.explode("timestamps").alias("ts_ms"), F.lit(True).alias("_carried"))
+    both = wm.select("key", "seq", "value", "ts_ms", "wm_before").unionByName(members, allowMissingColumns=True)
+    marked = cut(_mark_alone(both, gap_ms).where(F.col("_carried").isNull()).drop("_carried"))
     piece = F.lit(0).cast("long").alias("_piece")
     seeds = carried.select(
         "key", piece, F.lit(0).alias("_kind"), F.col("seqs")[0].alias("seq"), F.col("window_start").alias("ts_ms"),
         F.col("window_end").alias("_end"), "seqs", "timestamps", "values",
     )
-    rows = wm.select(
+    rows = marked.where("not _alone").select(
         "key", piece, F.lit(1).alias("_kind"), "seq", "value", "ts_ms", "wm_before", (F.col("ts_ms") + gap_ms).alias("_end")
     )
-    return _replayed(rows.unionByName(seeds, allowMissingColumns=True), final_wm, contents=True)
+    replayed = _replayed(rows.unionByName(seeds, allowMissingColumns=True), final_wm, contents=True)
+    return _settle_alone(marked.where("_alone"), gap_ms, final_wm, contents=True).union(replayed)
 
 
 def session_report(replayed: DataFrame, wm: DataFrame, delay_ms: int) -> DataFrame:

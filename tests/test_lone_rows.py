@@ -50,3 +50,16 @@ def test_rows_at_the_edges_of_slices(spark):
     rows = [(i + 1, draw.choice("abcdef"), i, t) for i, t in enumerate(draw.sample(near * 2, 2 * len(near)))]
     found = sessions.replay_sessions(per_row_watermark(spark.createDataFrame(rows, SCHEMA), DELAY), GAP).collect()
     assert (closed(found), sorted(r.seq for r in found if r.late)) == expected(rows)
+
+
+def test_a_carried_session_is_a_neighbour(spark, replayed_rows):
+    carried = spark.createDataFrame(
+        [("a", 100, 109, [1, 2], [100, 104], [1, 1])],
+        "key string, window_start long, window_end long, seqs array<long>, timestamps array<long>, values array<int>",
+    )
+    rows = spark.createDataFrame([(3, "a", 1, 109, 100), (4, "a", 1, 130, 105), (5, "b", 1, 50, 126)], f"{SCHEMA}, wm_before long")
+    found = sessions.continue_sessions(rows, carried, GAP, 126).collect()
+    assert closed(found) == [("a", 100, 114, (1, 2, 3))]
+    assert [(r.key, r.seqs) for r in found if r.open] == [("a", [4])]
+    assert [r.seq for r in found if r.late] == [5]
+    assert replayed_rows == [1]
