@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -10,10 +12,15 @@ def has_checkpoint_dir(df: DataFrame) -> bool:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and read it back.
+    """Write ``df`` once to a new Parquet folder under the shared checkpoint folder and read it back.
 
-    Later branches then start from the files instead of re-running the plan.
-    Without a checkpoint folder the frame is returned unchanged: the result is
-    the same, only the plan is longer.
+    Later branches then start from the files, of which each reads only the columns it
+    needs, instead of re-running the plan. Without a checkpoint folder the frame is
+    returned unchanged: the result is the same, only the plan is longer.
     """
-    return df.checkpoint(eager=True) if has_checkpoint_dir(df) else df
+    if not has_checkpoint_dir(df):
+        return df
+    root = df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().get()
+    path = f"{root}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
