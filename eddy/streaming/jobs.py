@@ -276,7 +276,8 @@ def read_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 # Event-time windows across micro-batches
 
 
-META = _schema(("max_ts", L), ("rows", L))
+META = _schema(("max_ts", L), ("max_seq", L))
+SEEN_SEQS = _schema(("seq", L))
 CONTENTS = _schema(
     ("key", S), ("window_start", L), ("window_end", L), ("max_timestamp", L), ("fired_watermark", L),
     ("timestamps", T.ArrayType(L)), ("values", T.ArrayType(I)),
@@ -292,21 +293,28 @@ OPEN_SESSIONS = _schema(
 )
 
 
-def _carried_max(meta: BatchTable, spark: SparkSession, batch_id: int):
-    """The largest event time of all earlier batches: each batch stores the running maximum."""
+def _carried_maxima(meta: BatchTable, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
+    """The largest event time and offset of all earlier batches: each batch stores the running maxima."""
     rows = meta.last_batch(spark, before=batch_id).collect()
-    return rows[0]["max_ts"] if rows else None
+    return tuple(rows[0]) if rows else (None, None)
+
+
+def _first_deliveries(valid: DataFrame, seen: BatchTable, lowest: int, last_seq: int, batch_id: int) -> DataFrame:
+    """Leave out what earlier batches have taken. Only rows up to ``last_seq``, their largest offset, are looked up."""
+    known = seen.rows(valid.sparkSession, before=batch_id).where(F.col("seq").between(lowest, last_seq))
+    old = valid.where(F.col("seq") <= last_seq).join(known, "seq", "left_anti")
+    return valid.where(F.col("seq") > last_seq).unionByName(old)
 
 
 def _stamp(valid: DataFrame, delay_ms: int, carry, periodic: bool) -> DataFrame:
-    """Per-row watermark continuing from the carried maximum (or per batch when periodic)."""
+    """Each reading once, with the per-row watermark continuing from the carried maximum (or per batch when periodic)."""
     lag = F.lit(delay_ms + 1)
     c = F.lit(carry).cast("long")
     if periodic:
-        return valid.withColumns({
+        return ingest.distinct_deliveries(valid).withColumns({
             MAX_BEFORE: c, MAX_AFTER: c, "wm_before": c - lag, "wm_after": c - lag,
         })
-    wm = per_row_watermark(valid, delay_ms, drop_repeated=False)
+    wm = per_row_watermark(valid, delay_ms)
     before = F.greatest(F.col(MAX_BEFORE), c)
     after = F.greatest(F.col(MAX_AFTER), c)
     return wm.withColumns({MAX_BEFORE: before, MAX_AFTER: after, "wm_before": before - lag, "wm_after": after - lag})
@@ -332,8 +340,11 @@ def event_time_stream(
     instead of after every row. A window is emitted once, in the batch whose
     watermark reaches its ``end - 1``; open windows are carried as state. ``every``
     keeps the query running, with a micro-batch per wall-clock interval.
+
+    Copies of a reading count once, however much later they come. The offsets taken so far
+    are a table under ``checkpoint``, which is read only when a batch reaches back to them.
     """
-    meta = BatchTable(f"{checkpoint}/meta", META)
+    meta, seen = BatchTable(f"{checkpoint}/meta", META), BatchTable(f"{checkpoint}/seen", SEEN_SEQS)
     late_out = BatchTable(f"{out}/late", LATE)
     windows_out = BatchTable(f"{out}/windows", {"totals": TOTALS, "ranking": RANKING}.get(kind, CONTENTS))
     open_schema = {"contents": OPEN_ROWS, "totals": OPEN_TOTALS, "ranking": OPEN_TOTALS, "sessions": OPEN_SESSIONS}[kind]
@@ -341,16 +352,21 @@ def event_time_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carry = _carried_max(meta, spark, batch_id)
-        valid = ingest.valid_rows(batch).select("seq", "key", "value", "ts_ms").persist()
-        stats = valid.agg(F.max("ts_ms").alias("max_ts"), F.count(F.lit(1)).alias("rows")).collect()[0]
-        if not stats["rows"]:
-            meta.write(spark.createDataFrame([(carry, 0)], META), batch_id)
+        carry, last_seq = _carried_maxima(meta, spark, batch_id)
+        batch.persist()
+        span = [F.max("ts_ms"), F.min("seq"), F.max("seq")]
+        valid, (max_ts, lowest, highest) = batch, batch.agg(*span).first()
+        if None not in (lowest, last_seq) and lowest <= last_seq:
+            valid = _first_deliveries(batch, seen, lowest, last_seq, batch_id)
+            max_ts, lowest, highest = valid.agg(*span).first()
+        if lowest is None:
+            meta.write(spark.createDataFrame([(carry, last_seq)], META), batch_id)
             pending.write(pending.last_batch(spark, before=batch_id), batch_id)
-            valid.unpersist()
+            batch.unpersist()
             return
         wm = _stamp(valid, delay_ms, carry, periodic).persist()
-        new_max = stats["max_ts"] if carry is None else max(carry, stats["max_ts"])
+        seen.write(wm, batch_id)
+        new_max = max_ts if carry is None else max(carry, max_ts)
         end_wm = new_max - delay_ms - 1
         previous = pending.last_batch(spark, before=batch_id)
 
@@ -388,11 +404,13 @@ def event_time_stream(
                     report = attach_fired_watermark(report, wm, delay_ms)
                 windows_out.write(report, batch_id)
                 pending.write(held.where(~fires), batch_id)
-        meta.write(spark.createDataFrame([(new_max, stats["rows"])], META), batch_id)
+        last_seq = highest if last_seq is None else max(last_seq, highest)
+        meta.write(spark.createDataFrame([(new_max, last_seq)], META), batch_id)
         wm.unpersist()
-        valid.unpersist()
+        batch.unpersist()
 
-    return run_to_end(readings.dropDuplicates(["seq"]).writeStream.foreachBatch(handle), checkpoint, every)
+    valid_readings = ingest.valid_rows(readings).select("seq", "key", "value", "ts_ms")
+    return run_to_end(valid_readings.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def _fire(report: DataFrame, periodic: bool, end_wm: int) -> DataFrame:

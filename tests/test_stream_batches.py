@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -33,6 +34,20 @@ def test_copies_in_later_batches_count_once(spark, scratch, arrivals):
     assert landed("quarantine", streams.QUARANTINE) == [*range(100, 105)]
 
 
+@pytest.mark.parametrize("kind", ["totals", "sessions"])
+def test_windows_count_copies_in_later_batches_once(spark, scratch, arrivals, kind):
+    """Made-up batches that start at, before and after offsets already taken. No streaming state grows with them."""
+    first, new = [(i, "a", 1, 1000 + 20 * i) for i in (1, 2, 4, 5)], [(i, "a", 1, 1000 + 20 * i) for i in (6, 7, 8)]
+    source = arrivals(first + first[:1], first[3:] + new, first, [(3, "a", 1, 1180), new[0], (9, "a", 1, 1001), (10, "b", 1, 9000)])
+    streams.event_time_stream(source, f"{scratch}/out", f"{scratch}/ckpt", kind=kind, delay_ms=3, size_ms=10)
+    schema = streams.CONTENTS if kind == "sessions" else streams.TOTALS
+    windows = streams.read_rows(spark, f"{scratch}/out/windows", schema).collect()
+    assert sorted(r.window_start for r in windows) == [1020, 1040, 1080, 1100, 1120, 1140, 1160, 1180]
+    assert all((len(r["values"]) if kind == "sessions" else r.readings) == 1 for r in windows)
+    assert [r.seq for r in streams.read_rows(spark, f"{scratch}/out/late", streams.LATE).collect()] == [9]
+    assert not os.path.exists(f"{scratch}/ckpt/state")
+
+
 def test_watermark_on_a_wall_clock_interval(spark, scratch, arrivals):
     source = arrivals([(1, "a", 1, 100), (2, "a", 1, 90)], [(3, "a", None, 500), (4, "b", 1, 95)], [(5, "a", 1, 200)])
     query = streams.periodic_watermarks(source, f"{scratch}/out", f"{scratch}/ckpt", delay_ms=3, every="100 milliseconds")
