@@ -7,7 +7,7 @@ once the watermark reaches ``end - 1`` and never reopen, so a later row near a
 closed session starts a new one.
 
 Most rows need no replay in order. A row without another row of its key in reach is a session
-of its own, or late; one scan over slices of time settles those. Of the others, a row *ahead* of the watermark (``ts_ms > wm_before + 1``)
+of its own, or late; one scan over ranges of time settles those. Of the others, a row *ahead* of the watermark (``ts_ms > wm_before + 1``)
 is never late and never near a closed session, so the ahead rows of a key form chains by gap
 alone, in event-time order. A row behind the watermark joins every chain it touches that ends
 after ``wm_before + 1``; one that lies between two neighbours of such a chain changes nothing
@@ -30,6 +30,9 @@ from eddy.plans.firing import attach_fired_watermark
 from eddy.plans.lineage import cut
 from eddy.plans.scan import HOT, SEG, Running, assign_segments, drop_scan_columns, running
 
+#: Columns of a watermarked frame that sessions are made from.
+REPLAYED = ("key", "seq", "value", "ts_ms", "wm_before")
+
 REPLAY_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -128,24 +131,24 @@ def _summary(contents: bool) -> list[Column]:
     return [F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "value"))).alias("_members")]
 
 
-def _chains_and_loose_rows(wm: DataFrame, gap_ms: int, segment_rows: int | None, contents: bool) -> DataFrame:
+def _chains_and_loose_rows(segments: DataFrame, gap_ms: int, contents: bool) -> DataFrame:
     """Per key, chains of settled rows (``_kind`` 0) and the rows to replay (``_kind`` 1), each over ``[ts_ms, _end)``."""
     t, before = F.col("ts_ms"), F.col("wm_before")
-    rows = wm.select("key", "seq", "value", "ts_ms", "wm_before")
-    rows = rows.withColumn("_ahead", F.when(before.isNull() | (t > before + 1), t))
+    rows = segments.withColumn("_ahead", F.when(before.isNull() | (t > before + 1), t))
     order = ["ts_ms", "seq"]
+
+    def with_starts(part: DataFrame) -> DataFrame:
+        scanned = running(part, ["key"], order, [Running(F.col("_ahead"), "max", exclusive="_previous")])
+        starts = F.col("_ahead").isNotNull() & (F.col("_previous").isNull() | (t > F.col("_previous") + gap_ms))
+        return scanned.withColumn("_start", F.when(starts, t))
+
     scanned = running(
-        cut(assign_segments(rows, ["key"], "ts_ms", segment_rows=segment_rows)), ["key"], order,
-        [Running(F.col("_ahead"), "max", exclusive="_previous")],
-    )
-    starts = F.col("_ahead").isNotNull() & (F.col("_previous").isNull() | (t > F.col("_previous") + gap_ms))
-    scanned = running(
-        scanned.withColumn("_start", F.when(starts, t)), ["key"], order, [Running(F.col("_start"), "max", inclusive="_chain")]
+        with_starts(rows), ["key"], order, [Running(F.col("_start"), "max", inclusive="_chain")], source=with_starts(rows.where(HOT))
     )
-    later = Window.partitionBy("key", SEG).orderBy(F.desc("ts_ms"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
-    following = F.col("_next")
-    between = (following - F.col("_previous") <= gap_ms) & (following + gap_ms - 1 > before)
-    scanned = scanned.withColumn("_next", F.min("_ahead").over(later)).withColumn(
+    # The same order as in the scans above, so that a task sorts its rows once.
+    following = F.expr(f"lead(_ahead) ignore nulls over (partition by key, {SEG} order by ts_ms, seq)")
+    between = (F.col("_next") - F.col("_previous") <= gap_ms) & (F.col("_next") + gap_ms - 1 > before)
+    scanned = scanned.withColumn("_next", following).withColumn(
         "_settled", F.col("_ahead").isNotNull() | F.coalesce(between, F.lit(False))
     )
     chains = (
@@ -162,22 +165,24 @@ def _chains_and_loose_rows(wm: DataFrame, gap_ms: int, segment_rows: int | None,
     return chains.unionByName(loose, allowMissingColumns=True)
 
 
-#: Length of the time slices that rows without neighbours are looked for in, in gaps.
+#: Length of the time slices that rows without neighbours are looked for in, in gaps, where a key is not cut into segments.
 SLICE_GAPS = 32
 
 
 def _mark_alone(rows: DataFrame, gap_ms: int) -> DataFrame:
     """Add ``_alone``: true only if no other row of the key overlaps or touches ``[ts_ms, ts_ms + gap)``.
 
-    Each slice of a key's time is looked at by itself. A row too close to the edge of its
-    slice to tell is not marked.
+    Each slice of a key's time is looked at by itself, and of a very frequent key each of its
+    segments, which hold a bounded number of rows. A row too close to the edge to tell is not marked.
     """
-    t, width = F.col("ts_ms"), gap_ms * SLICE_GAPS
+    t, width, whole = F.col("ts_ms"), gap_ms * SLICE_GAPS, ~F.col(HOT)
     inside = F.pmod(t, F.lit(width))
-    near = Window.partitionBy("key", "_slice").orderBy("ts_ms")
+    near = Window.partitionBy("key", SEG, "_slice").orderBy("ts_ms")
     before, after = F.lag("ts_ms").over(near), F.lead("ts_ms").over(near)
-    alone = F.coalesce(t - before > gap_ms, inside >= gap_ms) & F.coalesce(after - t > gap_ms, inside + gap_ms < width)
-    return rows.withColumn("_slice", t - inside).withColumn("_alone", alone).drop("_slice")
+    alone = F.coalesce(t - before > gap_ms, whole & (inside >= gap_ms)) & F.coalesce(
+        after - t > gap_ms, whole & (inside + gap_ms < width)
+    )
+    return rows.withColumn("_slice", F.when(whole, t - inside)).withColumn("_alone", alone).drop("_slice")
 
 
 def _settle_alone(rows: DataFrame, gap_ms: int, final_wm: int | None, contents: bool) -> DataFrame:
@@ -202,18 +207,24 @@ def replay_sessions(
     """Sessions and late rows in one frame (``late`` tells them apart).
 
     ``contents`` keeps every session's members in order; without it each session carries
-    only ``readings`` and ``total``.
+    only ``readings`` and ``total``. ``wm`` is read more than once.
     """
     # Each step below reads its input more than once, hence the cuts between them.
-    rows = cut(_mark_alone(wm.select("key", "seq", "value", "ts_ms", "wm_before"), gap_ms))
+    segments = assign_segments(wm.select(*REPLAYED), ["key"], "ts_ms", segment_rows=segment_rows)
+    rows = cut(_mark_alone(segments, gap_ms))
     single = _settle_alone(rows.where("_alone"), gap_ms, None, contents)
-    items = cut(_chains_and_loose_rows(rows.where("not _alone"), gap_ms, segment_rows, contents))
+    items = cut(_chains_and_loose_rows(rows.where("not _alone").drop("_alone"), gap_ms, contents))
     # Items of a key that neither overlap nor touch are independent: number the groups that do.
     order = ["ts_ms", "_kind", "seq"]
-    reach = running(items, ["key"], order, [Running(F.col("_end"), "max", exclusive="_reach")])
-    first = F.col("_reach").isNull() | (F.col("ts_ms") > F.col("_reach"))
-    marked = reach.withColumn("_first", F.when(first, F.col("ts_ms")))
-    pieces = running(marked, ["key"], order, [Running(F.col("_first"), "max", inclusive="_piece")])
+
+    def with_firsts(part: DataFrame) -> DataFrame:
+        reach = running(part, ["key"], order, [Running(F.col("_end"), "max", exclusive="_reach")])
+        first = F.col("_reach").isNull() | (F.col("ts_ms") > F.col("_reach"))
+        return reach.withColumn("_first", F.when(first, F.col("ts_ms")))
+
+    pieces = running(
+        with_firsts(items), ["key"], order, [Running(F.col("_first"), "max", inclusive="_piece")], source=with_firsts(items.where(HOT))
+    )
     following = Window.partitionBy("key", SEG).orderBy(*order)
     next_starts = F.lead(F.col("_first").isNotNull()).over(following)
     alone = (F.col("_kind") == 0) & F.col("_first").isNotNull() & F.coalesce(next_starts, ~F.col(HOT))
@@ -246,8 +257,9 @@ def continue_sessions(wm: DataFrame, carried: DataFrame, gap_ms: int, final_wm:
     """
     # A row touches a carried session if it touches one of its members.
     members = carried.select("key", F.explode("timestamps").alias("ts_ms"), F.lit(True).alias("_carried"))
-    both = wm.select("key", "seq", "value", "ts_ms", "wm_before").unionByName(members, allowMissingColumns=True)
-    marked = cut(_mark_alone(both, gap_ms).where(F.col("_carried").isNull()).drop("_carried"))
+    both = wm.select(*REPLAYED).unionByName(members, allowMissingColumns=True)
+    whole = both.withColumns({SEG: F.lit(0), HOT: F.lit(False)})
+    marked = cut(drop_scan_columns(_mark_alone(whole, gap_ms).where(F.col("_carried").isNull()).drop("_carried")))
     piece = F.lit(0).cast("long").alias("_piece")
     seeds = carried.select(
         "key", piece, F.lit(0).alias("_kind"), F.col("seqs")[0].alias("seq"), F.col("window_start").alias("ts_ms"),

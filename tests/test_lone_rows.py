@@ -63,3 +63,26 @@ def test_a_carried_session_is_a_neighbour(spark, replayed_rows):
     assert [(r.key, r.seqs) for r in found if r.open] == [("a", [4])]
     assert [r.seq for r in found if r.late] == [5]
     assert replayed_rows == [1]
+
+
+def test_lone_rows_of_a_key_cut_into_segments(spark):
+    """The first and last row of a segment may have a neighbour in the next one."""
+    draw = random.Random(5)
+    rows = [(i + 1, "a" if i % 4 else "b", i, t) for i, t in enumerate(draw.sample(range(0, 1200), 160))]
+    wm = per_row_watermark(spark.createDataFrame(rows, SCHEMA), DELAY)
+    found = sessions.replay_sessions(wm, GAP, segment_rows=10).collect()
+    assert (closed(found), sorted(r.seq for r in found if r.late)) == expected(rows)
+
+
+def test_no_task_sorts_all_rows_of_a_frequent_key(spark, monkeypatch):
+    plans, cut = [], sessions.cut
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(sessions, "cut", watched)
+    rows = spark.createDataFrame([(i, "a", 1, i, None) for i in range(50)], f"{SCHEMA}, wm_before long")
+    plans.append(sessions.replay_sessions(rows, GAP, contents=False)._jdf.queryExecution().executedPlan().toString())
+    windows = [line for p in plans for line in p.splitlines() if "Window [" in line]
+    assert windows and all("_seg#" in line for line in windows)
